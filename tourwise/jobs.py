@@ -10,9 +10,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from tourwise import schemas
+from tourwise.functions import temporal
+from tourwise.functions.text import decode_utf8_lenient
+from tourwise.operators import cleanse, quality
+from tourwise.operators import watermark as wm
+from tourwise.operators.current_state import current_state
 from tourwise.plans import flats, marts
+from tourwise.plans import loads, refresh
 from tourwise.plans.model import Registry
+from tourwise.session import new_run_folder
+from tourwise.sources.sinks import Warehouse
+from tourwise.sources.tables import read_table
 
 
 def _registry(spark: SparkSession, root: str) -> Registry:
@@ -96,7 +107,7 @@ def departures_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def departures(spark: SparkSession, root: str) -> DataFrame:
     """Stored newest creation first."""
-    return marts.departures(_registry(spark, root)).orderBy(marts.F.col("created").desc_nulls_last())
+    return marts.departures(_registry(spark, root)).orderBy(F.col("created").desc_nulls_last())
 
 
 def tour_details(spark: SparkSession, root: str, base_url: str = marts.DEFAULT_BASE_URL) -> DataFrame:
@@ -113,7 +124,7 @@ def destinations(spark: SparkSession, root: str) -> DataFrame:
 
 def agent_tours(spark: SparkSession, root: str) -> DataFrame:
     """Stored in descending booking id order."""
-    return marts.agent_tours(_registry(spark, root)).orderBy(marts.F.col("qid").desc_nulls_last())
+    return marts.agent_tours(_registry(spark, root)).orderBy(F.col("qid").desc_nulls_last())
 
 
 def agent_issuance(spark: SparkSession, root: str, base_url: str = marts.DEFAULT_BASE_URL) -> DataFrame:
@@ -147,3 +158,276 @@ def operator_monthly_bookings(spark: SparkSession, root: str) -> DataFrame:
 
 def country_monthly_departures(spark: SparkSession, root: str) -> DataFrame:
     return marts.country_monthly_departures_of(marts.destinations(_registry(spark, root)))
+
+
+# ------------------------------------------------------------------ cleansing of the extract
+
+EXTRACT_DATE_COLUMNS = ["date_start", "date_end", "created"]
+EXTRACT_TIMESTAMP_COLUMNS = ["changed"]
+LOCAL_ZONE = "Asia/Almaty"
+
+
+def _extract(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "tour_extract")
+
+
+def _warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
+    return Warehouse(spark, new_run_folder(spark, purpose))
+
+
+def decode_binary_text(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root).select("rid", decode_utf8_lenient(F.col("number")).alias("number"))
+
+
+def repair_dates(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root).select("rid", *[temporal.repair_date(F.col(c)).alias(c) for c in EXTRACT_DATE_COLUMNS])
+
+
+def repair_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root).select("rid", temporal.repair_timestamp(F.col("changed")).alias("changed"))
+
+
+def repair_timestamps_no_date(spark: SparkSession, root: str) -> DataFrame:
+    return _extract(spark, root).select(
+        "rid", temporal.repair_timestamp(F.col("changed"), date_fallback=False).alias("changed"))
+
+
+def epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
+    ts = temporal.to_whole_seconds(temporal.repair_timestamp(F.col("changed")))
+    return _extract(spark, root).select("rid", ts.alias("changed_ts"), F.unix_seconds(ts).alias("changed_epoch"))
+
+
+def cleanse_by_column_list(spark: SparkSession, root: str,
+                           date_columns=("date_start", "date_end", "created", "date_return"),
+                           timestamp_columns=("changed", "first_seen")) -> DataFrame:
+    return cleanse.cleanse_by_column_list(_extract(spark, root), date_columns, timestamp_columns)
+
+
+def conform_to_target_schema(spark: SparkSession, root: str) -> DataFrame:
+    return cleanse.conform_to_schema(_extract(spark, root), schemas.schema("tours"))
+
+
+def strict_temporal_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the extract strictly. Offending values go to the quarantine table and the load
+    of the batch is refused; the quarantined rows are returned."""
+    warehouse = _warehouse(spark)
+    try:
+        loads.strict_load(warehouse, "tours", _extract(spark, root), "rid", EXTRACT_DATE_COLUMNS,
+                          EXTRACT_TIMESTAMP_COLUMNS, schemas.schema("tours"), loads.next_load_id(),
+                          quarantine="tour_extract_quarantine")
+    except loads.QuarantineError:
+        pass
+    return warehouse.read("tour_extract_quarantine")
+
+
+def local_change_times(spark: SparkSession, root: str) -> DataFrame:
+    tours = _registry(spark, root).state("tours")
+    return tours.select("rid", F.col("changed").alias("changed_utc"),
+                        temporal.in_zone(F.col("changed"), LOCAL_ZONE).alias("changed_local"))
+
+
+# ------------------------------------------------------------------ quality reports
+
+def bad_date_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bad_date_counts(_extract(spark, root), EXTRACT_DATE_COLUMNS, EXTRACT_TIMESTAMP_COLUMNS)
+
+
+def bad_value_samples(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bad_value_samples(_extract(spark, root), "rid", EXTRACT_DATE_COLUMNS, EXTRACT_TIMESTAMP_COLUMNS)
+
+
+def _logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in schemas.CHANGE_LOGS}
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.load_reconciliation(_logs(spark, root), read_table(spark, root, "load_marks"))
+
+
+def freshness_profile(spark: SparkSession, root: str) -> DataFrame:
+    tables = {name: read_table(spark, root, name) for name in (*schemas.CHANGE_LOGS, *schemas.GEOGRAPHY)}
+    return quality.freshness_profile(tables)
+
+
+def newest_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.newest_rows(read_table(spark, root, "tours"))
+
+
+def trip_span_outliers(spark: SparkSession, root: str, max_days: int = 366) -> DataFrame:
+    return quality.trip_span_outliers(_registry(spark, root).state("tours"), max_days)
+
+
+def orphan_bookings(spark: SparkSession, root: str) -> DataFrame:
+    reg = _registry(spark, root)
+    return quality.orphan_bookings(reg.state("ledger"), reg.state("tours"))
+
+
+def watermark_rewinds(spark: SparkSession, root: str) -> DataFrame:
+    return quality.watermark_rewinds(read_table(spark, root, "load_marks"))
+
+
+def future_dated_rows(spark: SparkSession, root: str,
+                      cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    return quality.future_dated_rows(_logs(spark, root), cutoff)
+
+
+def late_versions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_versions(read_table(spark, root, "tours"))
+
+
+def raw_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.raw_duplicate_profile(_logs(spark, root))
+
+
+def bin_fanout(spark: SparkSession, root: str) -> DataFrame:
+    reg = _registry(spark, root)
+    return quality.bin_fanout(flats.tour_flat(reg), flats.org_flat(reg))
+
+
+# ------------------------------------------------------------------ watermarks and state
+
+def current_watermark(spark: SparkSession, root: str) -> DataFrame:
+    return wm.current_watermarks(read_table(spark, root, "load_marks"))
+
+
+def change_scan(spark: SparkSession, root: str) -> DataFrame:
+    w = wm.watermark_of(read_table(spark, root, "load_marks"), "tours")
+    return wm.change_scan(read_table(spark, root, "tours"), w)
+
+
+def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Load the tours changed since the watermark, then return the watermark entry appended
+    after the rows were written (no row when the watermark did not move)."""
+    warehouse = _warehouse(spark)
+    tours = read_table(spark, root, "tours")
+    report = loads.incremental_load(warehouse, "tours", tours.select(*schemas.columns("tours")),
+                                    read_table(spark, root, "load_marks"), loads.next_load_id())
+    appended = warehouse.load_marks()
+    if report.new_watermark is None:
+        return appended.limit(0)
+    return appended.where(F.col("table_name") == "tours")
+
+
+def current_state_tours(spark: SparkSession, root: str) -> DataFrame:
+    return current_state(read_table(spark, root, "tours"))
+
+
+def current_state_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return current_state(read_table(spark, root, "ledger"))
+
+
+def upsert_stage_tours(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Merge the tour loads into a stage table in load order, in ``batches`` merges over
+    consecutive load ranges, then replay the last range (which changes nothing)."""
+    warehouse = _warehouse(spark)
+    tours = read_table(spark, root, "tours")
+    bounds = tours.agg(F.min("load_id"), F.max("load_id")).first()
+    lo, hi = int(bounds[0]), int(bounds[1])
+    step = max(1, -(-(hi - lo + 1) // batches))
+    ranges = [(start, min(hi, start + step - 1)) for start in range(lo, hi + 1, step)]
+    for start, end in [*ranges, ranges[-1]]:
+        loads.merge_into_stage(warehouse, "stage_tours", tours.where(F.col("load_id").between(start, end)))
+    return warehouse.read("stage_tours")
+
+
+# ------------------------------------------------------------------ loads
+
+def incremental_load_tours(spark: SparkSession, root: str) -> DataFrame:
+    """Load the extract's rows changed since the tours watermark into the raw tours log and
+    return the rows appended."""
+    warehouse = _warehouse(spark)
+    loads.incremental_load(warehouse, "tours", _extract(spark, root), read_table(spark, root, "load_marks"),
+                           loads.next_load_id(), target=schemas.schema("tours"))
+    appended = warehouse.appended_raw("tours")
+    if appended is None:
+        return spark.createDataFrame([], schemas.schema("tours"))
+    return appended.select(*schemas.columns("tours"))
+
+
+def ingest_change_logs(spark: SparkSession, root: str) -> DataFrame:
+    warehouse = _warehouse(spark)
+    sources = {name: read_table(spark, root, name).select(*schemas.columns(name)) for name in schemas.CHANGE_LOGS}
+    return loads.ingest_change_logs(spark, warehouse, sources, read_table(spark, root, "load_marks"))
+
+
+def snapshot_geography(spark: SparkSession, root: str) -> DataFrame:
+    warehouse = _warehouse(spark)
+    return loads.snapshot_tables(spark, warehouse, {n: read_table(spark, root, n) for n in schemas.GEOGRAPHY})
+
+
+# ------------------------------------------------------------------ refresh cycles
+
+def guarded_mart_publish(spark: SparkSession, root: str, live_rows: dict[str, int] | None = None) -> DataFrame:
+    """Build the fourteen marts as candidates and publish each that passes the guard against
+    ``live_rows`` (by default, what the warehouse has live: nothing in a fresh one)."""
+    warehouse = _warehouse(spark)
+    reg = _registry(spark, root)
+    refresh.materialise_shared(warehouse, reg)
+    results = refresh.publish_marts(spark, warehouse, reg, guarded=True, live_rows=live_rows)
+    return refresh.publish_report(spark, results)
+
+
+def full_reload_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.full_reload(spark, _warehouse(spark), _registry(spark, root))
+
+
+def incremental_refresh_cycle(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental cycle. The given logs are both what the loader stored so far and the
+    change source the cycle scans from each watermark."""
+    warehouse = _warehouse(spark)
+    logs = {name: read_table(spark, root, name) for name in schemas.CHANGE_LOGS}
+    sources = {name: df.select(*schemas.columns(name)) for name, df in logs.items()}
+    geography = {name: read_table(spark, root, name) for name in schemas.GEOGRAPHY}
+    return refresh.incremental_cycle(spark, warehouse, sources, logs, geography, read_table(spark, root, "load_marks"))
+
+
+def continuous_refresh_stream(spark: SparkSession, root: str, cycles: int = 2) -> DataFrame:
+    """Run the refresh cycle as a stream. The tours changes since the watermark are laid out as
+    arriving loads and consumed in ``cycles`` micro-batches; the cycle log is returned."""
+    from tourwise.streaming.refresh import read_cycles, start_refresh_stream
+    from tourwise.streaming.state import land_by_load
+    run = new_run_folder(spark, "continuous")
+    warehouse = Warehouse(spark, f"{run}/warehouse")
+    marks = read_table(spark, root, "load_marks")
+    logs = {name: read_table(spark, root, name) for name in schemas.CHANGE_LOGS}
+    bound = wm.scan_bound(wm.watermark_of(marks, "tours"))
+    land_by_load(logs["tours"].where(F.col("changed") >= F.lit(bound)), f"{run}/landing")
+    raw_base = dict(logs)
+    raw_base["tours"] = logs["tours"].where(F.col("changed") < F.lit(bound))
+    sources = {name: df.select(*schemas.columns(name)) for name, df in logs.items()}
+    geography = {name: read_table(spark, root, name) for name in schemas.GEOGRAPHY}
+    files = len(spark.read.parquet(f"{run}/landing").inputFiles())
+    query = start_refresh_stream(spark, warehouse, f"{run}/landing", schemas.schema("tours", with_load_id=True),
+                                 sources, raw_base, geography, marks, f"{run}/checkpoint",
+                                 files_per_batch=max(1, -(-files // cycles)))
+    query.awaitTermination()
+    return read_cycles(spark, warehouse)
+
+
+# ------------------------------------------------------------------ streams
+
+def streaming_tour_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current tour state kept by a streaming aggregation over the log laid out by load."""
+    from tourwise.streaming.state import land_by_load, read_stage, start_state_stream
+    run = new_run_folder(spark, "tour_state")
+    land_by_load(read_table(spark, root, "tours"), f"{run}/landing")
+    schema = schemas.schema("tours", with_load_id=True)
+    query = start_state_stream(spark, f"{run}/landing", schema, f"{run}/stage", f"{run}/checkpoint")
+    query.awaitTermination()
+    return read_stage(spark, f"{run}/stage", schema.fieldNames())
+
+
+def streaming_ingest_tours(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+    """Cleanse the extract as a stream (read in ``files`` parts) into the raw tours layout."""
+    from tourwise.streaming.ingest import start_ingest_stream
+    run = new_run_folder(spark, "ingest")
+    extract = _extract(spark, root)
+    extract.repartition(files).write.parquet(f"{run}/landing")
+    query = start_ingest_stream(spark, f"{run}/landing", extract.schema, f"{run}/raw", f"{run}/checkpoint")
+    query.awaitTermination()
+    return read_table_folder(spark, f"{run}/raw")
+
+
+def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
+    from tourwise.sources.tables import normalise_timestamps
+    return normalise_timestamps(spark.read.parquet(path))

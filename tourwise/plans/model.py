@@ -60,3 +60,8 @@ class Registry:
     # Flats and shared relations are attached by tourwise.plans.flats.
     def memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return self._once(name, build)
+
+    def provide(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (for example a table already written) for the relation ``name``:
+        ``table:<t>``, ``state:<t>``, or a flat or shared relation name."""
+        self._memo[name] = df
