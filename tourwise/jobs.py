@@ -396,7 +396,7 @@ def continuous_refresh_stream(spark: SparkSession, root: str, cycles: int = 2) -
     raw_base["tours"] = logs["tours"].where(F.col("changed") < F.lit(bound))
     sources = {name: df.select(*schemas.columns(name)) for name, df in logs.items()}
     geography = {name: read_table(spark, root, name) for name in schemas.GEOGRAPHY}
-    files = len(spark.read.parquet(f"{run}/landing").inputFiles())
+    files = len(spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/landing").inputFiles())
     query = start_refresh_stream(spark, warehouse, f"{run}/landing", schemas.schema("tours", with_load_id=True),
                                  sources, raw_base, geography, marks, f"{run}/checkpoint",
                                  files_per_batch=max(1, -(-files // cycles)))

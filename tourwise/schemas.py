@@ -6,7 +6,8 @@ once as DDL strings and turned into ``StructType``s.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BinaryType, DateType, DecimalType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 _ENTITY = "rid BIGINT, changed TIMESTAMP, user STRING, enabled INT"
 
@@ -52,13 +53,29 @@ GEOGRAPHY: tuple[str, ...] = ("countries", "regions", "towns", "airports")
 LOAD_ID = "load_id"
 
 
+_TYPES = {
+    "BIGINT": LongType(), "INT": IntegerType(), "STRING": StringType(), "DATE": DateType(),
+    "TIMESTAMP": TimestampType(), "BINARY": BinaryType(), "DECIMAL(18,2)": DecimalType(18, 2),
+}
+
+
+def _fields(ddl: str) -> list[tuple[str, str]]:
+    """``name TYPE`` pairs of a layout string (types as in :data:`_TYPES`)."""
+    pairs = []
+    for item in ddl.replace("DECIMAL(18,2)", "DECIMAL(18;2)").split(","):
+        name, type_name = item.split()
+        pairs.append((name, type_name.replace(";", ",")))
+    return pairs
+
+
 def schema(name: str, with_load_id: bool = False) -> StructType:
     """The ``StructType`` of a source table; change logs optionally with ``load_id``."""
-    ddl = DDL[name]
+    fields = [StructField(n, _TYPES[t], n != "rid" or name == "load_marks") for n, t in _fields(DDL[name])]
     if with_load_id:
-        ddl += f", {LOAD_ID} BIGINT"
-    return StructType.fromDDL(ddl)
+        fields.append(StructField(LOAD_ID, LongType(), True))
+    return StructType(fields)
 
 
 def columns(name: str, with_load_id: bool = False) -> list[str]:
-    return schema(name, with_load_id).fieldNames()
+    names = [n for n, _ in _fields(DDL[name])]
+    return names + [LOAD_ID] if with_load_id else names
