@@ -79,7 +79,8 @@ class Warehouse:
         try:
             return normalise_timestamps(self.spark.read.parquet(path))
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            # Nothing written yet, or only an empty load (a folder without data files).
+            if any(marker in str(err) for marker in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
                 return None
             raise
 
