@@ -1,5 +1,5 @@
 """Relational building blocks: prefixed projections, skew-safe parent-child joins, slot and
-interval expansion, NULL-skipping arg-max and size-checked broadcasts."""
+interval expansion and NULL-skipping arg-max."""
 
 from __future__ import annotations
 
@@ -14,13 +14,10 @@ def prefixed(df: DataFrame, prefix: str, keep_prefixed: bool = False,
     """Rename every column to ``prefix + name``; with ``keep_prefixed``, names already starting
     with the prefix are kept. Columns in ``exclude`` are dropped."""
     skip = set(exclude)
-    cols = []
-    for name in df.columns:
-        if name in skip:
-            continue
-        new = name if keep_prefixed and name.startswith(prefix) else prefix + name
-        cols.append(F.col(f"`{name}`").alias(new))
-    return df.select(cols)
+    kept = [name for name in df.columns if name not in skip]
+    renamed = [name if keep_prefixed and name.startswith(prefix) else prefix + name for name in kept]
+    # One rename of the whole frame: a select of aliased columns costs a JVM call per column.
+    return df.drop(*[name for name in df.columns if name in skip]).toDF(*renamed)
 
 
 def left_join_children(parent: DataFrame, child: DataFrame, parent_key: str, child_key: str) -> DataFrame:
@@ -74,14 +71,3 @@ def arg_max(value: Column, *order: Column) -> Column:
     """
     key = F.struct(*order) if len(order) > 1 else order[0]
     return F.max_by(value, F.when(value.isNotNull(), key))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned as
-    it is and the planner (with adaptive execution's run-time sizes) picks the join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

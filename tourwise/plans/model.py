@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourwise import schemas
 from tourwise.operators.current_state import current_state
-from tourwise.operators.relational import bounded_broadcast
 from tourwise.sources.tables import Tables
 
-# Geography tables are a fixed-size registry (a few thousand rows); above this bound they are
-# no longer broadcast and the planner chooses the join.
-GEOGRAPHY_BROADCAST_ROWS = 200_000
+# Geography tables are a fixed-size registry (a few thousand rows). They carry no broadcast hint:
+# Spark broadcasts them by its own size check (file sizes at planning, then the measured shuffle
+# size under adaptive execution, against ``spark.sql.autoBroadcastJoinThreshold`` and
+# ``spark.sql.adaptive.autoBroadcastJoinThreshold``), and joins them by sort-merge beyond it. The
+# check costs no extra Spark job per table.
 
 
 class Registry:
@@ -53,9 +54,8 @@ class Registry:
         return self.state(name).select(*schemas.columns(name))
 
     def dim(self, name: str) -> DataFrame:
-        """A geography table, broadcast after its size is checked."""
-        return self._once(f"dim:{name}",
-                          lambda: bounded_broadcast(self.table(name), GEOGRAPHY_BROADCAST_ROWS))
+        """A geography table; Spark's size check decides whether it is broadcast."""
+        return self.table(name)
 
     # Flats and shared relations are attached by tourwise.plans.flats.
     def memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

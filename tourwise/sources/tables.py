@@ -26,13 +26,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def normalise_timestamps(df: DataFrame) -> DataFrame:
     """Cast ``TIMESTAMP_NTZ`` columns to ``TIMESTAMP``; with a UTC session the value is kept."""
-    if not any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
+    zoneless = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampNTZType)]
+    if not zoneless:
         return df
-    return df.select([
-        F.col(f"`{f.name}`").cast(TimestampType()).alias(f.name)
-        if isinstance(f.dataType, TimestampNTZType) else F.col(f"`{f.name}`")
-        for f in df.schema.fields
-    ])
+    return df.withColumns({name: F.col(f"`{name}`").cast(TimestampType()) for name in zoneless})
 
 
 def conform_layout(df: DataFrame, name: str, with_load_id: bool = False) -> DataFrame:
