@@ -21,7 +21,7 @@ from tourwise.operators.current_state import current_state
 from tourwise.plans import flats, marts
 from tourwise.plans import loads, refresh
 from tourwise.plans.model import Registry
-from tourwise.session import new_run_folder
+from tourwise.session import new_run_folder, spark_job
 from tourwise.sources.sinks import Warehouse
 from tourwise.sources.tables import read_table
 
@@ -32,55 +32,66 @@ def _registry(spark: SparkSession, root: str) -> Registry:
 
 # ------------------------------------------------------------------ flats and shared relations
 
+@spark_job
 def org_flat_job(spark: SparkSession, root: str) -> DataFrame:
     """Organisations with their profiles, written as a table (replacing the previous one)."""
     from tourwise.plans.refresh import write_flat
     return write_flat(spark, "org_flat", flats.org_flat(_registry(spark, root)))
 
 
+@spark_job
 def ledger_flat_job(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with their ledger entries, written as a table."""
     from tourwise.plans.refresh import write_flat
     return write_flat(spark, "ledger_flat", flats.ledger_flat(_registry(spark, root)))
 
 
+@spark_job
 def tour_flat_job(spark: SparkSession, root: str) -> DataFrame:
     """Tours with their legs (one row per leg), written as a table."""
     from tourwise.plans.refresh import write_flat
     return write_flat(spark, "tour_flat", flats.tour_flat(_registry(spark, root)))
 
 
+@spark_job
 def booked_tours(spark: SparkSession, root: str) -> DataFrame:
     return flats.booked_tours(_registry(spark, root))
 
 
+@spark_job
 def operator_names(spark: SparkSession, root: str) -> DataFrame:
     return flats.operator_names(_registry(spark, root))
 
 
+@spark_job
 def agent_directory(spark: SparkSession, root: str, agents_only: bool = True) -> DataFrame:
     return flats.agent_directory(_registry(spark, root), agents_only)
 
 
+@spark_job
 def agent_city(spark: SparkSession, root: str) -> DataFrame:
     return flats.agent_city(_registry(spark, root))
 
 
+@spark_job
 def departure_geography(spark: SparkSession, root: str) -> DataFrame:
     return flats.departure_geography(_registry(spark, root))
 
 
 # ------------------------------------------------------------------ marts
 
+@spark_job
 def travellers_abroad(spark: SparkSession, root: str, as_of: dt.date | str = marts.DEFAULT_AS_OF) -> DataFrame:
     return marts.travellers_abroad(_registry(spark, root), as_of)
 
 
+@spark_job
 def travellers_abroad_by_country(spark: SparkSession, root: str,
                                  as_of: dt.date | str = marts.DEFAULT_AS_OF) -> DataFrame:
     return marts.travellers_abroad(_registry(spark, root), as_of, by_operator=False)
 
 
+@spark_job
 def travellers_abroad_history(spark: SparkSession, root: str, from_date: dt.date | str = "2024-10-01",
                               to_date: dt.date | str = "2024-12-31") -> DataFrame:
     reg = _registry(spark, root)
@@ -88,74 +99,91 @@ def travellers_abroad_history(spark: SparkSession, root: str, from_date: dt.date
                                               from_date, to_date)
 
 
+@spark_job
 def daily_presence(spark: SparkSession, root: str) -> DataFrame:
     return marts.daily_presence(_registry(spark, root))
 
 
+@spark_job
 def daily_presence_trade_names(spark: SparkSession, root: str) -> DataFrame:
     return marts.daily_presence(_registry(spark, root), operator_name_column="d4_tourfirmname")
 
 
+@spark_job
 def daily_presence_approx(spark: SparkSession, root: str) -> DataFrame:
     reg = _registry(spark, root)
     return marts.daily_presence_approx_of(reg.state("tours"), reg.dim("countries"), reg.dim("airports"))
 
 
+@spark_job
 def departures_by_month(spark: SparkSession, root: str) -> DataFrame:
     return marts.departures_by_month(_registry(spark, root))
 
 
+@spark_job
 def departures(spark: SparkSession, root: str) -> DataFrame:
     """Stored newest creation first."""
     return marts.departures(_registry(spark, root)).orderBy(F.col("created").desc_nulls_last())
 
 
+@spark_job
 def tour_details(spark: SparkSession, root: str, base_url: str = marts.DEFAULT_BASE_URL) -> DataFrame:
     return marts.tour_details(_registry(spark, root), base_url)
 
 
+@spark_job
 def tour_details_unmatched(spark: SparkSession, root: str, base_url: str = marts.DEFAULT_BASE_URL) -> DataFrame:
     return marts.tour_details(_registry(spark, root), base_url, keep_unmatched=True)
 
 
+@spark_job
 def destinations(spark: SparkSession, root: str) -> DataFrame:
     return marts.destinations(_registry(spark, root))
 
 
+@spark_job
 def agent_tours(spark: SparkSession, root: str) -> DataFrame:
     """Stored in descending booking id order."""
     return marts.agent_tours(_registry(spark, root)).orderBy(F.col("qid").desc_nulls_last())
 
 
+@spark_job
 def agent_issuance(spark: SparkSession, root: str, base_url: str = marts.DEFAULT_BASE_URL) -> DataFrame:
     return marts.agent_issuance(_registry(spark, root), base_url)
 
 
+@spark_job
 def agent_issuance_confirmed(spark: SparkSession, root: str, base_url: str = marts.DEFAULT_BASE_URL,
                              seed: int = 0) -> DataFrame:
     return marts.agent_issuance_confirmed(_registry(spark, root), base_url, seed)
 
 
+@spark_job
 def operator_sales(spark: SparkSession, root: str) -> DataFrame:
     return marts.operator_sales(_registry(spark, root))
 
 
+@spark_job
 def operator_status(spark: SparkSession, root: str) -> DataFrame:
     return marts.operator_status(_registry(spark, root))
 
 
+@spark_job
 def agent_city_tours(spark: SparkSession, root: str) -> DataFrame:
     return marts.agent_city_tours(_registry(spark, root))
 
 
+@spark_job
 def agent_monthly_issuance(spark: SparkSession, root: str) -> DataFrame:
     return marts.agent_monthly_issuance_of(marts.agent_issuance(_registry(spark, root)))
 
 
+@spark_job
 def operator_monthly_bookings(spark: SparkSession, root: str) -> DataFrame:
     return marts.operator_monthly_bookings_of(marts.operator_sales(_registry(spark, root)))
 
 
+@spark_job
 def country_monthly_departures(spark: SparkSession, root: str) -> DataFrame:
     return marts.country_monthly_departures_of(marts.destinations(_registry(spark, root)))
 
@@ -175,38 +203,46 @@ def _warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
     return Warehouse(spark, new_run_folder(spark, purpose))
 
 
+@spark_job
 def decode_binary_text(spark: SparkSession, root: str) -> DataFrame:
     return _extract(spark, root).select("rid", decode_utf8_lenient(F.col("number")).alias("number"))
 
 
+@spark_job
 def repair_dates(spark: SparkSession, root: str) -> DataFrame:
     return _extract(spark, root).select("rid", *[temporal.repair_date(F.col(c)).alias(c) for c in EXTRACT_DATE_COLUMNS])
 
 
+@spark_job
 def repair_timestamps(spark: SparkSession, root: str) -> DataFrame:
     return _extract(spark, root).select("rid", temporal.repair_timestamp(F.col("changed")).alias("changed"))
 
 
+@spark_job
 def repair_timestamps_no_date(spark: SparkSession, root: str) -> DataFrame:
     return _extract(spark, root).select(
         "rid", temporal.repair_timestamp(F.col("changed"), date_fallback=False).alias("changed"))
 
 
+@spark_job
 def epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
     ts = temporal.to_whole_seconds(temporal.repair_timestamp(F.col("changed")))
     return _extract(spark, root).select("rid", ts.alias("changed_ts"), F.unix_seconds(ts).alias("changed_epoch"))
 
 
+@spark_job
 def cleanse_by_column_list(spark: SparkSession, root: str,
                            date_columns=("date_start", "date_end", "created", "date_return"),
                            timestamp_columns=("changed", "first_seen")) -> DataFrame:
     return cleanse.cleanse_by_column_list(_extract(spark, root), date_columns, timestamp_columns)
 
 
+@spark_job
 def conform_to_target_schema(spark: SparkSession, root: str) -> DataFrame:
     return cleanse.conform_to_schema(_extract(spark, root), schemas.schema("tours"))
 
 
+@spark_job
 def strict_temporal_validation(spark: SparkSession, root: str) -> DataFrame:
     """Validate the extract strictly. Offending values go to the quarantine table and the load
     of the batch is refused; the quarantined rows are returned."""
@@ -220,6 +256,7 @@ def strict_temporal_validation(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read("tour_extract_quarantine")
 
 
+@spark_job
 def local_change_times(spark: SparkSession, root: str) -> DataFrame:
     tours = _registry(spark, root).state("tours")
     return tours.select("rid", F.col("changed").alias("changed_utc"),
@@ -228,10 +265,12 @@ def local_change_times(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ quality reports
 
+@spark_job
 def bad_date_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.bad_date_counts(_extract(spark, root), EXTRACT_DATE_COLUMNS, EXTRACT_TIMESTAMP_COLUMNS)
 
 
+@spark_job
 def bad_value_samples(spark: SparkSession, root: str) -> DataFrame:
     return quality.bad_value_samples(_extract(spark, root), "rid", EXTRACT_DATE_COLUMNS, EXTRACT_TIMESTAMP_COLUMNS)
 
@@ -240,45 +279,55 @@ def _logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in schemas.CHANGE_LOGS}
 
 
+@spark_job
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return quality.load_reconciliation(_logs(spark, root), read_table(spark, root, "load_marks"))
 
 
+@spark_job
 def freshness_profile(spark: SparkSession, root: str) -> DataFrame:
     tables = {name: read_table(spark, root, name) for name in (*schemas.CHANGE_LOGS, *schemas.GEOGRAPHY)}
     return quality.freshness_profile(tables)
 
 
+@spark_job
 def newest_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.newest_rows(read_table(spark, root, "tours"))
 
 
+@spark_job
 def trip_span_outliers(spark: SparkSession, root: str, max_days: int = 366) -> DataFrame:
     return quality.trip_span_outliers(_registry(spark, root).state("tours"), max_days)
 
 
+@spark_job
 def orphan_bookings(spark: SparkSession, root: str) -> DataFrame:
     reg = _registry(spark, root)
     return quality.orphan_bookings(reg.state("ledger"), reg.state("tours"))
 
 
+@spark_job
 def watermark_rewinds(spark: SparkSession, root: str) -> DataFrame:
     return quality.watermark_rewinds(read_table(spark, root, "load_marks"))
 
 
+@spark_job
 def future_dated_rows(spark: SparkSession, root: str,
                       cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
     return quality.future_dated_rows(_logs(spark, root), cutoff)
 
 
+@spark_job
 def late_versions(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_versions(read_table(spark, root, "tours"))
 
 
+@spark_job
 def raw_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.raw_duplicate_profile(_logs(spark, root))
 
 
+@spark_job
 def bin_fanout(spark: SparkSession, root: str) -> DataFrame:
     reg = _registry(spark, root)
     return quality.bin_fanout(flats.tour_flat(reg), flats.org_flat(reg))
@@ -286,15 +335,18 @@ def bin_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ watermarks and state
 
+@spark_job
 def current_watermark(spark: SparkSession, root: str) -> DataFrame:
     return wm.current_watermarks(read_table(spark, root, "load_marks"))
 
 
+@spark_job
 def change_scan(spark: SparkSession, root: str) -> DataFrame:
     w = wm.watermark_of(read_table(spark, root, "load_marks"), "tours")
     return wm.change_scan(read_table(spark, root, "tours"), w)
 
 
+@spark_job
 def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Load the tours changed since the watermark, then return the watermark entry appended
     after the rows were written (no row when the watermark did not move)."""
@@ -308,14 +360,17 @@ def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
     return appended.where(F.col("table_name") == "tours")
 
 
+@spark_job
 def current_state_tours(spark: SparkSession, root: str) -> DataFrame:
     return current_state(read_table(spark, root, "tours"))
 
 
+@spark_job
 def current_state_ledger(spark: SparkSession, root: str) -> DataFrame:
     return current_state(read_table(spark, root, "ledger"))
 
 
+@spark_job
 def upsert_stage_tours(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Merge the tour loads into a stage table in load order, in ``batches`` merges over
     consecutive load ranges, then replay the last range (which changes nothing)."""
@@ -332,6 +387,7 @@ def upsert_stage_tours(spark: SparkSession, root: str, batches: int = 4) -> Data
 
 # ------------------------------------------------------------------ loads
 
+@spark_job
 def incremental_load_tours(spark: SparkSession, root: str) -> DataFrame:
     """Load the extract's rows changed since the tours watermark into the raw tours log and
     return the rows appended."""
@@ -344,12 +400,14 @@ def incremental_load_tours(spark: SparkSession, root: str) -> DataFrame:
     return appended.select(*schemas.columns("tours"))
 
 
+@spark_job
 def ingest_change_logs(spark: SparkSession, root: str) -> DataFrame:
     warehouse = _warehouse(spark)
     sources = {name: read_table(spark, root, name).select(*schemas.columns(name)) for name in schemas.CHANGE_LOGS}
     return loads.ingest_change_logs(spark, warehouse, sources, read_table(spark, root, "load_marks"))
 
 
+@spark_job
 def snapshot_geography(spark: SparkSession, root: str) -> DataFrame:
     warehouse = _warehouse(spark)
     return loads.snapshot_tables(spark, warehouse, {n: read_table(spark, root, n) for n in schemas.GEOGRAPHY})
@@ -357,6 +415,7 @@ def snapshot_geography(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ refresh cycles
 
+@spark_job
 def guarded_mart_publish(spark: SparkSession, root: str, live_rows: dict[str, int] | None = None) -> DataFrame:
     """Build the fourteen marts as candidates and publish each that passes the guard against
     ``live_rows`` (by default, what the warehouse has live: nothing in a fresh one)."""
@@ -367,10 +426,12 @@ def guarded_mart_publish(spark: SparkSession, root: str, live_rows: dict[str, in
     return refresh.publish_report(spark, results)
 
 
+@spark_job
 def full_reload_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.full_reload(spark, _warehouse(spark), _registry(spark, root))
 
 
+@spark_job
 def incremental_refresh_cycle(spark: SparkSession, root: str) -> DataFrame:
     """One incremental cycle. The given logs are both what the loader stored so far and the
     change source the cycle scans from each watermark."""
@@ -381,6 +442,7 @@ def incremental_refresh_cycle(spark: SparkSession, root: str) -> DataFrame:
     return refresh.incremental_cycle(spark, warehouse, sources, logs, geography, read_table(spark, root, "load_marks"))
 
 
+@spark_job
 def continuous_refresh_stream(spark: SparkSession, root: str, cycles: int = 2) -> DataFrame:
     """Run the refresh cycle as a stream. The tours changes since the watermark are laid out as
     arriving loads and consumed in ``cycles`` micro-batches; the cycle log is returned."""
@@ -406,6 +468,7 @@ def continuous_refresh_stream(spark: SparkSession, root: str, cycles: int = 2) -
 
 # ------------------------------------------------------------------ streams
 
+@spark_job
 def streaming_tour_state(spark: SparkSession, root: str) -> DataFrame:
     """Current tour state kept by a streaming aggregation over the log laid out by load."""
     from tourwise.streaming.state import land_by_load, read_stage, start_state_stream
@@ -417,6 +480,7 @@ def streaming_tour_state(spark: SparkSession, root: str) -> DataFrame:
     return read_stage(spark, f"{run}/stage", schema.fieldNames())
 
 
+@spark_job
 def streaming_ingest_tours(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
     """Cleanse the extract as a stream (read in ``files`` parts) into the raw tours layout."""
     from tourwise.streaming.ingest import start_ingest_stream
@@ -425,9 +489,9 @@ def streaming_ingest_tours(spark: SparkSession, root: str, files: int = 4) -> Da
     extract.repartition(files).write.parquet(f"{run}/landing")
     query = start_ingest_stream(spark, f"{run}/landing", extract.schema, f"{run}/raw", f"{run}/checkpoint")
     query.awaitTermination()
-    return read_table_folder(spark, f"{run}/raw")
+    return _read_table_folder(spark, f"{run}/raw")
 
 
-def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
+def _read_table_folder(spark: SparkSession, path: str) -> DataFrame:
     from tourwise.sources.tables import normalise_timestamps
     return normalise_timestamps(spark.read.parquet(path))

@@ -6,10 +6,15 @@ zone), adaptive query execution with skew-join splitting, and Arrow for the rare
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+JobFn = TypeVar("JobFn", bound=Callable)
+
 # Settings every job assumes. Shuffle partitions are sized by the caller for the cluster; AQE
 # coalesces small ones and splits skewed ones at run time.
 DEFAULT_CONF: dict[str, str] = {
@@ -45,18 +50,34 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def spark_job(fn: JobFn) -> JobFn:
+    """Mark a job entry point: apply :data:`DEFAULT_CONF`'s SQL settings before building it.
+
+    Results depend on the UTC session zone, so every job sets it on the session it is given
+    rather than trusting the caller to have done so.
+    """
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        apply_runtime_conf(spark)
+        return fn(spark, *args, **kwargs)
+    return run  # type: ignore[return-value]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and work tables.
+    """The shared folder for checkpoints and the work tables jobs write.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint directory).
-    Jobs never fall back to a machine-local folder: a missing setting is an error.
+    Read from the session: ``spark.checkpoint.dir`` or the context's checkpoint directory. Where
+    neither is set, the session's warehouse folder (``spark.sql.warehouse.dir``, the shared table
+    location of a cluster) gets a ``_tourwise_work`` subfolder, which also becomes the context's
+    checkpoint directory. Jobs never pick a machine-local temporary folder themselves.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_tourwise_work"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
