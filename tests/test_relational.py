@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -115,3 +116,29 @@ def test_agent_directory_takes_older_status_when_newest_is_null(spark):
         {"rid": 6, "bindrid": 1, "status": None, "is_agent": 1, "changed": dt.datetime(2024, 1, 3)}])
     row = flats.agent_directory_of(flats.org_flat_of(orgs, profiles)).first()
     assert (row["iin_bin"], row["company_name"], row["agent_dict4_id"], row["login_cabinet_flag"]) == ("B1", "Agency", 6, 1)
+
+
+def test_presence_counts_equal_brute_force_with_null_airports(spark):
+    # Random bookings: repeated qids across tours, overlapping intervals, NULL arrival airports.
+    rng = random.Random(7)
+    trips = []
+    for _ in range(300):
+        start = D(2024, 3, 1) + dt.timedelta(days=rng.randint(0, 20))
+        trips.append((rng.choice([5, 6]), rng.choice(["ALA", None]), rng.choice([0, 1]), rng.randint(1, 40),
+                      start, start + dt.timedelta(days=rng.randint(0, 6))))
+    expected: dict[tuple, list[set]] = {}
+    for country, airport, operator, qid, start, end in trips:
+        day = start
+        while day <= end:
+            arr, dep, present = expected.setdefault((day, country, airport, operator), [set(), set(), set()])
+            present.add(qid)
+            if day == start:
+                arr.add(qid)
+            if day == end:
+                dep.add(qid)
+            day += dt.timedelta(days=1)
+    df = spark.createDataFrame(trips, "country_id BIGINT, airport_iata STRING, touroperator_id BIGINT, qid BIGINT, "
+                                      "date_start DATE, date_end DATE")
+    got = marts.presence_counts(df).select("as_of_date", "country_id", "airport_iata", "touroperator_id",
+                                           "arrived_cnt", "departing_cnt", "in_country_cnt")
+    assert_same_bag(spark_bag(got), Counter({(*key, len(a), len(d), len(p)): 1 for key, (a, d, p) in expected.items()}))

@@ -68,33 +68,44 @@ def presence_counts(trips: DataFrame, key: tuple[str, ...] = PRESENCE_KEY) -> Da
     present on every day. Only bookings that appear in one key with different intervals are
     expanded day by day, to count them once. The rows produced are the output rows, not
     bookings times days, and the window per key holds at most two events per calendar day.
+
+    ``trips`` is read once, in one straight line of aggregations: the distinct intervals of each
+    booking (map-side reduced, so a hot booking id shrinks before its shuffle), their number per
+    booking (a window whose groups are bounded by the distinct date pairs, not by the rows), and
+    the events. NULL key values are groups of their own.
     """
     k = list(key)
-    per_booking = trips.groupBy(*k, "qid").agg(
-        F.min("date_start").alias("s_min"), F.max("date_start").alias("s_max"),
-        F.min("date_end").alias("e_min"), F.max("date_end").alias("e_max"))
-    single = per_booking.where((F.col("s_min") == F.col("s_max")) & (F.col("e_min") == F.col("e_max")))
-    ev = F.struct
-    single_events = single.select(*k, F.explode(F.array(
-        ev(F.col("s_min").alias("day"), F.lit(1).alias("delta"), F.lit(1).alias("arr"), F.lit(0).alias("dep")),
-        ev(F.col("e_min").alias("day"), F.lit(0).alias("delta"), F.lit(0).alias("arr"), F.lit(1).alias("dep")),
-        ev(F.date_add("e_min", 1).alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("arr"), F.lit(0).alias("dep")),
-    )).alias("e")).select(*k, "e.*")
-
-    multi_keys = per_booking.where(~((F.col("s_min") == F.col("s_max")) & (F.col("e_min") == F.col("e_max")))) \
-        .select(*k, "qid")
-    multi_days = (trips.join(multi_keys, [*k, "qid"], "left_semi")
-                  .select(*k, "qid", "date_start", "date_end",
-                          F.explode(F.sequence("date_start", "date_end")).alias("day"))
-                  .groupBy(*k, "qid", "day").agg(
-                      F.max((F.col("day") == F.col("date_start")).cast("int")).alias("arr"),
-                      F.max((F.col("day") == F.col("date_end")).cast("int")).alias("dep")))
-    multi_events = multi_days.select(*k, F.explode(F.array(
-        ev(F.col("day"), F.lit(1).alias("delta"), F.col("arr"), F.col("dep")),
-        ev(F.date_add("day", 1).alias("day"), F.lit(-1).alias("delta"), F.lit(0).alias("arr"), F.lit(0).alias("dep")),
-    )).alias("e")).select(*k, "e.*")
-
-    per_day = single_events.unionByName(multi_events).groupBy(*k, "day").agg(
+    s, e, day = F.col("date_start"), F.col("date_end"), F.col("day")
+
+    def num(value: Column | int) -> Column:
+        return (F.lit(value) if isinstance(value, int) else value).cast("bigint")
+
+    def event(at: Column, delta: Column | int, arr: Column | int, dep: Column | int) -> Column:
+        return F.struct(at.alias("day"), num(delta).alias("delta"), num(arr).alias("arr"), num(dep).alias("dep"))
+
+    intervals = (trips.select(*k, "qid", "date_start", "date_end").distinct()
+                 .withColumn("_intervals", F.count(F.lit(1)).over(Window.partitionBy(*k, "qid"))))
+    single = F.col("_intervals") == 1
+    # A booking with one interval in its key gives its three events directly; one with several
+    # gives a presence mark per day (arrival and departure flags), merged per booking and day.
+    marks = intervals.select(
+        *k, F.when(~single, F.col("qid")).alias("_booking"),
+        F.explode(F.when(single, F.array(event(s, 1, 1, 0), event(e, 0, 0, 1), event(F.date_add(e, 1), -1, 0, 0)))
+                  .otherwise(F.transform(F.sequence(s, e), lambda d: event(d, 1, d == s, d == e)))).alias("m"),
+    ).select(*k, "_booking", "m.*")
+    # Single-interval events are summed per key and day (the NULL booking group); a multi-interval
+    # booking is counted once per day it is present, then becomes +1 that day and -1 the next.
+    one = F.col("_booking").isNull()
+    merged = marks.groupBy(*k, "_booking", "day").agg(
+        F.when(one, F.sum("delta")).otherwise(F.max("delta")).alias("delta"),
+        F.when(one, F.sum("arr")).otherwise(F.max("arr")).alias("arr"),
+        F.when(one, F.sum("dep")).otherwise(F.max("dep")).alias("dep"))
+    events = merged.select(*k, F.explode(
+        F.when(one, F.array(event(day, F.col("delta"), F.col("arr"), F.col("dep"))))
+        .otherwise(F.array(event(day, 1, F.col("arr"), F.col("dep")), event(F.date_add(day, 1), -1, 0, 0)))
+    ).alias("v")).select(*k, "v.*")
+
+    per_day = events.groupBy(*k, "day").agg(
         F.sum("delta").alias("delta"), F.sum("arr").alias("arr"), F.sum("dep").alias("dep"))
     w = Window.partitionBy(*k).orderBy("day")
     segments = per_day.select(

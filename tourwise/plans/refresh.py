@@ -57,20 +57,33 @@ def write_flat(spark: SparkSession, name: str, df: DataFrame, warehouse: Warehou
     return warehouse.read(name)
 
 
+def write_group(warehouse: Warehouse, reg: Registry, builds: list[tuple[str, str, Callable[[Registry], DataFrame]]],
+                ) -> list[tuple[str, int]]:
+    """Write each ``(table, registry_name, build)`` in order, point ``reg`` at the stored copy so
+    later builds read it, then make the whole group live in one publish. Returns (table, rows)."""
+    entries = []
+    for table, provided_as, build in builds:
+        version, rows = warehouse.write_version(table, build(reg))
+        reg.provide(provided_as, warehouse.read_version(table, version))
+        entries.append((table, version, rows, None))
+    warehouse.publish_many(entries)
+    return [(table, rows) for table, _, rows, _ in entries]
+
+
 def materialise_shared(warehouse: Warehouse, reg: Registry) -> Registry:
     """Write the three flats and booked tours, and make ``reg`` read them from the warehouse."""
-    for name, build in (("org_flat", flats.org_flat), ("ledger_flat", flats.ledger_flat),
-                        ("tour_flat", flats.tour_flat)):
-        warehouse.overwrite(name, build(reg))
-        reg.provide(name, warehouse.read(name))
-    warehouse.overwrite("booked_tours", flats.booked_tours(reg))
-    reg.provide("booked_tours", warehouse.read("booked_tours"))
+    write_group(warehouse, reg, [
+        ("org_flat", "org_flat", flats.org_flat),
+        ("ledger_flat", "ledger_flat", flats.ledger_flat),
+        ("tour_flat", "tour_flat", flats.tour_flat),
+        ("booked_tours", "booked_tours", flats.booked_tours),
+    ])
     return reg
 
 
 def publish_marts(spark: SparkSession, warehouse: Warehouse, reg: Registry, guarded: bool = True,
                   live_rows: dict[str, int] | None = None, **params) -> list[PublishResult]:
-    """Write every mart as a candidate, then publish each one the guard accepts.
+    """Write every mart as a candidate, then publish together every one the guard accepts.
 
     All candidates are written before any decision; every mart is attempted, and a failure or
     rejection of one leaves the others (and its own live version) alone.
@@ -85,19 +98,25 @@ def publish_marts(spark: SparkSession, warehouse: Warehouse, reg: Registry, guar
             written[name] = (version, rows, warehouse.table_path(name, version))
         except Exception as err:  # one broken mart must not block the others
             written[name] = err
-    results = []
+    # Live row counts: one small job over the publish log (one row per table), given ones on top.
+    failed = any(isinstance(o, Exception) for o in written.values())
+    current = warehouse.live_rows() if guarded or failed else {}
+    current.update(live_rows or {})
+    results, accepted = [], []
     for name, outcome in written.items():
-        live = (live_rows or {}).get(name)
+        live = current.get(name, 0)
         if isinstance(outcome, Exception):
-            _, current = warehouse.live(name) if live is None else (None, live)
-            results.append(PublishResult(name, current, 0, False, f"failed: {type(outcome).__name__}", ""))
+            results.append(PublishResult(name, live, 0, False, f"failed: {type(outcome).__name__}", ""))
             continue
         version, rows, path = outcome
         if guarded:
-            results.append(warehouse.decide(name, version, rows, path, live_rows=live))
+            result = warehouse.decide(name, version, rows, path, live_rows=live, publish=False)
         else:
-            warehouse.publish(name, version, rows, path)
-            results.append(PublishResult(name, live or 0, rows, True, "ok", version))
+            result = PublishResult(name, live, rows, True, "ok", version)
+        if result.published:
+            accepted.append((name, version, rows, path))
+        results.append(result)
+    warehouse.publish_many(accepted)
     return results
 
 
@@ -112,14 +131,13 @@ CYCLE_REPORT_DDL = "step STRING, name STRING, rows BIGINT, status STRING"
 def full_reload(spark: SparkSession, warehouse: Warehouse, sources: Registry, **params) -> DataFrame:
     """Copy every source whole (a change log's copy is its current state), rebuild the flats
     and the marts, and replace each target without the guard."""
-    report = []
     reg = Registry(spark, sources.table)
-    for name in (*schemas.CHANGE_LOGS, *schemas.GEOGRAPHY):
-        _, rows = warehouse.overwrite(f"snapshot_{name}", sources.state(name))
-        report.append(("snapshot", name, rows, "ok"))
-        reg.provide(f"state:{name}", warehouse.read(f"snapshot_{name}"))
-        if name in schemas.GEOGRAPHY:
-            reg.provide(f"table:{name}", warehouse.read(f"snapshot_{name}"))
+    # A change log's copy stands in for its current state; a geography copy for the table itself.
+    snapshots = write_group(warehouse, reg, [
+        (f"snapshot_{name}", f"{'state' if name in schemas.CHANGE_LOGS else 'table'}:{name}",
+         lambda _, n=name: sources.state(n))
+        for name in (*schemas.CHANGE_LOGS, *schemas.GEOGRAPHY)])
+    report = [("snapshot", table.removeprefix("snapshot_"), rows, "ok") for table, rows in snapshots]
     materialise_shared(warehouse, reg)
     for r in publish_marts(spark, warehouse, reg, guarded=False, **params):
         report.append(("mart", r.name, r.candidate_rows, r.reason))
@@ -137,10 +155,9 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, sources: dict[s
     for r in loads.collect():
         report.append(("load", r["table_name"], r["rows_read"], r["status"]))
     reg = Registry(spark, lambda n: geography[n] if n in geography else warehouse.raw(n, raw_base.get(n)))
-    for name in schemas.CHANGE_LOGS:
-        _, rows = warehouse.overwrite(f"stage_{name}", reg.state(name))
-        report.append(("stage", name, rows, "ok"))
-        reg.provide(f"state:{name}", warehouse.read(f"stage_{name}"))
+    staged = write_group(warehouse, reg, [
+        (f"stage_{name}", f"state:{name}", lambda r, n=name: r.state(n)) for name in schemas.CHANGE_LOGS])
+    report += [("stage", table.removeprefix("stage_"), rows, "ok") for table, rows in staged]
     materialise_shared(warehouse, reg)
     for r in publish_marts(spark, warehouse, reg, guarded=True, **params):
         report.append(("mart", r.name, r.candidate_rows, r.reason))

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tourwise.sources.tables import normalise_timestamps
 
@@ -58,6 +59,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # What this instance wrote and published. With one writer per warehouse these are the
+        # newest entries, so they answer "where is the live version" without a job over the log.
+        self._schemas: dict[str, StructType] = {}
+        self._published: dict[str, tuple[str, str, int]] = {}
 
     # -------------------------------------------------------------- paths
     def raw_path(self, log: str) -> str:
@@ -142,16 +147,35 @@ class Warehouse:
         out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         if sort_by:
             out = out.orderBy(*sort_by)
-        out.write.mode("errorifexists").parquet(self.table_path(name, version))
+        path = self.table_path(name, version)
+        out.write.mode("errorifexists").parquet(path)
+        self._schemas[path] = df.schema
         return version, int(obs.get["rows"])
 
+    def read_version(self, name: str, version: str) -> DataFrame:
+        """A version this instance wrote, read back with the schema it was written with."""
+        return self._read_path(self.table_path(name, version))
+
+    def _read_path(self, path: str) -> DataFrame:
+        schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return normalise_timestamps(reader.parquet(path))
+
     def publish(self, name: str, version: str, rows: int, path: str | None = None) -> None:
         """Make ``version`` (stored at ``path``, by default the name's own folder) live."""
-        path = path or self.table_path(name, version)
-        entry = self.spark.createDataFrame([(name, version, path, rows)],
-                                           "name STRING, version STRING, path STRING, rows BIGINT") \
+        self.publish_many([(name, version, rows, path)])
+
+    def publish_many(self, entries: list[tuple[str, str, int, str | None]]) -> None:
+        """Make several versions live in one commit of the publish log: readers see all of the
+        new versions or none of them."""
+        if not entries:
+            return
+        rows = [(name, version, path or self.table_path(name, version), int(n)) for name, version, n, path in entries]
+        log = self.spark.createDataFrame(rows, "name STRING, version STRING, path STRING, rows BIGINT") \
             .withColumn("published_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("append").parquet(self.publish_log_path)
+        log.coalesce(1).write.mode("append").parquet(self.publish_log_path)
+        for name, version, path, n in rows:
+            self._published[name] = (version, path, n)
 
     def live_versions(self) -> DataFrame:
         log = self._try_read(self.publish_log_path)
@@ -162,20 +186,32 @@ class Warehouse:
             F.max_by("path", F.struct("published_at", "version")).alias("path"),
             F.max_by("rows", F.struct("published_at", "version")).alias("rows"))
 
+    def live_rows(self) -> dict[str, int]:
+        """Rows of the live version of every published table (one row per table name)."""
+        known = {r["name"]: int(r["rows"]) for r in self.live_versions().collect()}
+        known.update({name: n for name, (_, _, n) in self._published.items()})
+        return known
+
+    def _live_entry(self, name: str) -> tuple[str, str, int] | None:
+        if name in self._published:
+            return self._published[name]
+        row = self.live_versions().where(F.col("name") == name).first()
+        return (row["version"], row["path"], int(row["rows"])) if row else None
+
     def live(self, name: str) -> tuple[str | None, int]:
         """(version, rows) of the live version of ``name``; (None, 0) if never published."""
-        row = self.live_versions().where(F.col("name") == name).first()
-        return (row["version"], int(row["rows"])) if row else (None, 0)
+        entry = self._live_entry(name)
+        return (entry[0], entry[2]) if entry else (None, 0)
 
     def live_path(self, name: str) -> str | None:
-        row = self.live_versions().where(F.col("name") == name).first()
-        return row["path"] if row else None
+        entry = self._live_entry(name)
+        return entry[1] if entry else None
 
     def read(self, name: str) -> DataFrame:
         path = self.live_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has never been published")
-        return normalise_timestamps(self.spark.read.parquet(path))
+        return self._read_path(path)
 
     def overwrite(self, name: str, df: DataFrame, sort_by: list | None = None) -> tuple[str, int]:
         """Replace ``name`` with ``df``: write a version, then publish it unconditionally."""
@@ -191,11 +227,11 @@ class Warehouse:
         return self.decide(name, version, rows, live_rows=live_rows)
 
     def decide(self, name: str, version: str, rows: int, path: str | None = None,
-               live_rows: int | None = None) -> PublishResult:
-        """Apply the guard to a written candidate and publish it if it passes."""
+               live_rows: int | None = None, publish: bool = True) -> PublishResult:
+        """Apply the guard to a written candidate and, with ``publish``, publish it if it passes."""
         if live_rows is None:
             _, live_rows = self.live(name)
         ok, reason = guard_decision(live_rows, rows)
-        if ok:
+        if ok and publish:
             self.publish(name, version, rows, path)
         return PublishResult(name, live_rows, rows, ok, reason, version)
