@@ -142,3 +142,20 @@ def test_presence_counts_equal_brute_force_with_null_airports(spark):
     got = marts.presence_counts(df).select("as_of_date", "country_id", "airport_iata", "touroperator_id",
                                            "arrived_cnt", "departing_cnt", "in_country_cnt")
     assert_same_bag(spark_bag(got), Counter({(*key, len(a), len(d), len(p)): 1 for key, (a, d, p) in expected.items()}))
+
+
+def test_operator_agent_matrix_counts_an_entry_once_across_legs(spark):
+    from decimal import Decimal
+    booked = spark.createDataFrame([
+        # entry 1: one tour with two legs; entry 2: same booking, another tour of the same agency
+        ("Op", 1, 10, 100, D(2024, 3, 5)), ("Op", 1, 10, 100, D(2024, 3, 5)), ("Op", 2, 10, 101, D(2024, 3, 9)),
+        # entry 3: a tour whose agency number is blank
+        ("Op", 3, 11, 102, D(2024, 4, 1)),
+    ], "orgname STRING, entry_rid BIGINT, qid BIGINT, rid BIGINT, created DATE")
+    ledger = spark.createDataFrame([(1, Decimal("5.00")), (2, Decimal("7.50")), (3, Decimal("1.25")), (None, None)],
+                                   "d32_rid BIGINT, d32_money DECIMAL(18,2)")
+    tours = spark.createDataFrame([(100, " 123 "), (101, "123"), (102, " ")], "rid BIGINT, touragent_bin STRING")
+    directory = spark.createDataFrame([("123", "Beta"), ("123", "Alpha")], "iin_bin STRING, company_name STRING")
+    got = {(r["month_start"].month, r["iin_bin"]): (r["agency_name"], r["bookings"], r["entries"], r["sold_amount"])
+           for r in marts.operator_agent_matrix_of(booked, ledger, tours, directory).collect()}
+    assert got == {(3, "123"): ("Alpha", 1, 2, Decimal("12.50")), (4, None): ("Нет данных", 1, 1, Decimal("1.25"))}

@@ -178,6 +178,12 @@ def agent_monthly_issuance(spark: SparkSession, root: str) -> DataFrame:
     return marts.agent_monthly_issuance_of(marts.agent_issuance(_registry(spark, root)))
 
 
+@spark_job
+def operator_agent_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct bookings, entries and booked amount per month, operator and issuing agency."""
+    return marts.operator_agent_matrix(_registry(spark, root))
+
+
 @spark_job
 def operator_monthly_bookings(spark: SparkSession, root: str) -> DataFrame:
     return marts.operator_monthly_bookings_of(marts.operator_sales(_registry(spark, root)))

@@ -497,3 +497,37 @@ def operator_monthly_bookings_of(sales: DataFrame) -> DataFrame:
 def country_monthly_departures_of(dest: DataFrame) -> DataFrame:
     return dest.groupBy("year", "month", "country").agg(
         F.count_distinct("qid").alias("bookings"), F.count_distinct("orgname").alias("operators"))
+
+
+def operator_agent_matrix_of(booked: DataFrame, ledger_f: DataFrame, tours: DataFrame,
+                             directory: DataFrame) -> DataFrame:
+    """Per creation month, operator and issuing agency: distinct bookings, booking entries and
+    the amount they booked, for comparing how much each operator sells through each agency.
+
+    The booked tours (one row per entry and tour leg) get the entry's amount from the ledger
+    flat and the tour's agency number (trimmed, '' as NULL) from the current tours, both joined
+    on unique ids, so nothing fans out. Legs are folded per entry first, so an entry's amount
+    counts once in each group it falls in. The agency name is the smallest name the directory
+    holds for the number (a short list, one row per agency); unknown numbers read 'Нет данных'.
+    """
+    amounts = ledger_f.where(F.col("d32_rid").isNotNull()).select(
+        F.col("d32_rid").alias("_entry"), F.col("d32_money").alias("money"))
+    agency = tours.select(F.col("rid").alias("_tour"),
+                          F.nullif(trim_spaces(F.col("touragent_bin")), F.lit("")).alias("iin_bin"))
+    rows = (booked.select(F.trunc("created", "month").alias("month_start"), "orgname", "entry_rid", "qid", "rid")
+            .join(amounts, F.col("entry_rid") == F.col("_entry"), "left")
+            .join(agency, F.col("rid") == F.col("_tour"), "left"))
+    keys = ["month_start", "orgname", "iin_bin"]
+    per_entry = rows.groupBy(*keys, "entry_rid").agg(F.max("qid").alias("qid"), F.max("money").alias("money"))
+    counts = per_entry.groupBy(*keys).agg(
+        F.count_distinct("qid").alias("bookings"), F.count(F.lit(1)).alias("entries"),
+        F.sum("money").alias("sold_amount"))
+    names = directory.groupBy(F.col("iin_bin").alias("_dir_bin")).agg(F.min("company_name").alias("_agency"))
+    return (counts.join(names, F.col("iin_bin") == F.col("_dir_bin"), "left")
+            .select(*keys, F.coalesce(F.col("_agency"), F.lit(L.NO_DATA)).alias("agency_name"),
+                    "bookings", "entries", "sold_amount"))
+
+
+def operator_agent_matrix(reg: Registry) -> DataFrame:
+    return operator_agent_matrix_of(flats.booked_tours(reg), flats.ledger_flat(reg), reg.state("tours"),
+                                    flats.agent_directory(reg, True))

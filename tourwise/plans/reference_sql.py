@@ -199,6 +199,20 @@ def _agent_directory_cte(agents_only: bool) -> str:
 
 AGENT_DIRECTORY_SQL = _with("orgs", "org_profiles", extra=ORG_FLAT_CTE + ",\n" + _agent_directory_cte(True)) + "SELECT * FROM dir"
 
+# Bookings, entries and booked amount per month, operator and issuing agency; amounts once per entry.
+OPERATOR_AGENT_MATRIX_SQL = _with(*_ALL_FLATS, extra=",\n".join([
+    ORG_FLAT_CTE, LEDGER_FLAT_CTE, TOUR_FLAT_CTE, BOOKED_TOURS_CTE, _agent_directory_cte(True)])) + """,
+r AS (SELECT CAST(date_trunc('month', b.created) AS DATE) AS month_start, b.orgname,
+    nullif(trim(t.touragent_bin), '') AS iin_bin, b.entry_rid, b.qid, l.d32_money AS money
+  FROM booked b LEFT JOIN ledger_flat l ON l.d32_rid = b.entry_rid LEFT JOIN tours_cur t ON t.rid = b.rid),
+per_entry AS (SELECT month_start, orgname, iin_bin, entry_rid, max(qid) AS qid, max(money) AS money
+  FROM r GROUP BY month_start, orgname, iin_bin, entry_rid),
+names AS (SELECT iin_bin AS dir_bin, min(company_name) AS agency_name FROM dir GROUP BY iin_bin)
+SELECT p.month_start, p.orgname, p.iin_bin, coalesce(any_value(n.agency_name), 'Нет данных') AS agency_name,
+  count(DISTINCT p.qid) AS bookings, count(*) AS entries, sum(p.money) AS sold_amount
+FROM per_entry p LEFT JOIN names n ON n.dir_bin = p.iin_bin
+GROUP BY p.month_start, p.orgname, p.iin_bin"""
+
 AGENT_TOURS_SQL = _with("orgs", "org_profiles", "tours", "tour_legs", extra=ORG_FLAT_CTE + ",\n" + TOUR_FLAT_CTE) + """
 SELECT CASE WHEN t.touragent_bin IS NULL OR t.touragent_bin = '' THEN 'Неизвестный БИН' ELSE trim(t.touragent_bin) END AS bin,
   CASE WHEN o.d4_tourfirmname IS NULL OR o.d4_tourfirmname = '' THEN 'Неизвестные' ELSE trim(o.d4_tourfirmname) END AS orgname,
@@ -316,6 +330,7 @@ REFERENCE_SQL: dict[str, str] = {
     "operator_sales": OPERATOR_SALES_SQL,
     "operator_status": OPERATOR_STATUS_SQL,
     "operator_monthly_bookings": OPERATOR_MONTHLY_BOOKINGS_SQL,
+    "operator_agent_matrix": OPERATOR_AGENT_MATRIX_SQL,
     "country_monthly_departures": COUNTRY_MONTHLY_DEPARTURES_SQL,
     "agent_tours": AGENT_TOURS_SQL,
     "agent_issuance": AGENT_ISSUANCE_SQL,
