@@ -13,7 +13,7 @@ def prose(n: int, seed: int, vocabulary: int = 400) -> str:
     """``n`` made-up words in lines of two sentences."""
     r = random.Random(seed)
     words = ["".join(r.choice("aeioubdgklmnrst") for _ in range(r.randint(1, 8))) for _ in range(n)] if not vocabulary else \
-        [f"w{r.randrange(vocabulary)}x" for _ in range(n)]
+        ["w" + "".join("abcdefghij"[int(c)] for c in str(r.randrange(vocabulary))) + "x" for _ in range(n)]
     return "".join(w + (".\n" if k % 24 == 23 else ". " if k % 12 == 11 else " ") for k, w in enumerate(words)).strip()
 
 

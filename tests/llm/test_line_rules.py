@@ -31,9 +31,10 @@ def test_frequent_lines_go_and_depleted_documents_with_them(spark):
     depleted = [footers + prose(12, 3000 + k) for k in range(30)]
     carriers = [footers + prose(900, 4000 + k) for k in range(60)]
     docs = documents(spark, texts + copies + near + depleted + carriers)
+    cleaned = {row.doc_id: row.text for row in line_rules.keep_good(docs).collect()}
     judged = {row.doc.doc_id: row for row in line_rules.apply_line_rules(docs).collect()}
-    assert all(judged[k].kept and "About" not in judged[k].cleaned for k in range(30))
-    assert all(judged[k].kept and judged[k].cleaned == docs_text for k, docs_text in enumerate(copies + near, 30)), "copies aren't boilerplate"
+    assert all(judged[k].kept and "About" not in cleaned[k] for k in range(30))
+    assert all(judged[k].kept and cleaned[k] == docs_text for k, docs_text in enumerate(copies + near, 30)), "copies aren't boilerplate"
     assert not any(judged[k].kept for k in range(110, 140)) and all(judged[k].kept for k in range(140, 200))
     kept = line_rules.keep_good(docs)
     assert kept.columns == docs.columns and kept.count() == 170

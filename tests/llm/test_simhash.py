@@ -35,7 +35,7 @@ def classes_by_hand(ids, prints):
 
 def test_classes_match_all_pairs(spark):
     base = [prose(700, k) for k in range(12)]
-    edits = [t.replace("w7x", f"edited{k}", k % 3) for k, t in enumerate(base * 6)]
+    edits = [t.replace("whx", f"edited{k}", k % 3) for k, t in enumerate(base * 6)]
     texts = [*ODD_TEXTS, *edits]
     ids = random.Random(3).sample(range(10_000), len(texts))
     found = {r.doc_id: (int(r.fingerprint, 16), r.component_id) for r in simhash.near_duplicates(documents(spark, texts, ids)).collect()}

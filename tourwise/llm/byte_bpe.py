@@ -84,7 +84,7 @@ class ByteBpe:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known, new = self.known, []
-        for token in set(tokens) - known.keys():
+        for token in {t for t in tokens if t not in known}:
             data = token.encode()
             if data in self.whole:
                 known[token] = self.whole[data]

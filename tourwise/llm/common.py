@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,24 +13,24 @@ from tourwise.session import new_run_folder
 
 #: White space that separates words, besides the plain space.
 OTHER_SPACES = "\t\n\x0b\x0c\r"
-#: Upper-case letters of the Latin, Greek and Cyrillic alphabets whose lower case is one letter.
-UPPER = "".join(c for c in map(chr, range(0x41, 0x530)) if c.isupper() and len(c.lower()) == 1)
 #: Documents turned into Python strings at a time, so that long texts don't pile up.
 ROWS_AT_A_TIME = 256
 
 
 def words_of(text: Column) -> Column:
     """Array of the words of ``text``: runs of anything but ASCII white space. Null has none."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), OTHER_SPACES, " " * len(OTHER_SPACES))
+    # One replacement after the other is many times faster than ``translate``.
+    spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), OTHER_SPACES, F.coalesce(text, F.lit("")))
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def lower_case(text: Column) -> Column:
-    """``text`` with the letters in ``UPPER`` in lower case.
+def upper_case(text: Column) -> Column:
+    """``text`` in upper case; null stays null.
 
-    Spark's own function first builds case tables for all of Unicode, which takes each executor longer than many jobs.
+    By a format, because ``upper`` and ``lower`` first build case tables for all of Unicode, which takes each
+    executor half a minute.
     """
-    return F.translate(text, UPPER, UPPER.lower())
+    return F.when(text.isNotNull(), F.format_string("%S", text))
 
 
 def written(frame: DataFrame, purpose: str) -> DataFrame:

@@ -14,17 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import lower_case, small, written
+from tourwise.llm.common import small, upper_case, written
 
 BITS = 64
 
 
 def _shingled(frame: DataFrame, text: str, shingle_words: int) -> DataFrame:
-    """Add ``words``, the lower-cased runs of letters and digits of ``text``, and ``shingles``, their hashes.
+    """Add ``words``, the upper-cased runs of letters and digits of ``text``, and ``shingles``, their hashes.
 
     Fewer words than a shingle has are one shingle; no words have none.
     """
-    plain = F.regexp_replace(lower_case(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+", " ")
+    plain = F.regexp_replace(upper_case(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+", " ")
     frame = frame.withColumn("words", F.array_remove(F.split(plain, " "), ""))
     shingle = lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, shingle_words)))
     count = F.when(F.size("words") == 0, 0).otherwise(F.greatest(F.size("words") - (shingle_words - 1), F.lit(1)))

@@ -28,7 +28,7 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its word and repetition counts, and whether the rules on repeated lines keep it."""
-    judged = line_rules.apply_line_rules(_read(spark, root, "documents"))
+    judged = line_rules.apply_line_rules(_read(spark, root, "documents"), carry=["doc_id"])
     return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "left_chars")
 
 

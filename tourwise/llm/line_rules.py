@@ -5,30 +5,34 @@ Lines above the limits (menus, footers, licence notes) are removed; a document o
 is rejected. Everything is DataFrame functions; no row leaves the JVM.
 
 Copies of one document share all their lines without any being boilerplate. Documents therefore count as
-distinct by a signature, the least hash of their three-word windows, which copies and lightly edited
+distinct by a signature, the least and the greatest hash of their three-word windows, which copies and lightly edited
 copies share, and a line must occur in mostly different documents to be above the limits.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import OTHER_SPACES, lower_case, words_of
+from tourwise.llm.common import OTHER_SPACES, small, upper_case, words_of, written
 
 SYMBOLS = "#*$%&|<>"
+#: Hosts up to which their lists of frequent lines are broadcast.
+MOST_HOSTS = 10_000
 #: Low bits of a window's key that hold its position: room for 67 million words in a text.
 POSITION_BITS = 26
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line in lower case, without outer white space and with every digit read as 0."""
-    return F.xxhash64(lower_case(F.trim(F.translate(line, "123456789" + OTHER_SPACES, "0" * 9 + " " * len(OTHER_SPACES)))))
+    """Hash of a line in upper case, without outer white space and with every number read as 0."""
+    return F.xxhash64(upper_case(F.regexp_replace(F.btrim(line, F.lit(" " + OTHER_SPACES)), "[0-9]+", "0")))
 
 
 def has_word(line: Column) -> Column:
-    return F.length(F.translate(line, " " + OTHER_SPACES, "")) > 0
+    return F.btrim(line, F.lit(" " + OTHER_SPACES)) != ""
 
 
 def _beside(items: Column, i: Column, same) -> Column:
@@ -37,24 +41,21 @@ def _beside(items: Column, i: Column, same) -> Column:
     return F.coalesce(same(here, F.get(items, i + 1)), F.lit(False)) | F.coalesce(same(here, F.get(items, i - 1)), F.lit(False))
 
 
-def _windows(frame: DataFrame) -> DataFrame:
-    """Add ``words`` and ``keys``: per three-word window its hash and, in the low bits, its position, sorted."""
-    frame = frame.withColumn("words", words_of(F.col("text")))
-    key = lambda word, i: (F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
-                           .bitwiseAND(F.lit(~POSITION_MASK)).bitwiseOR(i.cast("long")))
-    keys = F.slice(F.transform("words", key), F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
-    return frame.withColumn("keys", F.sort_array(keys))
-
-
 def text_statistics(frame: DataFrame) -> DataFrame:
-    """Add word, symbol and repetition counts of column ``text`` to ``frame``.
+    """Add what the rules need to know of column ``text`` to ``frame``, in one pass over the words.
 
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``; ``n_dup_lines``, lines with a word
     that equal an earlier line; ``n_repeat_words``, words within three-word windows that occur twice or
-    more. Null texts count as empty. ``frame`` must not have columns of these names.
+    more; ``signature``, of the least and the greatest hash of a window; ``lines``, hash and length (``chars``) of each line with a word.
+    Null texts count as empty. ``frame`` must not have columns of these names.
     """
     columns = frame.columns
-    frame = _windows(frame)
+    frame = frame.withColumn("words", words_of(F.col("text")))
+    # Per three-word window its hash and, in the low bits, its position.
+    key = lambda word, i: (F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
+                           .bitwiseAND(F.lit(~POSITION_MASK)).bitwiseOR(i.cast("long")))
+    keys = F.slice(F.transform("words", key), F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
+    frame = frame.withColumn("keys", F.sort_array(keys))
     # Windows with equal hashes are candidates; comparing their words makes the count exact.
     same_hash = lambda a, b: F.shiftright(a, POSITION_BITS) == F.shiftright(b, POSITION_BITS)
     near = F.filter("keys", lambda _, i: _beside(F.col("keys"), i, same_hash))
@@ -68,61 +69,60 @@ def text_statistics(frame: DataFrame) -> DataFrame:
     covered = F.transform("near", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("near", i + 1) - at, F.lit(3))))
     text = F.coalesce("text", F.lit(""))
     frame = frame.withColumn("with_word", F.filter(F.split(text, "\n"), has_word))
+    ends = [F.shiftright(F.get("keys", at), POSITION_BITS) for at in (F.lit(0), F.size("keys") - 1)]
     statistics = F.struct(
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate(text, " " + OTHER_SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(reduce(lambda t, c: F.replace(t, F.lit(c)), SYMBOLS, text))).cast("long").alias("n_symbols"),
         (F.size("with_word") - F.size(F.array_distinct("with_word"))).cast("long").alias("n_dup_lines"),
         F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_repeat_words"),
+        F.when(F.size("keys") == 0, F.xxhash64(text)).otherwise(F.xxhash64(*ends)).alias("signature"),
+        F.transform("with_word", lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("chars"))).alias("lines"),
     )
     # As the row of an inline table, so that a later filter isn't moved below and rewritten in terms of the text.
     return frame.select(*columns, F.inline(F.array(statistics)))
 
 
-def frequent_lines(docs: DataFrame, host: str = "source", text: str = "text", min_docs: int = 10,
-                   min_share: float = 0.01) -> DataFrame:
+def frequent_lines(texts: DataFrame, min_docs: int = 10, min_share: float = 0.01) -> DataFrame:
     """Per ``host``, the hashes of the lines above the limits: one row with an array ``frequent``.
 
-    A line is above them if it occurs in ``min_docs`` different documents and in ``min_share`` of the
-    host's documents, and if at least half the documents that hold it differ by signature. The share
-    bounds the array: a host can't have more than (mean lines per document) / ``min_share`` such lines.
-    Documents without a host form a host of their own (null).
+    ``texts`` has a ``host`` and the columns of :func:`text_statistics`. A line is above the limits if it occurs in
+    ``min_docs`` different documents and in ``min_share`` of the host's documents, and if at least half the
+    documents that hold it differ by signature. The share bounds the array: a host can't have more than
+    (mean lines per document) / ``min_share`` such lines. Documents without a host form a host of their own (null).
     """
-    rows = _windows(docs.select(F.col(host).alias("host"), F.col(text).alias("text")))
-    signature = F.coalesce(F.shiftright(F.get("keys", F.lit(0)), POSITION_BITS), F.xxhash64("text"))
-    hashes = F.transform(F.filter(F.split("text", "\n"), has_word), line_hash)
-    lines = (rows.select("host", signature.alias("signature"), F.explode(F.array_distinct(hashes)).alias("line"))
+    lines = (texts.select("host", "signature", F.explode(F.array_distinct("lines.line")).alias("line"))
              # First per signature, then per line: both sums start before their shuffle.
              .groupBy("host", "line", "signature").agg(F.count("*").alias("n"))
              .groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
              .where((F.col("different") >= min_docs) & (2 * F.col("different") >= F.col("n"))))
-    hosts = docs.groupBy(F.col(host).alias("of")).agg(F.count("*").alias("n_docs"))
+    hosts = texts.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n_docs"))
     return (lines.join(hosts, F.col("host").eqNullSafe(F.col("of")))
             .where(F.col("different") >= min_share * F.col("n_docs"))
-            .groupBy("host").agg(F.collect_list("line").alias("frequent")))
+            .groupBy(F.col("host").alias("of")).agg(F.collect_list("line").alias("frequent")))
 
 
-def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text", min_docs: int = 10,
-                     min_share: float = 0.01, min_left: float = 0.3) -> DataFrame:
+def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text", carry: list[str] | None = None,
+                     min_docs: int = 10, min_share: float = 0.01, min_left: float = 0.3) -> DataFrame:
     """Judge every document by its own statistics and by what frequent lines leave of it.
 
-    Returns one row per row of ``docs``: ``doc``, a struct of all its columns (so that no name can
-    clash); the counts of :func:`text_statistics`; ``base_failed``: fewer than 50 words, or more than
-    half of them in repeated windows; ``cleaned``, the text without frequent lines; ``left_chars``, the
-    characters of its words; ``kept``: not failed, and at least ``min_left`` of those characters left.
-    Null and empty texts have no words and fail.
+    Returns one row per row of ``docs``: ``doc``, a struct of its columns (those in ``carry``, or all), so that no name can
+    clash; the counts of :func:`text_statistics`; ``frequent``, the hashes of its host's frequent lines; ``left_chars``, the
+    characters of other lines; ``base_failed``: fewer than 50 words, or more than half of them in repeated
+    windows; ``kept``: not failed, and at least ``min_left`` of the characters left. Null and empty texts have no words and fail.
     """
-    found = frequent_lines(docs, host, text, min_docs, min_share)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(text).alias("text"), F.col(host).alias("of"))
-    rows = (text_statistics(rows).join(found, F.col("of").eqNullSafe(F.col("host")), "left")
+    doc = F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns))
+    rows = text_statistics(docs.select(doc.alias("doc"), F.col(text).alias("text"), F.col(host).alias("host"))).drop("text")
+    rows = written(rows, "text-statistics")
+    found = written(frequent_lines(rows, min_docs, min_share), "frequent-lines")
+    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
+    rows = (rows.join(small(found, MOST_HOSTS), F.col("host").eqNullSafe(F.col("of")), "left")
             .withColumn("frequent", F.coalesce("frequent", F.array().cast("array<bigint>"))))
-    without = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("frequent", line_hash(line))), "\n")
-    rows = rows.withColumn("cleaned", F.when(F.size("frequent") == 0, F.col("text")).otherwise(without))
+    left = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + F.when(F.array_contains("frequent", x["line"]), 0).otherwise(x["chars"]))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    left = F.length(F.translate(F.coalesce("cleaned", F.lit("")), " " + OTHER_SPACES, "")).cast("long")
-    rows = rows.withColumns({"base_failed": failed, "left_chars": left})
-    return rows.select("doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "cleaned", "left_chars",
-                       (~F.col("base_failed") & (F.col("left_chars") >= min_left * F.col("word_chars"))).alias("kept"))
+    return (rows.withColumns({"left_chars": left, "line_chars": total, "base_failed": failed})
+            .withColumn("kept", ~F.col("base_failed") & (F.col("left_chars") >= min_left * F.col("line_chars")))
+            .drop("host", "of", "signature", "lines", "line_chars"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
@@ -130,6 +130,8 @@ def keep_good(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
 
     Columns are those of ``docs``; a column ``n_chars`` is set to the new length.
     """
-    judged = apply_line_rules(docs, text=text, **limits).where("kept")
-    new = {text: F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
-    return judged.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    whole = F.col("doc")[text]
+    without = F.array_join(F.filter(F.split(whole, "\n"), lambda line: ~F.array_contains("frequent", line_hash(line))), "\n")
+    cleaned = F.when(F.size("frequent") == 0, whole).otherwise(without)
+    new = {text: cleaned, "n_chars": F.length(cleaned).cast("long")}
+    return apply_line_rules(docs, text=text, **limits).where("kept").select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

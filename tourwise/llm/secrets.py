@@ -25,12 +25,14 @@ KINDS = ("assign", "access", "hex", "named")
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
-HEX = re.compile(r"[0-9a-f]{32,}")
-
-#: A name, an assignment sign, and a quoted literal, a number or another name. A name starts where no name goes
-#: on, and takes all of its characters, so that a long run of them is read once.
-PAIR = re.compile(r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*+)["'\]]{0,2}[ \t]{0,8}(?::=|=>|=(?!=)|:(?![:/]))[ \t]{0,8}"""
-                  r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;(){}\[\]<>]++))""")
+HEX_DIGITS, HEX_RUN, LEAST_HEX = frozenset("0123456789abcdef"), re.compile("[0-9a-f]*"), 32
+
+#: An assignment sign with its value: a quoted literal, a number or another name. It starts with one of two characters, for
+#: which texts are searched much faster than for names.
+VALUE = re.compile(r"""(?::=|=>|=(?!=)|:(?![:/]))[ \t]{0,8}(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;(){}\[\]<>]++))""")
+#: The name that ends where the sign begins; of a name longer than ``NAME_CHARS`` its end counts.
+TARGET = re.compile(r"""([A-Za-z_$][\w.$-]*+)["'\]]{0,2}[ \t]{0,8}\Z""")
+NAME_CHARS = 200
 NAME = re.compile(r"[A-Za-z_$][\w.$-]*")
 #: How far a part of a target name points to a secret, from 0 to 1.
 SENSITIVE = {
@@ -44,7 +46,7 @@ MIN_SCORE = 1.0
 
 def name_score(name: str) -> float:
     """Sum of what the parts of a name say: ``dbPassword``, ``DB_PASSWORD`` and ``db-password`` are alike."""
-    parts = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name[-200:])
+    parts = re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)
     return sum(SENSITIVE.get(part.lower(), 0.0) for part in set(parts))
 
 
@@ -56,13 +58,23 @@ def literal_score(value: str) -> float:
     return min(1.0, -sum(n / len(value) * math.log2(n / len(value)) for n in counts) / 4)
 
 
-def assignments(text: str) -> list[tuple[str, int, int, str, bool]]:
+def hex_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of at least 32 hexadecimal digits: each covers a position in 32, so only those are looked at."""
+    end = 0
+    for at in range(LEAST_HEX - 1, len(text), LEAST_HEX):
+        if at >= end and text[at] in HEX_DIGITS:
+            start, end = at, HEX_RUN.match(text, at).end()
+            while start and text[start - 1] in HEX_DIGITS:
+                start -= 1
+            if end - start >= LEAST_HEX:
+                yield start, end
+
+
+def assignments(text: str) -> Iterator[tuple[str, int, int, str, bool]]:
     """Every assignment as name, start and end of its value, the value, and whether it is quoted."""
-    found = []
-    for m in PAIR.finditer(text):
-        group = m.lastindex
-        found.append((m[1], m.start(group), m.end(group), m[group], group < 4))
-    return found
+    for m in VALUE.finditer(text):
+        if name := TARGET.search(text[max(0, m.start() - NAME_CHARS):m.start()]):
+            yield name[1], m.start(m.lastindex), m.end(m.lastindex), m[m.lastindex], m.lastindex < 3
 
 
 def named_secrets(text: str) -> set[tuple[int, int]]:
@@ -102,7 +114,7 @@ def secrets(text: str | None) -> list[tuple[str, int, int]]:
     matches, leftmost and without overlap within a kind; ``named`` are the literals of assignments.
     """
     text = text or ""
-    found = [("hex", *m.span()) for m in HEX.finditer(text)]
+    found = [("hex", *span) for span in hex_runs(text)]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     low = text.lower()
     if any(name in low for name in ASSIGN_NAMES):

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import lower_case, slices, written
+from tourwise.llm.common import slices, written
 from tourwise.llm.components import connected
 
 BITS = 64
@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     classes = (nodes.join(classes, "node", "left")
                .select(F.col("fingerprint").alias("of"), F.coalesce("component", "node").alias("component_id")))
     return (prints.join(classes, F.col("fingerprint") == F.col("of"), "left")
-            .select(F.col("id").alias(id), lower_case(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select(F.col("id").alias(id), F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"))
 
 
 def keep_one_per_class(docs: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:

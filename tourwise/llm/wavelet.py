@@ -143,7 +143,7 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := list(set(words) - self.known.keys()):
+        if new := list({w for w in words if w not in self.known}):
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
         return list(map(self.known.__getitem__, words))
