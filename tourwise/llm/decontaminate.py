@@ -79,7 +79,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     seeds = (items.select("n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct())
 
     texts = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
-    places = _shingled(texts, "text", shingle_words).select("key", F.posexplode("shingles").alias("at", "shingle"))
+    # Outer forms here and below add no filter on an array's size, which would compute the array anew for each element.
+    places = _shingled(texts, "text", shingle_words).select("key", F.posexplode_outer("shingles").alias("at", "shingle"))
     windows = (places.join(small(written(seeds, "seeds")), "shingle").select("key", (F.col("at") - F.col("offset")).alias("start"), "n_words")
                .groupBy("key").agg(F.collect_set(F.struct("start", "n_words")).alias("windows")))
 
@@ -89,11 +90,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     inside = lambda w: F.slice("shingles", F.greatest(w["start"], F.lit(0)) + 1,
                                F.greatest(F.lit(1), w["n_words"] - (shingle_words - 1)) + F.least(w["start"], F.lit(0)))
     cut = F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["n_words"].alias("n_words"), F.sort_array(inside(w)).alias("of_window")))
-    rows = _marked(rows.select("doc", F.inline(cut)), "of_window").withColumn("blocks", _blocks("bits", radius))
+    rows = _marked(rows.select("doc", F.inline_outer(cut)), "of_window").withColumn("blocks", _blocks("bits", radius))
 
     items = _marked(items.withColumn("of_item", F.sort_array("shingles")), "of_item").withColumnRenamed("bits", "item_bits")
     index = items.select("item_id", "n_words", "item_bits", F.inline(_blocks("item_bits", radius)))
-    near = (rows.select("doc", "start", "n_words", "of_window", "bits", F.inline("blocks"))
+    near = (rows.select("doc", "start", "n_words", "of_window", "bits", F.inline_outer("blocks"))
             .join(small(written(index, "index")), ["n_words", "block", "value"])
             .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= radius)
             # A pair may agree on several blocks; it counts at the first.

@@ -79,8 +79,9 @@ def text_statistics(frame: DataFrame) -> DataFrame:
         F.when(F.size("keys") == 0, F.xxhash64(text)).otherwise(F.xxhash64(*ends)).alias("signature"),
         F.transform("with_word", lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("chars"))).alias("lines"),
     )
-    # As the row of an inline table, so that a later filter isn't moved below and rewritten in terms of the text.
-    return frame.select(*columns, F.inline(F.array(statistics)))
+    # As the row of an inline table, so that a later filter isn't moved below and rewritten in terms of the text. The outer
+    # form adds no filter on the table's size, which would compute everything twice.
+    return frame.select(*columns, F.inline_outer(F.array(statistics)))
 
 
 def frequent_lines(texts: DataFrame, min_docs: int = 10, min_share: float = 0.01) -> DataFrame:
