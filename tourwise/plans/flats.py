@@ -34,7 +34,8 @@ def fill_missing_dates(df: DataFrame, cols: tuple[str, ...], fill: dt.date = EPO
 def org_flat_of(orgs: DataFrame, profiles: DataFrame) -> DataFrame:
     d3 = prefixed(orgs.select(*schemas.columns("orgs")), "d3_")
     d4 = prefixed(profiles.select(*schemas.columns("org_profiles")), "d4_")
-    flat = left_join_children(d3, d4, "d3_rid", "d4_bindrid")
+    # An organisation has one or two profiles, so that no key is hot.
+    flat = d3.join(d4, F.col("d3_rid") == F.col("d4_bindrid"), "left")
     return fill_missing_dates(flat, ORG_FLAT_FILLED_DATES).select(*d3.columns, *d4.columns)
 
 
@@ -47,7 +48,8 @@ def ledger_flat_of(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 def tour_flat_of(tours: DataFrame, legs: DataFrame) -> DataFrame:
     parent = tours.select(*schemas.columns("tours"))
     sub = prefixed(legs.select(*schemas.columns("tour_legs")), "sub_", keep_prefixed=True)
-    flat = left_join_children(parent, sub, "rid", "sub_bindrid")
+    # A tour has a few legs, so that no key is hot.
+    flat = parent.join(sub, F.col("rid") == F.col("sub_bindrid"), "left")
     # A tour without legs reads as leg 0.
     flat = flat.withColumn("sub_rid", F.coalesce(F.col("sub_rid"), F.lit(0).cast("bigint")))
     return flat.select(*parent.columns, *sub.columns)
@@ -107,7 +109,7 @@ def booked_tours_of(org_f: DataFrame, ledger_f: DataFrame, tour_f: DataFrame,
     joined = entries.join(tours, cond, "left" if keep_unmatched else "inner")
     return joined.select(
         "org_rid", "orgname", "operator_id", "note", "allow_auto_tour", "list", "entry_rid",
-        F.col("entry_qid").alias("qid"), *[c for c in _TOUR_PART])
+        F.col("tour_qid").alias("qid"), *[c for c in _TOUR_PART])
 
 
 def booked_tours(reg: Registry) -> DataFrame:

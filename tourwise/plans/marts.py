@@ -177,7 +177,7 @@ def daily_presence(reg: Registry, operator_name_column: str = "d3_orgname") -> D
 
 
 def daily_presence_approx_of(tours: DataFrame, countries: DataFrame, airports: DataFrame,
-                             rsd: float = 0.05) -> DataFrame:
+                             rsd: float = 0.02) -> DataFrame:
     """The daily presence groups with HyperLogLog estimates of the distinct counts.
 
     One aggregation of mergeable sketches: no distinct step, no event sweep. An estimate is

@@ -53,7 +53,7 @@ CURRENT_STATE_LEDGER_SQL = _with("ledger") + "SELECT * FROM ledger_cur"
 
 _BOOKED_SELECT = """SELECT o.d3_rid AS org_rid, o.d3_orgname AS orgname, o.d4_rid AS operator_id,
   o.d4_description AS note, o.d4_allow_auto_tour AS allow_auto_tour, o.d4_list AS list,
-  l.d32_rid AS entry_rid, l.d32_qid AS qid, t.rid, t.number, t.country1_id, t.date_start, t.date_end,
+  l.d32_rid AS entry_rid, t.qid AS qid, t.rid, t.number, t.country1_id, t.date_start, t.date_end,
   t.airlines, t.airport_start, t.airport_end, t.passport, t.from_cabinet, t.created, t.sub_rid,
   t.sub_date_start, t.sub_date_end, t.sub_airlines, t.sub_airport"""
 
@@ -86,15 +86,14 @@ DEPARTURES_SQL = _booked(f""", {GEO_CTE}
 SELECT b.created, year(b.created) AS year, month(b.created) AS month, b.qid, b.orgname,
   b.airport_start AS airport, g.city, g.country
 FROM booked b LEFT JOIN geo g ON g.iata = b.airport_start""")
-TOUR_DETAILS_SQL = _booked("""
+_TOUR_DETAILS = """
 SELECT b.created, b.number AS tourcode, 'https://example.org/queries/' || b.number || '/view' AS tourcode_url,
   b.orgname AS touragent, b.qid, b.date_start, b.date_end, b.airlines, b.airport_start AS airport_kz,
   b.airport_end AS airport_dest, c.country, b.passport, b.note, b.sub_date_start, b.sub_date_end,
   b.sub_airlines, b.sub_airport
-FROM booked b LEFT JOIN countries c ON c.rid = b.country1_id""")
-TOUR_DETAILS_UNMATCHED_SQL = _booked(TOUR_DETAILS_SQL.split("SELECT b.created, b.number AS tourcode", 1)[0][-1:]
-                                     + TOUR_DETAILS_SQL[TOUR_DETAILS_SQL.index("\nSELECT b.created, b.number"):],
-                                     unmatched=True)
+FROM booked b LEFT JOIN countries c ON c.rid = b.country1_id"""
+TOUR_DETAILS_SQL = _booked(_TOUR_DETAILS)
+TOUR_DETAILS_UNMATCHED_SQL = _booked(_TOUR_DETAILS, unmatched=True)
 DESTINATIONS_SQL = _booked(f"""
 SELECT b.created, year(b.created) AS year, month(b.created) AS month, {MONTHS}[month(b.created)] AS month_russian,
   b.orgname, b.qid, c.country

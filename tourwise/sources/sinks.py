@@ -102,8 +102,19 @@ class Warehouse:
          .partitionBy("load_id").parquet(self.raw_path(log)))
         return obs
 
+    def append_batch(self, log: str, rows: DataFrame, batch_id: int) -> None:
+        """Store a stream's batch of ``rows``, which bring their ``load_id``, in a folder of its own.
+
+        A load may be spread over several batches; a replay of a batch replaces that batch only.
+        """
+        rows.write.mode("overwrite").parquet(f"{self.raw_path(log)}_batches/batch={batch_id}")
+
     def appended_raw(self, log: str) -> DataFrame | None:
-        return self._try_read(self.raw_path(log))
+        loads, batches = self._try_read(self.raw_path(log)), self._try_read(f"{self.raw_path(log)}_batches")
+        if batches is None:
+            return loads
+        batches = batches.drop("batch")
+        return batches if loads is None else loads.unionByName(batches.select(*loads.columns))
 
     def raw(self, log: str, base: DataFrame | None = None) -> DataFrame:
         """The raw log: ``base`` (rows stored before this warehouse) plus appended loads."""
