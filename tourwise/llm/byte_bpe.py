@@ -12,6 +12,7 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,12 @@ class ByteBpe:
         return b"".join(map(self.bytes.__getitem__, ids))
 
 
+@lru_cache(1)
+def worker_coder(model: bytes) -> ByteBpe:
+    """The coder of a Python worker. It serves all tasks there, which share the pre-tokens it remembers."""
+    return ByteBpe(model)
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every row of ``docs`` and decode it again.
 
@@ -111,7 +118,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id
         schema = schema.add(field)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(model)
+        coder = worker_coder(model)
         for batch in slices(batches):
             ids = [coder.encode(text or "") for text in batch.column(1).to_pylist()]
             counts = [len(x) for x in ids]

@@ -11,8 +11,10 @@ each is a Parquet file of one row with the planes, the block counts and where ea
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +138,7 @@ class WordEncoder:
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> list[bytes]:
         """Ids as pieces of little-endian unsigned 32-bit integers."""
@@ -145,10 +147,17 @@ class WordEncoder:
             self.known.clear()
         if new := list({w for w in words if w not in self.known}):
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
+            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found))
         return list(map(self.known.__getitem__, words))
 
 
+@lru_cache(1)
+def worker_encoder(model: str) -> WordEncoder:
+    """The encoder of a Python worker. It serves all tasks there, which share the words it remembers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+    return WordEncoder(model)
+
+
 class Shard:
     """Documents on their way into one wavelet matrix."""
 
@@ -182,8 +191,7 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1, id
     by range partition and place within it.
     """
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        coder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        coder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         shard = Shard(0)
         for batch in slices(batches):
             for part, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
