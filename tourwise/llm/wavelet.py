@@ -15,6 +15,8 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ SHARD_TOKENS = 4_000_000
 #: Documents handed back to Spark at a time.
 DOCUMENTS_AT_A_TIME = 1000
 #: Words whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 SHARD = "part int, shard int, n_tokens long, doc_ids array<bigint>, ends array<bigint>, planes array<binary>, ones array<binary>"
 
@@ -129,26 +131,41 @@ class WaveletMatrix:
         return now
 
 
+def _parted(word: str) -> tuple[str, str]:
+    """A word without its closing ASCII punctuation, in lower case if all ASCII, and that punctuation."""
+    stem = word.rstrip(punctuation)
+    # Some letters end in a combining mark once they are normalised, which belongs to the punctuation behind it.
+    if not normalize("NFC", stem[-1:]).lower()[-1:].isalnum():
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, word[len(stem):]
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never cross white space, remembering words.
+    """Encodes texts with a tokenizer whose tokens ignore case and never cross white space, remembering words.
 
-    Splits only at space and line feed, which such a tokenizer drops, so the ids are those of the whole text.
+    Splits only where such a tokenizer does: at space and line feed, which it drops, and between a word's last letter or
+    digit and the punctuation behind it. So the ids are those of the whole text.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> list[bytes]:
         """Ids as pieces of little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := list({w for w in words if w not in self.known}):
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found))
-        return list(map(self.known.__getitem__, words))
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+        if new := {w: _parted(w) for w in words if w not in self.words}:
+            if parts := list({part for pair in new.values() for part in pair if part not in self.parts}):
+                found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+                self.parts.update((part, array("I", x.ids).tobytes()) for part, x in zip(parts, found))
+            self.words.update((word, self.parts[stem] + self.parts[rest]) for word, (stem, rest) in new.items())
+        return list(map(self.words.__getitem__, words))
 
 
 @lru_cache(1)
