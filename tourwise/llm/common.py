@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
@@ -15,6 +15,8 @@ from tourwise.session import new_run_folder
 OTHER_SPACES = "\t\n\x0b\x0c\r"
 #: Documents turned into Python strings at a time, so that long texts don't pile up.
 ROWS_AT_A_TIME = 256
+#: Words whose results a worker remembers before it starts anew.
+REMEMBERED = 500_000
 
 
 def words_of(text: Column) -> Column:
@@ -52,6 +54,20 @@ def small(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
+class Remembered(dict):
+    """What ``of`` gives for each word, worked out when a word is first looked up."""
+
+    def __init__(self, of: Callable[[str | bytes], int]):
+        super().__init__()
+        self.of = of
+
+    def __missing__(self, word: str | bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[word] = self.of(word)
+        return found
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches."""
     for batch in batches:

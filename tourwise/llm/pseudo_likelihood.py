@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import slices, words_of
+from tourwise.llm.common import Remembered, slices, words_of
 
 VOCABULARY = 1 << 18
 CLASSES = 128
@@ -34,8 +34,6 @@ SIDES = [*range(-WINDOW, 0), *range(1, WINDOW + 1)]
 #: Every position whose number leaves the round's offset by this is masked and trained on.
 MASK_EVERY = 8
 TRAINED_AT_A_TIME, SCORED_AT_A_TIME = 512, 8192
-#: Words whose numbers a worker remembers before it starts anew.
-REMEMBERED = 500_000
 SHAPES = {"context": (len(SIDES), CLASSES, HIDDEN), "hidden_bias": (HIDDEN,), "output": (HIDDEN, CLASSES), "output_bias": (CLASSES,)}
 
 
@@ -78,22 +76,13 @@ def count_tokens(docs: DataFrame, text: str = "text") -> np.ndarray:
     return counts
 
 
-class Tokens:
-    """Numbers of the words of texts."""
+NUMBERS = Remembered(lambda word: xxhash.xxh64_intdigest(word, 42) & (VOCABULARY - 1))
 
-    def __init__(self):
-        self.known: dict[bytes, int] = {}
 
-    def _number(self, word: bytes) -> int:
-        if (found := self.known.get(word)) is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            found = self.known[word] = xxhash.xxh64_intdigest(word, 42) & (VOCABULARY - 1)
-        return found
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().split()
-        return np.fromiter(map(self._number, words), np.int32, len(words))
+def tokens(text: str | None) -> np.ndarray:
+    """Numbers of the words of a text."""
+    words = (text or "").encode().split()
+    return np.fromiter(map(NUMBERS.__getitem__, words), np.int32, len(words))
 
 
 def _sides(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -120,7 +109,7 @@ def train_step(weights: np.ndarray, squares: np.ndarray, sides: np.ndarray, targ
     slopes = _named(slope)
     slopes["output"][:], slopes["output_bias"][:], slopes["hidden_bias"][:] = hidden.T @ error, error.sum(axis=0), down.sum(axis=0)
     for table, side in zip(slopes["context"], sides):
-        np.add.at(table, side, down)
+        table[:] = (side == np.arange(CLASSES)[:, None]).astype(np.float32) @ down
     squares += slope ** 2
     weights -= rate * slope / (np.sqrt(squares) + 1e-6)
 
@@ -130,7 +119,7 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> Model:
     model = first_model(count_tokens(docs, text))
     for offset in range(rounds):
         def of(batches: Iterator[pa.RecordBatch], model=model, offset=offset) -> Iterator[pa.RecordBatch]:
-            tokens, weights, squares, trained = Tokens(), model.weights.copy(), np.zeros_like(model.weights), 0
+            weights, squares, trained = model.weights.copy(), np.zeros_like(model.weights), 0
             sides, targets, waiting = [], [], 0
             for batch in slices(batches):
                 for doc in batch.column(0).to_pylist():
@@ -163,14 +152,14 @@ def _steps(weights: np.ndarray, squares: np.ndarray, sides: list[np.ndarray], ta
         train_step(weights, squares, side[:, part], target[part])
 
 
-def log_likelihoods(model: Model, tokens: list[np.ndarray]) -> np.ndarray:
+def log_likelihoods(model: Model, docs: list[np.ndarray]) -> np.ndarray:
     """Pseudo-log-likelihood of each document, 0 for those without tokens."""
-    net, sizes = _named(model.weights), np.array([len(t) for t in tokens])
+    net, sizes = _named(model.weights), np.array([len(t) for t in docs])
     # Documents lie in a row with the outside between them.
-    padded = np.concatenate([np.pad(model.class_of[t], WINDOW) for t in tokens])
+    padded = np.concatenate([np.pad(model.class_of[t], WINDOW) for t in docs])
     starts = np.cumsum(sizes + 2 * WINDOW) - sizes - 2 * WINDOW
     at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    logs = np.concatenate([np.zeros(0, np.float32), *(model.log_in_class[t] for t in tokens)]).astype(float)
+    logs = np.concatenate([np.zeros(0, np.float32), *(model.log_in_class[t] for t in docs)]).astype(float)
     for k in range(0, len(at), SCORED_AT_A_TIME):
         part = at[k:k + SCORED_AT_A_TIME]
         _, of_class = _forward(net, _sides(padded, part))
@@ -186,7 +175,6 @@ def score_documents(docs: DataFrame, model: Model, id: str = "doc_id", text: str
     schema = docs.select(F.col(id).alias("id"), F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_likelihood")).schema
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens()
         for batch in slices(batches):
             found = [tokens(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in found], pa.int64()), pa.array(log_likelihoods(model, found), pa.float64())],

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import slices
+from tourwise.llm.common import Remembered, slices
 from tourwise.llm.logistic import Sparse, fit, sigmoid
 
 SYMBOLS = frozenset("#*$%&|<>{}~^=+_\\@")
@@ -29,8 +29,8 @@ LABELLERS = 7
 SIZE = 1 << 14
 #: Documents whose posterior labels train the scorer at most.
 MAX_ROWS = 20_000
-#: Word shapes that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+#: What a word can tell, as bits.
+UPPER, SYMBOL, END, NO_LETTER = 1, 2, 4, 8
 
 
 def _vote(value: float, good: float, bad: float) -> str:
@@ -38,24 +38,35 @@ def _vote(value: float, good: float, bad: float) -> str:
     return GOOD if value <= good else BAD if value >= bad else ABSTAIN
 
 
+def _traits(word: str) -> int:
+    """The bits that hold for a word."""
+    return (UPPER * word.isupper() + SYMBOL * (word[-1] in SYMBOLS or word[0] in SYMBOLS)
+            + END * (word[-1] in ".!?:") + NO_LETTER * (not any(map(str.isalpha, word))))
+
+
+TRAITS = Remembered(_traits)
+
+
 def votes(text: str | None) -> str:
     """One character per labeller; all abstain on texts without words."""
     words = (text or "").split()
     n = len(words)
     if not n:
         return ABSTAIN * LABELLERS
-    ends = sum(word[-1] in ".!?:" for word in words)
+    counts = Counter(map(TRAITS.__getitem__, words))
+    having = lambda trait: sum(count for traits, count in counts.items() if traits & trait)
+    ends = having(END)
     lines = [line for line in text.split("\n") if line.strip()]
     pairs = max(1, n - 2)
     return "".join((
-        _vote(sum(map(str.isupper, words)) / n, 0.1, 0.5),
-        _vote(sum(word[-1] in SYMBOLS or word[0] in SYMBOLS for word in words) / n, 0.02, 0.15),
+        _vote(having(UPPER) / n, 0.1, 0.5),
+        _vote(having(SYMBOL) / n, 0.02, 0.15),
         _vote(text.count("!") / n, 0.05, 0.3),
         # Prose has sentences of some words; lists and tables have hardly any ends, or only ends.
         GOOD if 0.02 <= ends / n <= 0.4 else BAD if n >= 50 else ABSTAIN,
         _vote(1 - len(set(zip(words, words[1:], words[2:]))) / pairs if n > 2 else 0.0, 0.1, 0.4),
         _vote(1 - len(set(lines)) / len(lines), 0.1, 0.4),
-        _vote(sum(not any(map(str.isalpha, word)) for word in words) / n, 0.05, 0.25),
+        _vote(having(NO_LETTER) / n, 0.05, 0.25),
     ))
 
 
@@ -92,28 +103,22 @@ def estimate(patterns: dict[str, int], steps: int = 100, first_bad: float = 0.0)
     return model
 
 
-class Shapes:
-    """Hashed features of a text: how often each word shape, and each pair of neighbours', occurs."""
+def _shape(word: str) -> int:
+    """Hash of a word's shape."""
+    shape = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word]
+    # Runs count once: "Xaa," and "Xaaaa," are alike.
+    return xxhash.xxh32_intdigest("".join(c for k, c in enumerate(shape) if not k or c != shape[k - 1]).encode())
+
 
-    def __init__(self):
-        self.known: dict[str, int] = {}
+SHAPES = Remembered(_shape)
 
-    def of_word(self, word: str) -> int:
-        if (found := self.known.get(word)) is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            shape = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:1] + word[1:]]
-            # Runs count once: "Xaa," and "Xaaaa," are alike.
-            run = "".join(c for k, c in enumerate(shape) if not k or c != shape[k - 1])
-            found = self.known[word] = xxhash.xxh32_intdigest(run.encode())
-        return found
 
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Features and values, the square roots of their shares."""
-        words = np.fromiter(map(self.of_word, (text or "").split()), np.int64)
-        pairs = (words[:-1] * 31 + words[1:]) % (SIZE // 2) + SIZE // 2
-        features, counts = np.unique(np.concatenate([words % (SIZE // 2), pairs]), return_counts=True)
-        return features, np.sqrt(counts / max(1, len(words)))
+def shapes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of a text, one per word shape and pair of neighbours', and the square roots of their shares."""
+    words = np.fromiter(map(SHAPES.__getitem__, (text or "").split()), np.int64)
+    pairs = (words[:-1] * 31 + words[1:]) % (SIZE // 2) + SIZE // 2
+    features, counts = np.unique(np.concatenate([words % (SIZE // 2), pairs]), return_counts=True)
+    return features, np.sqrt(counts / max(1, len(words)))
 
 
 @dataclass
@@ -133,15 +138,14 @@ def train(docs: DataFrame, text: str = "text", max_rows: int = MAX_ROWS) -> Scor
     model = estimate(counts)
 
     def shaped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes = Shapes()
         for batch in slices(batches):
             texts = batch.column(0).to_pylist()
             found = [shapes(t) for t in texts]
             yield pa.RecordBatch.from_arrays([pa.array([model.posterior(votes(t)) for t in texts], pa.float64()), pa.array([f for f, _ in found], pa.list_(pa.int64())),
                                               pa.array([v for _, v in found], pa.list_(pa.float64()))], ["label", "features", "values"])
     spread = F.pmod(F.xxhash64(*docs.columns), F.lit(1_000_003))
-    sample = (docs.where(spread < 1_000_003 * min(1.0, max_rows / max(1, sum(counts.values())))).select(text).limit(2 * max_rows)
-              .mapInArrow(shaped, "label double, features array<bigint>, values array<double>").toArrow())
+    sample = (docs.where(spread < 1_000_003 * min(1.0, max_rows / max(1, sum(counts.values())))).select(text)
+              .mapInArrow(shaped, "label double, features array<bigint>, values array<double>").limit(2 * max_rows).toArrow())
     rows = Sparse([np.array(x, np.int64) for x in sample["features"].to_pylist()], [np.array(x) for x in sample["values"].to_pylist()])
     return Scorer(model, *fit(rows, np.array(sample["label"].to_pylist(), float), SIZE, l2=1e-5))
 
@@ -154,7 +158,6 @@ def score_quality(docs: DataFrame, scorer: Scorer, id: str = "doc_id", text: str
     schema = docs.select(F.col(id).alias("id"), F.lit("").alias("votes"), F.lit(0.0).alias("posterior"), F.lit(0.0).alias("score")).schema
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes = Shapes()
         for batch in slices(batches):
             texts = batch.column(1).to_pylist()
             cast = [votes(t) for t in texts]
