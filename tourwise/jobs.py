@@ -1,8 +1,9 @@
 """One entry point per job: ``job(spark, root, **params) -> DataFrame``.
 
 ``root`` is the folder holding the source tables as ``<name>.parquet``. Jobs that write (flats,
-loads, publishes, streams) write under a fresh folder below the session's checkpoint directory
-and return what they wrote, read back.
+loads, publishes, streams) return what they wrote, read back. Those with a ``warehouse`` parameter
+write to the warehouse in that folder, so that a later call finds what earlier ones left; without it,
+and in the streams, they write under a fresh folder below the session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -33,24 +34,24 @@ def _registry(spark: SparkSession, root: str) -> Registry:
 # ------------------------------------------------------------------ flats and shared relations
 
 @spark_job
-def org_flat_job(spark: SparkSession, root: str) -> DataFrame:
+def org_flat_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Organisations with their profiles, written as a table (replacing the previous one)."""
     from tourwise.plans.refresh import write_flat
-    return write_flat(spark, "org_flat", flats.org_flat(_registry(spark, root)))
+    return write_flat(spark, "org_flat", flats.org_flat(_registry(spark, root)), _warehouse(spark, warehouse))
 
 
 @spark_job
-def ledger_flat_job(spark: SparkSession, root: str) -> DataFrame:
+def ledger_flat_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Accounts with their ledger entries, written as a table."""
     from tourwise.plans.refresh import write_flat
-    return write_flat(spark, "ledger_flat", flats.ledger_flat(_registry(spark, root)))
+    return write_flat(spark, "ledger_flat", flats.ledger_flat(_registry(spark, root)), _warehouse(spark, warehouse))
 
 
 @spark_job
-def tour_flat_job(spark: SparkSession, root: str) -> DataFrame:
+def tour_flat_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Tours with their legs (one row per leg), written as a table."""
     from tourwise.plans.refresh import write_flat
-    return write_flat(spark, "tour_flat", flats.tour_flat(_registry(spark, root)))
+    return write_flat(spark, "tour_flat", flats.tour_flat(_registry(spark, root)), _warehouse(spark, warehouse))
 
 
 @spark_job
@@ -205,8 +206,14 @@ def _extract(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tour_extract")
 
 
-def _warehouse(spark: SparkSession, purpose: str = "warehouse") -> Warehouse:
-    return Warehouse(spark, new_run_folder(spark, purpose))
+def _warehouse(spark: SparkSession, path: str | None = None) -> Warehouse:
+    """The warehouse at ``path``, which outlives the call, or a fresh one."""
+    return Warehouse(spark, path or new_run_folder(spark, "warehouse"))
+
+
+def _marks(spark: SparkSession, root: str, store: Warehouse) -> DataFrame:
+    """The source's watermark log with what earlier calls logged in the warehouse."""
+    return store.load_marks(read_table(spark, root, "load_marks"))
 
 
 @spark_job
@@ -249,17 +256,17 @@ def conform_to_target_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 @spark_job
-def strict_temporal_validation(spark: SparkSession, root: str) -> DataFrame:
+def strict_temporal_validation(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Validate the extract strictly. Offending values go to the quarantine table and the load
     of the batch is refused; the quarantined rows are returned."""
-    warehouse = _warehouse(spark)
+    store = _warehouse(spark, warehouse)
     try:
-        loads.strict_load(warehouse, "tours", _extract(spark, root), "rid", EXTRACT_DATE_COLUMNS,
+        loads.strict_load(store, "tours", _extract(spark, root), "rid", EXTRACT_DATE_COLUMNS,
                           EXTRACT_TIMESTAMP_COLUMNS, schemas.schema("tours"), loads.next_load_id(),
                           quarantine="tour_extract_quarantine")
     except loads.QuarantineError:
         pass
-    return warehouse.read("tour_extract_quarantine")
+    return store.read("tour_extract_quarantine")
 
 
 @spark_job
@@ -353,17 +360,18 @@ def change_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 @spark_job
-def advance_watermark(spark: SparkSession, root: str) -> DataFrame:
+def advance_watermark(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load the tours changed since the watermark, then return the watermark entry appended
     after the rows were written (no row when the watermark did not move)."""
-    warehouse = _warehouse(spark)
+    store = _warehouse(spark, warehouse)
     tours = read_table(spark, root, "tours")
-    report = loads.incremental_load(warehouse, "tours", tours.select(*schemas.columns("tours")),
-                                    read_table(spark, root, "load_marks"), loads.next_load_id())
-    appended = warehouse.load_marks()
+    report = loads.incremental_load(store, "tours", tours.select(*schemas.columns("tours")),
+                                    _marks(spark, root, store), loads.next_load_id())
+    appended = store.load_marks()
     if report.new_watermark is None:
         return appended.limit(0)
-    return appended.where(F.col("table_name") == "tours")
+    # The watermark only moves forward, so the entry just appended is the largest.
+    return appended.where(F.col("table_name") == "tours").orderBy(F.desc("last_changed")).limit(1)
 
 
 @spark_job
@@ -377,75 +385,78 @@ def current_state_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 @spark_job
-def upsert_stage_tours(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+def upsert_stage_tours(spark: SparkSession, root: str, batches: int = 4, warehouse: str | None = None) -> DataFrame:
     """Merge the tour loads into a stage table in load order, in ``batches`` merges over
     consecutive load ranges, then replay the last range (which changes nothing)."""
-    warehouse = _warehouse(spark)
+    store = _warehouse(spark, warehouse)
     tours = read_table(spark, root, "tours")
     bounds = tours.agg(F.min("load_id"), F.max("load_id")).first()
     lo, hi = int(bounds[0]), int(bounds[1])
     step = max(1, -(-(hi - lo + 1) // batches))
     ranges = [(start, min(hi, start + step - 1)) for start in range(lo, hi + 1, step)]
     for start, end in [*ranges, ranges[-1]]:
-        loads.merge_into_stage(warehouse, "stage_tours", tours.where(F.col("load_id").between(start, end)))
-    return warehouse.read("stage_tours")
+        loads.merge_into_stage(store, "stage_tours", tours.where(F.col("load_id").between(start, end)))
+    return store.read("stage_tours")
 
 
 # ------------------------------------------------------------------ loads
 
 @spark_job
-def incremental_load_tours(spark: SparkSession, root: str) -> DataFrame:
+def incremental_load_tours(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load the extract's rows changed since the tours watermark into the raw tours log and
     return the rows appended."""
-    warehouse = _warehouse(spark)
-    loads.incremental_load(warehouse, "tours", _extract(spark, root), read_table(spark, root, "load_marks"),
-                           loads.next_load_id(), target=schemas.schema("tours"))
-    appended = warehouse.appended_raw("tours")
+    store = _warehouse(spark, warehouse)
+    load_id = loads.next_load_id()
+    loads.incremental_load(store, "tours", _extract(spark, root), _marks(spark, root, store), load_id,
+                           target=schemas.schema("tours"))
+    appended = store.appended_raw("tours")
     if appended is None:
         return spark.createDataFrame([], schemas.schema("tours"))
-    return appended.select(*schemas.columns("tours"))
+    return appended.where(F.col("load_id") == load_id).select(*schemas.columns("tours"))
 
 
 @spark_job
-def ingest_change_logs(spark: SparkSession, root: str) -> DataFrame:
-    warehouse = _warehouse(spark)
+def ingest_change_logs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    store = _warehouse(spark, warehouse)
     sources = {name: read_table(spark, root, name).select(*schemas.columns(name)) for name in schemas.CHANGE_LOGS}
-    return loads.ingest_change_logs(spark, warehouse, sources, read_table(spark, root, "load_marks"))
+    return loads.ingest_change_logs(spark, store, sources, _marks(spark, root, store))
 
 
 @spark_job
-def snapshot_geography(spark: SparkSession, root: str) -> DataFrame:
-    warehouse = _warehouse(spark)
-    return loads.snapshot_tables(spark, warehouse, {n: read_table(spark, root, n) for n in schemas.GEOGRAPHY})
+def snapshot_geography(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    store = _warehouse(spark, warehouse)
+    return loads.snapshot_tables(spark, store, {n: read_table(spark, root, n) for n in schemas.GEOGRAPHY})
 
 
 # ------------------------------------------------------------------ refresh cycles
 
 @spark_job
-def guarded_mart_publish(spark: SparkSession, root: str, live_rows: dict[str, int] | None = None) -> DataFrame:
+def guarded_mart_publish(spark: SparkSession, root: str, live_rows: dict[str, int] | None = None,
+                         warehouse: str | None = None) -> DataFrame:
     """Build the fourteen marts as candidates and publish each that passes the guard against
     ``live_rows`` (by default, what the warehouse has live: nothing in a fresh one)."""
-    warehouse = _warehouse(spark)
+    store = _warehouse(spark, warehouse)
     reg = _registry(spark, root)
-    refresh.materialise_shared(warehouse, reg)
-    results = refresh.publish_marts(spark, warehouse, reg, guarded=True, live_rows=live_rows)
+    refresh.materialise_shared(store, reg)
+    results = refresh.publish_marts(spark, store, reg, guarded=True, live_rows=live_rows)
     return refresh.publish_report(spark, results)
 
 
 @spark_job
-def full_reload_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.full_reload(spark, _warehouse(spark), _registry(spark, root))
+def full_reload_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return refresh.full_reload(spark, _warehouse(spark, warehouse), _registry(spark, root))
 
 
 @spark_job
-def incremental_refresh_cycle(spark: SparkSession, root: str) -> DataFrame:
+def incremental_refresh_cycle(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """One incremental cycle. The given logs are both what the loader stored so far and the
     change source the cycle scans from each watermark."""
-    warehouse = _warehouse(spark)
+    store = _warehouse(spark, warehouse)
     logs = {name: read_table(spark, root, name) for name in schemas.CHANGE_LOGS}
     sources = {name: df.select(*schemas.columns(name)) for name, df in logs.items()}
     geography = {name: read_table(spark, root, name) for name in schemas.GEOGRAPHY}
-    return refresh.incremental_cycle(spark, warehouse, sources, logs, geography, read_table(spark, root, "load_marks"))
+    return refresh.incremental_cycle(spark, store, sources, logs, geography,
+                                     read_table(spark, root, "load_marks"))
 
 
 @spark_job

@@ -48,21 +48,6 @@ def explode_slots(df: DataFrame, cols: Iterable[str], alias: str) -> DataFrame:
     return df.select("*", F.explode(nonzero_slots(cols)).alias(alias))
 
 
-def explode_days(df: DataFrame, start: str, end: str, alias: str, max_days: int | None = None) -> DataFrame:
-    """One row per day from ``start`` to ``end``, both included; rows with ``end < start`` or a
-    NULL bound give none. With ``max_days`` a longer interval fails the job instead of
-    silently producing millions of rows."""
-    s, e = F.col(start), F.col(end)
-    valid = df.where(s.isNotNull() & e.isNotNull() & (e >= s))
-    if max_days is not None:
-        span = F.datediff(e, s) + 1
-        too_long = F.raise_error(F.concat(
-            F.lit(f"interval longer than {max_days} days: "), s.cast("string"), F.lit(" .. "),
-            e.cast("string"))).cast("boolean")
-        valid = valid.where(F.when(span > max_days, too_long).otherwise(F.lit(True)))
-    return valid.select("*", F.explode(F.sequence(s, e)).alias(alias))
-
-
 def arg_max(value: Column, *order: Column) -> Column:
     """Value at the greatest ``order`` among rows where the value is not NULL.
 

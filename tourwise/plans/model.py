@@ -49,10 +49,6 @@ class Registry:
             return self.table(name)
         return self._once(f"state:{name}", lambda: current_state(self.table(name)))
 
-    def state_columns(self, name: str) -> DataFrame:
-        """Current state without ``load_id``, in the table's declared column order."""
-        return self.state(name).select(*schemas.columns(name))
-
     def dim(self, name: str) -> DataFrame:
         """A geography table; Spark's size check decides whether it is broadcast."""
         return self.table(name)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,7 +161,3 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, sources: dict[s
     for r in publish_marts(spark, warehouse, reg, guarded=True, **params):
         report.append(("mart", r.name, r.candidate_rows, r.reason))
     return spark.createDataFrame(report, CYCLE_REPORT_DDL)
-
-
-def report_from_results(results: list[PublishResult]) -> list[dict]:
-    return [asdict(r) for r in results]

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tourwise import schemas
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,18 +31,6 @@ def normalise_timestamps(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.col(f"`{name}`").cast(TimestampType()) for name in zoneless})
 
 
-def conform_layout(df: DataFrame, name: str, with_load_id: bool = False) -> DataFrame:
-    """Select the declared columns of ``name`` in order, casting, and NULL-filling absent ones."""
-    present = set(df.columns)
-    cols = []
-    for field in schemas.schema(name, with_load_id).fields:
-        if field.name in present:
-            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(cols)
-
-
 class Tables:
     """Lazy, cached access to the source tables under one root folder."""
 
