@@ -14,7 +14,7 @@ import pytest
 from tourwise.session import build_session
 
 TABLES = ("orgs", "org_profiles", "accounts", "ledger", "tours", "tour_legs", "countries", "regions",
-          "towns", "airports", "load_marks", "tour_extract")
+          "towns", "airports", "load_marks", "tour_extract", "loads", "leg_positions")
 
 
 def data_dir() -> str:

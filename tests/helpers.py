@@ -34,3 +34,10 @@ def assert_same_bag(actual: Counter, expected: Counter, limit: int = 5) -> None:
     extra = list((actual - expected).items())[:limit]
     raise AssertionError(f"rows differ: {sum((expected - actual).values())} missing, "
                          f"{sum((actual - expected).values())} unexpected\nmissing: {missing}\nunexpected: {extra}")
+
+
+def duck_for_odd():
+    """Path of the small tables with nulls and repeats, and a DuckDB connection to them."""
+    from tests.conftest import data_dir, duck_for
+    root = f"{data_dir()}/odd"
+    return root, duck_for(root)

@@ -19,7 +19,7 @@ from tourwise.functions.text import decode_utf8_lenient
 from tourwise.operators import cleanse, quality
 from tourwise.operators import watermark as wm
 from tourwise.operators.current_state import current_state
-from tourwise.plans import flats, marts
+from tourwise.plans import audits, flats, marts
 from tourwise.plans import loads, refresh
 from tourwise.plans.model import Registry
 from tourwise.session import new_run_folder, spark_job
@@ -346,6 +346,51 @@ def bin_fanout(spark: SparkSession, root: str) -> DataFrame:
     return quality.bin_fanout(flats.tour_flat(reg), flats.org_flat(reg))
 
 
+# ------------------------------------------------------------------ audits and histories
+
+@spark_job
+def tour_history(spark: SparkSession, root: str) -> DataFrame:
+    return audits.tour_history(read_table(spark, root, "tours"))
+
+
+@spark_job
+def missed_source_changes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.missed_source_changes(_extract(spark, root), _registry(spark, root).state("tours"))
+
+
+@spark_job
+def org_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return audits.org_identity_groups(read_table(spark, root, "orgs"))
+
+
+@spark_job
+def ledger_balance_drift(spark: SparkSession, root: str) -> DataFrame:
+    reg = _registry(spark, root)
+    return audits.ledger_balance_drift(reg.table("accounts"), reg.state("ledger"))
+
+
+@spark_job
+def leg_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    reg = _registry(spark, root)
+    return audits.leg_sequence_gaps(reg.state("tours"), reg.state("tour_legs"), reg.table("leg_positions"))
+
+
+@spark_job
+def load_lag_profile(spark: SparkSession, root: str, limit_seconds: int = 2100) -> DataFrame:
+    """By default lags count as too long beyond the 30 minutes between loads and the 5-minute overlap."""
+    return audits.load_lag_profile(_logs(spark, root), read_table(spark, root, "loads"), limit_seconds)
+
+
+@spark_job
+def stranded_travellers(spark: SparkSession, root: str, as_of: dt.date | str = marts.DEFAULT_AS_OF) -> DataFrame:
+    return audits.stranded_travellers(_registry(spark, root), as_of)
+
+
+@spark_job
+def booking_tour_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return audits.booking_tour_defaults(_registry(spark, root))
+
+
 # ------------------------------------------------------------------ watermarks and state
 
 @spark_job
@@ -443,12 +488,23 @@ def guarded_mart_publish(spark: SparkSession, root: str, live_rows: dict[str, in
 
 
 @spark_job
-def full_reload_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    return refresh.full_reload(spark, _warehouse(spark, warehouse), _registry(spark, root))
+def full_reload_refresh(spark: SparkSession, root: str, warehouse: str | None = None,
+                        as_of: dt.date | str = marts.DEFAULT_AS_OF) -> DataFrame:
+    return refresh.full_reload(spark, _warehouse(spark, warehouse), _registry(spark, root), as_of=as_of)
+
+
+@spark_job
+def refresh_replay(spark: SparkSession, root: str, warehouse: str | None = None,
+                   report_days: tuple[dt.date, ...] = (dt.date(2024, 10, 15), dt.date(2024, 11, 15), dt.date(2024, 12, 15))) -> DataFrame:
+    """Refresh cycles on successive report days in one warehouse, which should be empty at the start."""
+    reg = _registry(spark, root)
+    return refresh.replay(spark, _warehouse(spark, warehouse), {name: reg.table(name) for name in schemas.CHANGE_LOGS},
+                          {name: reg.table(name) for name in schemas.GEOGRAPHY}, read_table(spark, root, "loads"), list(report_days))
 
 
 @spark_job
-def incremental_refresh_cycle(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def incremental_refresh_cycle(spark: SparkSession, root: str, warehouse: str | None = None,
+                              as_of: dt.date | str = marts.DEFAULT_AS_OF) -> DataFrame:
     """One incremental cycle. The given logs are both what the loader stored so far and the
     change source the cycle scans from each watermark."""
     store = _warehouse(spark, warehouse)
@@ -456,7 +512,7 @@ def incremental_refresh_cycle(spark: SparkSession, root: str, warehouse: str | N
     sources = {name: df.select(*schemas.columns(name)) for name, df in logs.items()}
     geography = {name: read_table(spark, root, name) for name in schemas.GEOGRAPHY}
     return refresh.incremental_cycle(spark, store, sources, logs, geography,
-                                     read_table(spark, root, "load_marks"))
+                                     read_table(spark, root, "load_marks"), as_of=as_of)
 
 
 @spark_job

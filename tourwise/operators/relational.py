@@ -38,6 +38,17 @@ def left_join_children(parent: DataFrame, child: DataFrame, parent_key: str, chi
     return matched.unionByName(childless.select("*", *child_nulls))
 
 
+def default_filled(df: DataFrame, cols: Iterable[str], unmatched: Column) -> DataFrame:
+    """Where ``unmatched`` holds, the columns ``cols`` read the default of their type: 0, ``''`` or 1970-01-01.
+
+    After an outer join with ``unmatched`` telling the rows without a partner, NULLs of a partner's own stay.
+    """
+    defaults = {"string": F.lit(""), "date": F.lit("1970-01-01"), "timestamp": F.lit("1970-01-01")}
+    types = dict(df.dtypes)
+    default = lambda c: defaults.get(types[c], F.lit(0)).cast(types[c])
+    return df.withColumns({c: F.when(unmatched, default(c)).otherwise(F.col(c)) for c in cols})
+
+
 def nonzero_slots(cols: Iterable[str]) -> Column:
     """Array of the slot values that are neither NULL nor 0, repeats kept."""
     return F.filter(F.array(*[F.col(c) for c in cols]), lambda x: x.isNotNull() & (x != 0))

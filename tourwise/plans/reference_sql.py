@@ -305,6 +305,49 @@ RAW_DUPLICATE_PROFILE_SQL = "\nUNION ALL\n".join(
 LOCAL_CHANGE_TIMES_SQL = _with("tours") + """SELECT rid, changed AS changed_utc,
   CAST(timezone('Asia/Almaty', CAST(changed AS TIMESTAMP) AT TIME ZONE 'UTC') AS TIMESTAMP) AS changed_local FROM tours_cur"""
 
+TOUR_HISTORY_SQL = """SELECT *, lead(changed) OVER (PARTITION BY rid ORDER BY changed) AS valid_to, valid_to IS NULL AS is_current
+FROM (SELECT * FROM tours QUALIFY row_number() OVER (PARTITION BY rid, changed ORDER BY load_id DESC) = 1)"""
+ORG_IDENTITY_GROUPS_SQL = """WITH RECURSIVE held AS (SELECT DISTINCT rid, nullif(trim(bin), '') AS bin FROM orgs),
+links AS (SELECT DISTINCT a.rid AS a, b.rid AS b FROM held a JOIN held b USING (bin)),
+reached AS (SELECT rid, rid AS other FROM held UNION SELECT r.rid, l.b FROM reached r JOIN links l ON l.a = r.other)
+SELECT r.rid, min(r.other) AS group_rid, count(DISTINCT r.other) AS group_orgs, count(DISTINCT h.bin) AS group_bins
+FROM reached r JOIN held h ON h.rid = r.other GROUP BY r.rid"""
+LEDGER_BALANCE_DRIFT_SQL = _with("ledger") + """, versions AS (
+  SELECT rid, changed, arg_max_null(balance, load_id) AS stored_balance FROM accounts GROUP BY rid, changed),
+sums AS (SELECT v.*, coalesce(sum(l.money), 0) AS ledger_balance, count(l.rid) AS entries FROM versions v LEFT JOIN ledger_cur l
+  ON l.enabled = 1 AND l.bindrid = v.rid AND coalesce(l.datetime, l.changed) <= v.changed GROUP BY ALL)
+SELECT *, stored_balance - ledger_balance AS drift, drift - lag(stored_balance - ledger_balance) OVER (PARTITION BY rid ORDER BY changed) AS drift_change
+FROM sums"""
+LEG_SEQUENCE_GAPS_SQL = _with("tours", "tour_legs") + """, placed AS (
+  SELECT l.bindrid, count(*) AS legs, count(*) FILTER (p.leg_no >= 1) AS placed, list(DISTINCT p.leg_no) FILTER (p.leg_no >= 1) AS held
+  FROM tour_legs_cur l LEFT JOIN leg_positions p ON p.rid = l.rid GROUP BY l.bindrid),
+gaps AS (SELECT *, list_filter(range(1, list_max(held) + 1), lambda n: NOT list_contains(held, n)) AS missing FROM placed WHERE placed > 0)
+SELECT t.rid, t.qid, legs, len(missing) AS skipped, list_min(missing) AS first_skipped, placed - len(held) AS repeated, legs - placed AS unplaced
+FROM gaps JOIN tours_cur t ON t.rid = gaps.bindrid WHERE len(missing) > 0 OR placed > len(held)"""
+LOAD_LAG_PROFILE_SQL = "\nUNION ALL\n".join(f"""SELECT '{t}' AS table_name, count(*) AS versions, count(*) FILTER (lag IS NULL) AS unknown_load,
+  count(*) FILTER (lag < 0) AS future_versions, quantile_disc(lag, 0.5) FILTER (lag >= 0) AS p50_seconds,
+  quantile_disc(lag, 0.95) FILTER (lag >= 0) AS p95_seconds, quantile_disc(lag, 0.99) FILTER (lag >= 0) AS p99_seconds,
+  max(lag) FILTER (lag >= 0) AS max_seconds, count(*) FILTER (lag > 2100) AS beyond_overlap
+FROM (SELECT date_diff('second', date_trunc('second', v.changed), date_trunc('second', l.started_at)) AS lag
+  FROM (SELECT rid, changed, min(load_id) AS load_id FROM {t} GROUP BY ALL) v LEFT JOIN loads l USING (load_id))""" for t in schemas.CHANGE_LOGS)
+STRANDED_TRAVELLERS_SQL = _with("orgs", "org_profiles", "tours", "accounts", "ledger", extra=ORG_FLAT_CTE) + """,
+names AS (SELECT d4_rid, coalesce(d3_orgname, 'Нет данных') AS operator_name FROM org_flat WHERE d4_enabled = 1 AND coalesce(d4_is_agent, 0) = 0)
+SELECT t.rid, t.qid, t.number, t.passport, CASE WHEN t.date_start > DATE '2024-11-15' THEN 'to depart' ELSE 'abroad' END AS situation,
+  t.tid AS operator_id, coalesce(n.operator_name, 'Нет данных') AS operator_name, c.country, t.date_start, t.date_end, t.airport_end, t.flight_end,
+  coalesce((SELECT sum(l.money) FROM ledger_cur l JOIN accounts_cur a ON a.rid = l.bindrid
+    WHERE l.enabled = 1 AND l.mode = 0 AND l.qid > 0 AND l.qid = t.qid AND a.operatorid = t.tid), 0) AS booked_money
+FROM tours_cur t JOIN org_profiles_cur p ON p.rid = t.tid AND p.list IN (2, 3)
+LEFT JOIN names n ON n.d4_rid = t.tid LEFT JOIN countries c ON c.rid = t.country1_id
+WHERE t.enabled = 1 AND t.date_end >= t.date_start AND (t.date_start > DATE '2024-11-15' OR t.date_end > DATE '2024-11-15')"""
+BOOKING_TOUR_DEFAULTS_SQL = _with("accounts", "ledger", "tours") + """SELECT l.rid AS entry_rid, a.operatorid AS operator_id, l.qid AS booking_id, l.money,
+  CASE WHEN t.rid IS NULL THEN 0 ELSE t.rid END AS tour_rid, CASE WHEN t.rid IS NULL THEN '' ELSE t.number END AS number,
+  CASE WHEN t.rid IS NULL THEN 0 ELSE t.country1_id END AS country1_id, CASE WHEN t.rid IS NULL THEN DATE '1970-01-01' ELSE t.date_start END AS date_start,
+  CASE WHEN t.rid IS NULL THEN DATE '1970-01-01' ELSE t.date_end END AS date_end, CASE WHEN t.rid IS NULL THEN '' ELSE t.airport_start END AS airport_start,
+  CASE WHEN t.rid IS NULL THEN '' ELSE t.airport_end END AS airport_end, CASE WHEN t.rid IS NULL THEN 0 ELSE t.from_cabinet END AS from_cabinet,
+  CASE WHEN t.rid IS NULL THEN DATE '1970-01-01' ELSE t.created END AS created
+FROM accounts_cur a JOIN ledger_cur l ON l.bindrid = a.rid LEFT JOIN tours_cur t ON t.tid = a.operatorid AND t.qid = l.qid
+WHERE l.enabled = 1 AND l.mode = 0 AND l.qid > 0"""
+
 # Query name -> reference SQL, for the jobs of the same name.
 REFERENCE_SQL: dict[str, str] = {
     "current_state_tours": CURRENT_STATE_TOURS_SQL,
@@ -348,4 +391,11 @@ REFERENCE_SQL: dict[str, str] = {
     "load_reconciliation": LOAD_RECONCILIATION_SQL,
     "raw_duplicate_profile": RAW_DUPLICATE_PROFILE_SQL,
     "local_change_times": LOCAL_CHANGE_TIMES_SQL,
+    "tour_history": TOUR_HISTORY_SQL,
+    "org_identity_groups": ORG_IDENTITY_GROUPS_SQL,
+    "ledger_balance_drift": LEDGER_BALANCE_DRIFT_SQL,
+    "leg_sequence_gaps": LEG_SEQUENCE_GAPS_SQL,
+    "load_lag_profile": LOAD_LAG_PROFILE_SQL,
+    "stranded_travellers": STRANDED_TRAVELLERS_SQL,
+    "booking_tour_defaults": BOOKING_TOUR_DEFAULTS_SQL,
 }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tourwise import schemas
 from tourwise.plans import flats, marts
-from tourwise.plans.loads import ingest_change_logs, next_load_id
+from tourwise.plans.loads import ingest_change_logs, merge_into_stage, next_load_id
 from tourwise.plans.model import Registry
 from tourwise.session import new_run_folder
 from tourwise.sources.sinks import PublishResult, Warehouse
@@ -160,4 +160,34 @@ def incremental_cycle(spark: SparkSession, warehouse: Warehouse, sources: dict[s
     materialise_shared(warehouse, reg)
     for r in publish_marts(spark, warehouse, reg, guarded=True, **params):
         report.append(("mart", r.name, r.candidate_rows, r.reason))
+    warehouse.retire()
     return spark.createDataFrame(report, CYCLE_REPORT_DDL)
+
+
+REPLAY_REPORT_DDL = f"as_of_date DATE, {PUBLISH_REPORT_DDL}, version STRING"
+
+
+def replay(spark: SparkSession, warehouse: Warehouse, logs: dict[str, DataFrame], geography: dict[str, DataFrame],
+           loads: DataFrame, report_days: list[dt.date], **params) -> DataFrame:
+    """Run a refresh cycle for each of the ascending ``report_days``, with the loads started by the end of that day.
+
+    Each cycle merges only the loads since the cycle before into the stored current state. Returns a row per day and
+    mart, with what became of the mart's version after the last cycle: ``live``, ``previous`` or ``removed``.
+    """
+    results, taken = [], None
+    for cycle, day in enumerate(report_days):
+        newest = loads.where(F.col("started_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp")).agg(F.max("load_id")).first()[0]
+        new = F.lit(False) if newest is None else F.col("load_id") <= newest
+        if taken is not None:
+            new = new & (F.col("load_id") > taken)
+        taken = newest
+        reg = Registry(spark, geography.__getitem__)
+        for name, log in logs.items():
+            merge_into_stage(warehouse, f"stage_{name}", warehouse.append_batch(name, log.where(new), cycle))
+            reg.provide(f"state:{name}", warehouse.read(f"stage_{name}"))
+        materialise_shared(warehouse, reg)
+        results += [(day, r) for r in publish_marts(spark, warehouse, reg, as_of=day, **params)]
+        warehouse.retire()
+    return spark.createDataFrame(
+        [(day, r.name, r.live_rows, r.candidate_rows, r.published, r.reason, warehouse.standing(r.name, r.version)) for day, r in results],
+        REPLAY_REPORT_DDL)

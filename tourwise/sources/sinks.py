@@ -27,12 +27,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tourwise.session import new_run_folder
 from tourwise.sources.tables import normalise_timestamps
 
 PUBLISH_LOG_DDL = "name STRING, version STRING, path STRING, rows BIGINT, published_at TIMESTAMP"
 LOAD_MARKS_DDL = "table_name STRING, last_changed TIMESTAMP, updated_at TIMESTAMP"
 
 
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to the session's shared checkpoint folder and read it back.
+
+    Cuts the lineage: a lost executor costs a read of the files, not the work that led to them.
+    """
+    spark = frame.sparkSession
+    path = new_run_folder(spark, purpose)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class PublishResult:
     name: str
@@ -63,6 +75,9 @@ class Warehouse:
         # newest entries, so they answer "where is the live version" without a job over the log.
         self._schemas: dict[str, StructType] = {}
         self._published: dict[str, tuple[str, str, int]] = {}
+        # Folders of versions that this instance wrote and not yet removed, and those it published, in order.
+        self._stored: set[str] = set()
+        self._history: dict[str, list[tuple[str, str]]] = {}
 
     # -------------------------------------------------------------- paths
     def raw_path(self, log: str) -> str:
@@ -102,12 +117,14 @@ class Warehouse:
          .partitionBy("load_id").parquet(self.raw_path(log)))
         return obs
 
-    def append_batch(self, log: str, rows: DataFrame, batch_id: int) -> None:
-        """Store a stream's batch of ``rows``, which bring their ``load_id``, in a folder of its own.
+    def append_batch(self, log: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch of ``rows``, which bring their ``load_id``, in a folder of its own, and return it as stored.
 
         A load may be spread over several batches; a replay of a batch replaces that batch only.
         """
-        rows.write.mode("overwrite").parquet(f"{self.raw_path(log)}_batches/batch={batch_id}")
+        path = f"{self.raw_path(log)}_batches/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def appended_raw(self, log: str) -> DataFrame | None:
         loads, batches = self._try_read(self.raw_path(log)), self._try_read(f"{self.raw_path(log)}_batches")
@@ -155,12 +172,12 @@ class Warehouse:
         ``sort_by`` stores the rows in that global order. Returns (version, rows)."""
         version = self.new_version()
         obs = Observation(f"write_{name}_{version}")
-        out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        if sort_by:
-            out = out.orderBy(*sort_by)
+        # Counted after sorting, because a sort first samples its input, which would count those rows twice.
+        out = (df.orderBy(*sort_by) if sort_by else df).observe(obs, F.count(F.lit(1)).alias("rows"))
         path = self.table_path(name, version)
         out.write.mode("errorifexists").parquet(path)
         self._schemas[path] = df.schema
+        self._stored.add(path)
         return version, int(obs.get["rows"])
 
     def read_version(self, name: str, version: str) -> DataFrame:
@@ -187,6 +204,24 @@ class Warehouse:
         log.coalesce(1).write.mode("append").parquet(self.publish_log_path)
         for name, version, path, n in rows:
             self._published[name] = (version, path, n)
+            self._history.setdefault(name, []).append((version, path))
+
+    def retire(self) -> None:
+        """Remove the versions that this instance wrote, but for the live and the previous one of every table.
+
+        Rejected candidates go as well. Versions from earlier runs are left alone.
+        """
+        kept = {path for published in self._history.values() for _, path in published[-2:]}
+        for path in self._stored - kept:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._schemas.pop(path)
+        self._stored &= kept
+
+    def standing(self, name: str, version: str) -> str:
+        """Whether ``version`` of ``name`` is ``live``, the ``previous`` one or ``removed``."""
+        newest_first = [published for published, _ in reversed(self._history.get(name, []))]
+        return dict(zip(newest_first[:2], ("live", "previous"))).get(version, "removed")
 
     def live_versions(self) -> DataFrame:
         log = self._try_read(self.publish_log_path)
