@@ -7,7 +7,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
-from tourwise.llm import components, simhash
+from tourwise.llm import simhash
+from tourwise.operators import components
 
 
 def by_hand(text):

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: words, written intermediate tables, text batches."""
+"""Helpers shared by the corpus operators: words, size checks, text batches."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.session import new_run_folder
-
 #: White space that separates words, besides the plain space.
 OTHER_SPACES = "\t\n\x0b\x0c\r"
 #: Documents turned into Python strings at a time, so that long texts don't pile up.
@@ -35,17 +33,6 @@ def upper_case(text: Column) -> Column:
     return F.when(text.isNotNull(), F.format_string("%S", text))
 
 
-def written(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to the session's shared checkpoint folder and read it back.
-
-    Cuts the lineage: a lost executor costs a read of the files, not the work that led to them.
-    """
-    spark = frame.sparkSession
-    path = new_run_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def small(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a written table for broadcast if it has at most ``max_rows`` narrow rows.
 

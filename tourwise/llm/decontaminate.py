@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import small, upper_case, written
+from tourwise.llm.common import small, upper_case
+from tourwise.sources.sinks import written
 
 BITS = 64
 

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import OTHER_SPACES, small, upper_case, words_of, written
+from tourwise.llm.common import OTHER_SPACES, small, upper_case, words_of
+from tourwise.sources.sinks import written
 
 SYMBOLS = "#*$%&|<>"
 #: Hosts up to which their lists of frequent lines are broadcast.
