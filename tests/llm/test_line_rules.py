@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -45,3 +46,21 @@ def test_null_hosts_and_empty_tables(spark):
     docs = documents(spark, [prose(80, k) for k in range(3)], [None, 1, 1], [None, None, "host"])
     assert line_rules.keep_good(docs).count() == 3
     assert line_rules.keep_good(docs.limit(0)).count() == 0
+
+
+def judged(spark, texts):
+    return {row.doc.doc_id: row for row in line_rules.apply_line_rules(documents(spark, texts)).collect()}
+
+
+def test_a_host_of_depleted_pages_only(spark):
+    """Nine tenths of every page are the same lines."""
+    footer = prose(240, 1) + "\n"
+    found = judged(spark, [footer + prose(26, 100 + k) for k in range(60)])
+    assert all(len(row.frequent) == 10 and not row.kept for row in found.values())
+
+
+def test_copies_edited_in_different_places_are_one_document(spark):
+    r = random.Random(5)
+    words = prose(400, 9).split(" ")
+    copies = [" ".join("edit" + str(r.random()) if r.random() < 0.01 and "\n" not in w else w for w in words) for _ in range(500)]
+    assert not any(row.frequent for row in judged(spark, copies).values())

@@ -4,9 +4,9 @@ Every line is normalised and hashed, and the distinct documents that hold it are
 Lines above the limits (menus, footers, licence notes) are removed; a document of which little is left
 is rejected. Everything is DataFrame functions; no row leaves the JVM.
 
-Copies of one document share all their lines without any being boilerplate. Documents therefore count as
-distinct by a signature, the least and the greatest hash of their three-word windows, which copies and lightly edited
-copies share, and a line must occur in mostly different documents to be above the limits.
+Copies of one document share all their lines without any being boilerplate, so a group of exact or near copies counts
+as one document. What tells pages from copies is their own text: lines that resemble no line of another document. A page
+around a long footer has some, a lightly edited copy has next to none.
 """
 
 from __future__ import annotations
@@ -20,16 +20,36 @@ from tourwise.llm.common import OTHER_SPACES, small, upper_case, words_of
 from tourwise.sources.sinks import written
 
 SYMBOLS = "#*$%&|<>"
-#: Hosts up to which their lists of frequent lines are broadcast.
-MOST_HOSTS = 10_000
+#: Looks of a line: the window hashes nearest to these marks, which lie evenly among all hashes. Lines that share one are alike.
+MARKS = [(k << 61) - (1 << 63) for k in range(8)]
+#: Share of a document's characters below which text of its own is taken for the edits of a copy.
+OWN_SHARE = 0.05
 #: Low bits of a window's key that hold its position: room for 67 million words in a text.
 POSITION_BITS = 26
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
 
+def _normal(line: Column) -> Column:
+    return upper_case(F.regexp_replace(F.btrim(line, F.lit(" " + OTHER_SPACES)), "[0-9]+", "0"))
+
+
 def line_hash(line: Column) -> Column:
     """Hash of a line in upper case, without outer white space and with every number read as 0."""
-    return F.xxhash64(upper_case(F.regexp_replace(F.btrim(line, F.lit(" " + OTHER_SPACES)), "[0-9]+", "0")))
+    return F.xxhash64(_normal(line))
+
+
+def _with(value: Column, of) -> Column:
+    """``of(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), of), F.lit(0))
+
+
+def _looks(normal: Column) -> Column:
+    """Hashes of some three-word windows of a normalised line, most of which survive light edits."""
+    windows = lambda words: F.when(F.size(words) < 3, F.array(F.xxhash64(normal))).otherwise(F.transform(
+        F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))), lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))))
+    nearest = lambda hashes, mark: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mark)))).bitwiseXOR(F.lit(mark))
+    some = lambda hashes: F.array_distinct(F.array(*(nearest(hashes, mark) for mark in MARKS)))
+    return _with(words_of(normal), lambda words: _with(windows(words), some))
 
 
 def has_word(line: Column) -> Column:
@@ -47,7 +67,7 @@ def text_statistics(frame: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``; ``n_dup_lines``, lines with a word
     that equal an earlier line; ``n_repeat_words``, words within three-word windows that occur twice or
-    more; ``signature``, of the least and the greatest hash of a window; ``lines``, hash and length (``chars``) of each line with a word.
+    more; ``lines``, hash, length (``chars``) and ``looks`` of each line with a word.
     Null texts count as empty. ``frame`` must not have columns of these names.
     """
     columns = frame.columns
@@ -70,61 +90,89 @@ def text_statistics(frame: DataFrame) -> DataFrame:
     covered = F.transform("near", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("near", i + 1) - at, F.lit(3))))
     text = F.coalesce("text", F.lit(""))
     frame = frame.withColumn("with_word", F.filter(F.split(text, "\n"), has_word))
-    ends = [F.shiftright(F.get("keys", at), POSITION_BITS) for at in (F.lit(0), F.size("keys") - 1)]
+    described = lambda line: _with(_normal(line), lambda normal: F.struct(
+        F.xxhash64(normal).alias("line"), F.length(line).alias("chars"), _looks(normal).alias("looks")))
     statistics = F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(reduce(lambda t, c: F.replace(t, F.lit(c)), SYMBOLS, text))).cast("long").alias("n_symbols"),
         (F.size("with_word") - F.size(F.array_distinct("with_word"))).cast("long").alias("n_dup_lines"),
         F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_repeat_words"),
-        F.when(F.size("keys") == 0, F.xxhash64(text)).otherwise(F.xxhash64(*ends)).alias("signature"),
-        F.transform("with_word", lambda line: F.struct(line_hash(line).alias("line"), F.length(line).alias("chars"))).alias("lines"),
+        F.transform("with_word", described).alias("lines"),
     )
     # As the row of an inline table, so that a later filter isn't moved below and rewritten in terms of the text. The outer
     # form adds no filter on the table's size, which would compute everything twice.
     return frame.select(*columns, F.inline_outer(F.array(statistics)))
 
 
-def frequent_lines(texts: DataFrame, min_docs: int = 10, min_share: float = 0.01) -> DataFrame:
-    """Per ``host``, the hashes of the lines above the limits: one row with an array ``frequent``.
+def _of_host(hashed: Column) -> Column:
+    return F.xxhash64("host", hashed)
+
 
-    ``texts`` has a ``host`` and the columns of :func:`text_statistics`. A line is above the limits if it occurs in
-    ``min_docs`` different documents and in ``min_share`` of the host's documents, and if at least half the
-    documents that hold it differ by signature. The share bounds the array: a host can't have more than
-    (mean lines per document) / ``min_share`` such lines. Documents without a host form a host of their own (null).
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """``row`` and ``group`` of the documents without text of their own: exact and near copies, each group under one number.
+
+    A group is known by the rarest lines of its documents, because what else they hold is on other pages too. Of those lines
+    the most widespread names the group; a document in which that one was edited gets the name through the others.
+    """
+    looks = F.array_distinct(F.flatten(F.transform("lines", lambda x: x["looks"])))
+    shared = written(texts.select("host", F.explode(looks).alias("look")).groupBy(_of_host(F.col("look")).alias("look"))
+                     .agg(F.count("*").alias("n")).where("n > 1"), "shared-looks")
+    lines = (texts.select("row", "host", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("total"), F.posexplode("lines").alias("at", "x"))
+             .select("row", "total", "at", "x.chars", "host", F.explode("x.looks").alias("look")).withColumn("look", _of_host(F.col("look"))).drop("host")
+             .join(small(shared), "look")
+             .groupBy("row", "total", "at", "chars").agg(F.max(F.struct("n", "look")).alias("best"), F.collect_list("look").alias("looks")))
+    docs = lines.groupBy("row", "total").agg(F.sort_array(F.collect_list(F.struct("best.n", "best.look", "chars", "looks"))).alias("lines"), F.sum("chars").alias("shared"))
+    # How many documents share the rarest lines, of which there must be more than edits leave.
+    start = F.struct((F.col("total") - F.col("shared")).alias("chars"), F.lit(0).cast("long").alias("n"))
+    rarest = F.aggregate("lines", start, lambda a, x: F.struct(
+        (a["chars"] + x["chars"]).alias("chars"), F.when(a["chars"] < OWN_SHARE * F.col("total"), x["n"]).otherwise(a["n"]).alias("n")))["n"]
+    of_group = _with(rarest, lambda most: F.when(most > 0, F.filter("lines", lambda x: x["n"] <= 2 * most)))
+    docs = written(docs.select("row", of_group.alias("lines")), "copies").where("lines is not null")
+    docs = docs.select("row", F.array_max("lines").alias("top"), F.flatten("lines.looks").alias("looks"))
+    names = docs.select("top", F.explode("looks").alias("look")).groupBy("look").agg(F.max(F.struct("top.n", "top.look"))["look"].alias("name")).where("look <> name")
+    return (docs.select("row", "top.look").join(small(written(names, "copy-names")), "look", "left")
+            .select("row", F.coalesce("name", "look").alias("group")))
+
+
+def frequent_lines(texts: DataFrame, min_docs: int = 10) -> DataFrame:
+    """The lines that ``min_docs`` different documents of a host hold, as hashes of host and line in column ``key``.
+
+    ``texts`` has a ``host``, a unique number ``row`` and the columns of :func:`text_statistics`. A group of copies counts as
+    one document. Documents without a host form a host of their own (null).
     """
-    lines = (texts.select("host", "signature", F.explode(F.array_distinct("lines.line")).alias("line"))
-             # First per signature, then per line: both sums start before their shuffle.
-             .groupBy("host", "line", "signature").agg(F.count("*").alias("n"))
-             .groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-             .where((F.col("different") >= min_docs) & (2 * F.col("different") >= F.col("n"))))
-    hosts = texts.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("n_docs"))
-    return (lines.join(hosts, F.col("host").eqNullSafe(F.col("of")))
-            .where(F.col("different") >= min_share * F.col("n_docs"))
-            .groupBy(F.col("host").alias("of")).agg(F.collect_list("line").alias("frequent")))
+    groups = written(copy_groups(texts), "copy-groups")
+    return (texts.select("row", "host", F.array_distinct("lines.line").alias("lines")).join(groups, "row", "left")
+            .select("host", F.coalesce("group", F.xxhash64("row")).alias("group"), F.explode("lines").alias("line"))
+            # First per group, then per line: both sums start before their shuffle.
+            .groupBy(_of_host(F.col("line")).alias("key"), "group").agg(F.count("*"))
+            .groupBy("key").agg(F.count("*").alias("different")).where(F.col("different") >= min_docs).select("key"))
 
 
 def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text", carry: list[str] | None = None,
-                     min_docs: int = 10, min_share: float = 0.01, min_left: float = 0.3) -> DataFrame:
+                     min_docs: int = 10, min_left: float = 0.3) -> DataFrame:
     """Judge every document by its own statistics and by what frequent lines leave of it.
 
     Returns one row per row of ``docs``: ``doc``, a struct of its columns (those in ``carry``, or all), so that no name can
-    clash; the counts of :func:`text_statistics`; ``frequent``, the hashes of its host's frequent lines; ``left_chars``, the
+    clash; the counts of :func:`text_statistics`; ``frequent``, the hashes of those of its lines that are frequent in its host; ``left_chars``, the
     characters of other lines; ``base_failed``: fewer than 50 words, or more than half of them in repeated
     windows; ``kept``: not failed, and at least ``min_left`` of the characters left. Null and empty texts have no words and fail.
     """
     doc = F.struct(*(F.col(f"`{c}`") for c in carry or docs.columns))
     rows = text_statistics(docs.select(doc.alias("doc"), F.col(text).alias("text"), F.col(host).alias("host"))).drop("text")
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
     rows = written(rows, "text-statistics")
-    found = written(frequent_lines(rows, min_docs, min_share), "frequent-lines")
+    found = small(written(frequent_lines(rows, min_docs), "frequent-lines"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    rows = (rows.join(small(found, MOST_HOSTS), F.col("host").eqNullSafe(F.col("of")), "left")
+    held = (rows.select("row", "host", F.explode(F.array_distinct("lines.line")).alias("line")).withColumn("key", _of_host(F.col("line")))
+            .join(found, "key").groupBy("row").agg(F.collect_list("line").alias("frequent")))
+    rows = (rows.join(held, "row", "left")
             .withColumn("frequent", F.coalesce("frequent", F.array().cast("array<bigint>"))))
     left = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + F.when(F.array_contains("frequent", x["line"]), 0).otherwise(x["chars"]))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (rows.withColumns({"left_chars": left, "line_chars": total, "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & (F.col("left_chars") >= min_left * F.col("line_chars")))
-            .drop("host", "of", "signature", "lines", "line_chars"))
+            .drop("host", "row", "lines", "line_chars"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
