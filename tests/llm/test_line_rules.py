@@ -59,6 +59,12 @@ def test_a_host_of_depleted_pages_only(spark):
     assert all(len(row.frequent) == 10 and not row.kept for row in found.values())
 
 
+def test_copies_of_one_page_do_not_hide_a_footer(spark):
+    footer = "Imprint and terms of our little shop\n"
+    found = judged(spark, [footer + prose(80, k) for k in range(50)] + [footer + prose(80, 0)] * 2000)
+    assert all(len(row.frequent) == 1 and row.kept for row in found.values())
+
+
 def test_copies_edited_in_different_places_are_one_document(spark):
     r = random.Random(5)
     words = prose(400, 9).split(" ")
