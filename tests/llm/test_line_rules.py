@@ -65,6 +65,12 @@ def test_copies_of_one_page_do_not_hide_a_footer(spark):
     assert all(len(row.frequent) == 1 and row.kept for row in found.values())
 
 
+def test_the_limit_does_not_rise_with_the_host(spark):
+    note = "Printed under the licence of the town\n"
+    found = judged(spark, [note * (k < 12) + prose(60, k) for k in range(2000)])
+    assert [len(found[k].frequent) for k in range(14)] == [1] * 12 + [0] * 2
+
+
 def test_copies_edited_in_different_places_are_one_document(spark):
     r = random.Random(5)
     words = prose(400, 9).split(" ")
