@@ -1,3 +1,4 @@
+import inspect
 import os
 
 import numpy as np
@@ -11,7 +12,7 @@ def test_likelihood_prefers_texts_like_the_corpus(spark):
     """The corpus alternates words; a text in another order must be less likely for the same words."""
     corpus = [" ".join(["red", "green", "blue", f"w{k % 50}"] * 60) for k in range(200)]
     docs = documents(spark, corpus)
-    model = pseudo_likelihood.train(docs, rounds=6)
+    model = pseudo_likelihood.train(docs)
     texts = [corpus[0], " ".join(["green", "red", "w0", "blue"] * 60), "never seen before", *ODD_TEXTS]
     found = {row.doc_id: row for row in pseudo_likelihood.score_documents(documents(spark, texts), model).collect()}
     assert found[0].mean_log_likelihood > found[1].mean_log_likelihood + 0.5 and found[1].mean_log_likelihood > found[2].mean_log_likelihood
@@ -19,6 +20,12 @@ def test_likelihood_prefers_texts_like_the_corpus(spark):
     assert pseudo_likelihood.score_documents(docs.limit(0), pseudo_likelihood.train(docs.limit(0))).count() == 0
 
 
+def test_every_token_is_a_training_target():
+    rounds = inspect.signature(pseudo_likelihood.train).parameters["rounds"].default
+    for n in (0, 1, 7, 100):
+        assert sorted(np.concatenate([pseudo_likelihood.masked(n, k, rounds) for k in range(rounds)])) == list(range(n))
+
+
 def test_probabilities_of_all_tokens_sum_to_one():
     counts = np.random.default_rng(1).integers(0, 1000, pseudo_likelihood.VOCABULARY)
     model = pseudo_likelihood.first_model(counts)

@@ -7,7 +7,7 @@ Tokens are words, hashed into a vocabulary of fixed size. Its probabilities fact
 p(token | context) = p(class | context) * p(token | class). The network gives the first factor; the second
 comes from counts over the whole corpus. Frequent tokens are classes of their own, and the others share
 classes by frequency. Training runs where the data is: each round, every partition trains from the same
-weights on an eighth of its positions, and the weights are averaged by the number of positions.
+weights on its share of the positions, and the weights are averaged by the number of positions.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ HIDDEN = 32
 #: Tokens on each side that the network sees.
 WINDOW = 2
 SIDES = [*range(-WINDOW, 0), *range(1, WINDOW + 1)]
-#: Every position whose number leaves the round's offset by this is masked and trained on.
-MASK_EVERY = 8
 TRAINED_AT_A_TIME, SCORED_AT_A_TIME = 512, 8192
 SHAPES = {"context": (len(SIDES), CLASSES, HIDDEN), "hidden_bias": (HIDDEN,), "output": (HIDDEN, CLASSES), "output_bias": (CLASSES,)}
 
@@ -114,8 +112,13 @@ def train_step(weights: np.ndarray, squares: np.ndarray, sides: np.ndarray, targ
     weights -= rate * slope / (np.sqrt(squares) + 1e-6)
 
 
+def masked(n_tokens: int, offset: int, rounds: int) -> np.ndarray:
+    """Positions that round ``offset`` trains on; every token is the target of one of the ``rounds``."""
+    return np.arange(offset, n_tokens, rounds)
+
+
 def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> Model:
-    """Count all tokens of ``docs`` and train the network on every document, in ``rounds`` passes."""
+    """Count all tokens of ``docs`` and train the network on every token, in ``rounds`` passes over every document."""
     model = first_model(count_tokens(docs, text))
     for offset in range(rounds):
         def of(batches: Iterator[pa.RecordBatch], model=model, offset=offset) -> Iterator[pa.RecordBatch]:
@@ -124,7 +127,7 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> Model:
             for batch in slices(batches):
                 for doc in batch.column(0).to_pylist():
                     classes = np.pad(model.class_of[tokens(doc)], WINDOW)
-                    at = np.arange((offset * MASK_EVERY) // rounds, len(classes) - 2 * WINDOW, MASK_EVERY)
+                    at = masked(len(classes) - 2 * WINDOW, offset, rounds)
                     sides.append(_sides(classes, at)), targets.append(classes[at + WINDOW])
                     waiting += len(at)
                     if waiting >= 16 * TRAINED_AT_A_TIME:
