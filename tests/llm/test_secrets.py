@@ -37,6 +37,14 @@ def test_literals_are_scored_by_the_names_they_reach():
     assert named("a = b\nb = a\npassword = a") == []
 
 
+def test_values_of_letters_and_passphrases():
+    assert named("DB_PWD=correcthorsebattery\nHOST=correcthorsebatteries") == ["correcthorsebattery"]
+    assert named("pwd = other\nother = correcthorsebattery") == ["correcthorsebattery"]
+    assert named("db_pwd = alphabetical\nalphabetical = db_pwd") == []
+    assert named('passphrase = "correct horse battery staple"\ntitle = "correct horse battery staples"') == ["correct horse battery staple"]
+    assert secrets.redact("DB_PWD=correcthorsebattery") == "DB_PWD=[secret]"
+
+
 def test_long_texts_take_linear_time():
     start = time.perf_counter()
     for text in ("a" * 400_000, "a=" * 200_000, '"' * 400_000, "a = b\n" * 50_000, "password " * 50_000, "x" * 200_000 + "=" * 200_000):

@@ -50,9 +50,14 @@ def name_score(name: str) -> float:
     return sum(SENSITIVE.get(part.lower(), 0.0) for part in set(parts))
 
 
-def literal_score(value: str) -> float:
-    """0 for placeholders and short values, else bits of entropy a character as a share of 4, at most 1."""
-    if len(value) < 8 or PLACEHOLDERS.fullmatch(value) or " " in value.strip():
+def means_phrase(name: str) -> bool:
+    """Whether a name is that of a passphrase, which may hold spaces."""
+    return "passphrase" in re.sub("[^a-z]", "", name.lower())
+
+
+def literal_score(value: str, phrase: bool = False) -> float:
+    """0 for placeholders, short values and, but for a ``phrase``, those with spaces; else bits of entropy a character as a share of 4, at most 1."""
+    if len(value) < 8 or PLACEHOLDERS.fullmatch(value) or " " in value.strip() and not phrase:
         return 0.0
     counts = Counter(value).values()
     return min(1.0, -sum(n / len(value) * math.log2(n / len(value)) for n in counts) / 4)
@@ -81,18 +86,20 @@ def named_secrets(text: str) -> set[tuple[int, int]]:
     """Spans of literals whose own or propagated target names, and whose looks, make them secrets.
 
     An unquoted value that is itself an assigned name passes that name's literal on to the target. The
-    literal nearest before the use counts, or else the first after it.
+    literal nearest before the use counts, or else the first after it. A value that is never assigned is a literal itself.
     """
     if "=" not in text and ":" not in text:
         return set()
     literals: dict[str, tuple[int, int, str]] = {}
     targets: dict[tuple[int, int, str], set[str]] = {}
-    waiting: dict[str, list[str]] = {}
+    waiting: dict[str, list[tuple[str, int, int]]] = {}
+    assigned = set()
     for name, start, end, value, quoted in assignments(text):
+        assigned.add(name)
         if not quoted and NAME.fullmatch(value) and value in literals:
             literals[name] = literals[value]
         elif not quoted and value.isidentifier() and not any(c.isdigit() for c in value):
-            waiting.setdefault(value, []).append(name)
+            waiting.setdefault(value, []).append((name, start, end))
             continue
         else:
             literals[name] = (start, end, value)
@@ -102,9 +109,16 @@ def named_secrets(text: str) -> set[tuple[int, int]]:
             target = given.pop()
             literals.setdefault(target, literals[name])
             targets.setdefault(literals[name], set()).add(target)
-            given += waiting.pop(target, [])
+            given += [name for name, *_ in waiting.pop(target, [])]
+    for value in [value for value in waiting if value not in assigned]:
+        for name, start, end in waiting.pop(value):
+            given = [name]
+            while given:
+                target = given.pop()
+                targets.setdefault((start, end, value), set()).add(target)
+                given += [name for name, *_ in waiting.pop(target, [])]
     return {(start, end) for (start, end, value), names in targets.items()
-            if (likely := literal_score(value)) and max(map(name_score, names)) + likely / 2 >= MIN_SCORE}
+            if (likely := literal_score(value, any(map(means_phrase, names)))) and max(map(name_score, names)) + likely / 2 >= MIN_SCORE}
 
 
 def secrets(text: str | None) -> list[tuple[str, int, int]]:
