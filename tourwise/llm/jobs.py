@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourwise.llm import byte_bpe, decontaminate, line_rules, pseudo_likelihood, secrets, simhash, toxicity, warc, wavelet, weak_quality
+from tourwise.llm import (byte_bpe, decontaminate, lexical_search, line_rules, pseudo_likelihood, secrets, simhash, toxicity, vector_forest, warc,
+                          wavelet, weak_quality)
 from tourwise.session import new_run_folder
 
 
@@ -94,3 +95,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, by a scorer trained on weak labels."""
     docs = _read(spark, root, "documents")
     return weak_quality.score_quality(docs, weak_quality.train(docs))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth embedding."""
+    vectors = _read(spark, root, "embeddings")
+    return vector_forest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
