@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tourwise.operators.watermark import WatermarkError, current_watermarks
-from tourwise.plans.loads import incremental_load, merge_into_stage
+from tourwise.plans.loads import incremental_load
 from tourwise.session import new_run_folder
 from tourwise.sources.sinks import Warehouse, guard_decision
+from tourwise.sources.stages import merge_into_stage
 
 T = dt.datetime
 

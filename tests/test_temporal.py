@@ -36,6 +36,9 @@ CASES = [
     ("2024-01-05 10:20", D, ts(2024, 1, 5), None, False, False, "ok", "parse_fail"),
     ("2024-01-05 24:00:00", D, ts(2024, 1, 5), None, False, False, "ok", "parse_fail"),
     ("05.01.2024 10:20:30", D, ts(2024, 1, 5), None, False, False, "ok", "parse_fail"),
+    ("2024-001-5", None, None, None, False, False, "parse_fail", "parse_fail"),
+    ("005.1.2024", None, None, None, False, False, "parse_fail", "parse_fail"),
+    ("2024-1-5 010:20:30", None, None, None, False, False, "parse_fail", "parse_fail"),
     ("0000-00-00", None, None, None, False, False, "zero", "zero"),
     ("0000-00-00 00:00:00", None, None, None, False, False, "zero", "zero"),
     ("0000-00-00T00:00:00", None, None, None, False, False, "parse_fail", "zero"),

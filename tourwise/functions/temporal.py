@@ -10,7 +10,8 @@ newlines, and MySQL's ``0000-00-00`` zero date. The rules here decide which of t
 * a *timestamp* is the first 26 characters as ``y-m-d H:M:S`` with a space or ``T`` and an
   optional fraction of up to six digits (anything after 26 characters, such as further digits
   or a zone suffix, is cut off);
-* numbers may be unpadded, only real calendar values count, and year 0 does not exist.
+* numbers may be unpadded but not longer than two digits (four for the year), only real calendar
+  values count, and year 0 does not exist.
 
 Every parser is a ``try_to_timestamp``, so no value ever fails a job unless a strict check asks
 for it. All of it stays inside whole-stage code generation.
@@ -18,6 +19,8 @@ for it. All of it stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,8 +60,18 @@ def _real(ts: Column) -> Column:
     return F.when(F.year(ts) >= 1, ts)
 
 
+def _shape(fmt: str) -> str:
+    """Regular expression of the texts that ``fmt`` stands for; the parser alone also takes ``001`` for a month."""
+    digits = {"yyyy": r"\d{4}", "[.SSSSSS]": r"(\.\d{1,6})?", "'T'": "T", ".": r"\."}
+    return "^" + re.sub(r"\[.*]|'T'|yyyy|[MdHms.]", lambda part: digits.get(part[0], r"\d{1,2}"), fmt) + "$"
+
+
+def _parse(text: Column, fmt: str) -> Column:
+    return F.when(text.rlike(_shape(fmt)), _real(F.try_to_timestamp(text, F.lit(fmt))))
+
+
 def _parse_any(text: Column, formats: tuple[str, ...]) -> Column:
-    return F.coalesce(*[_real(F.try_to_timestamp(text, F.lit(fmt))) for fmt in formats])
+    return F.coalesce(*[_parse(text, fmt) for fmt in formats])
 
 
 def _first(text: Column, n: int) -> Column:
@@ -112,7 +125,7 @@ def strict_date(c: Column) -> tuple[Column, Column]:
     """``(value, is_bad)`` for text that must be exactly ``y-m-d``; blank is a valid NULL."""
     s = collapse_ws(strip_ws(c.cast("string")))
     blank = c.isNull() | (s == "")
-    parsed = _real(F.try_to_timestamp(s, F.lit(STRICT_DATE_FORMAT))).cast("date")
+    parsed = _parse(s, STRICT_DATE_FORMAT).cast("date")
     return (F.when(~blank, parsed), ~blank & parsed.isNull())
 
 

@@ -2,8 +2,8 @@
 
 ``root`` is the folder holding the source tables as ``<name>.parquet``. Jobs that write (flats,
 loads, publishes, streams) return what they wrote, read back. Those with a ``warehouse`` parameter
-write to the warehouse in that folder, so that a later call finds what earlier ones left; without it,
-and in the streams, they write under a fresh folder below the session's checkpoint directory.
+write to the warehouse in that folder, so that a later call finds what earlier ones left; without it
+they write under a fresh folder below the session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from tourwise.functions.text import decode_utf8_lenient
 from tourwise.operators import cleanse, quality
 from tourwise.operators import watermark as wm
 from tourwise.operators.current_state import current_state
-from tourwise.plans import audits, flats, marts
-from tourwise.plans import loads, refresh
+from tourwise.plans import audits, compaction, flats, loads, marts, presence_updates, refresh
 from tourwise.plans.model import Registry
 from tourwise.session import new_run_folder, spark_job
 from tourwise.sources.sinks import Warehouse
-from tourwise.sources.tables import read_table
+from tourwise.sources.stages import merge_into_stage
+from tourwise.sources.tables import read_table, table_path
 
 
 def _registry(spark: SparkSession, root: str) -> Registry:
@@ -440,7 +440,7 @@ def upsert_stage_tours(spark: SparkSession, root: str, batches: int = 4, warehou
     step = max(1, -(-(hi - lo + 1) // batches))
     ranges = [(start, min(hi, start + step - 1)) for start in range(lo, hi + 1, step)]
     for start, end in [*ranges, ranges[-1]]:
-        loads.merge_into_stage(store, "stage_tours", tours.where(F.col("load_id").between(start, end)))
+        merge_into_stage(store, "stage_tours", tours.where(F.col("load_id").between(start, end)))
     return store.read("stage_tours")
 
 
@@ -467,6 +467,22 @@ def ingest_change_logs(spark: SparkSession, root: str, warehouse: str | None = N
     return loads.ingest_change_logs(spark, store, sources, _marks(spark, root, store))
 
 
+@spark_job
+def compact_change_logs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rewrite the six change logs without copies, in order of change time, and list the rows kept."""
+    return compaction.compact_logs(_warehouse(spark, warehouse), _logs(spark, root))
+
+
+@spark_job
+def incremental_daily_presence(spark: SparkSession, root: str, stored_load: int = 16800, warehouse: str | None = None) -> DataFrame:
+    """Store the daily presence mart as of load ``stored_load``, update it with all later loads, and list the rows that changed."""
+    store, reg = _warehouse(spark, warehouse), _registry(spark, root)
+    stored = Registry(spark, lambda name: reg.table(name).where(F.col("load_id") <= stored_load))
+    dimensions = reg.dim("countries"), reg.dim("airports")
+    presence_updates.build_presence(store, stored.table("tours"), flats.operator_names(stored), *dimensions)
+    return presence_updates.update_presence(store, reg.table("tours").where(F.col("load_id") > stored_load), flats.operator_names(reg), *dimensions)
+
+
 @spark_job
 def snapshot_geography(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     store = _warehouse(spark, warehouse)
@@ -542,29 +558,26 @@ def continuous_refresh_stream(spark: SparkSession, root: str, cycles: int = 2) -
 # ------------------------------------------------------------------ streams
 
 @spark_job
-def streaming_tour_state(spark: SparkSession, root: str) -> DataFrame:
-    """Current tour state kept by a streaming aggregation over the log laid out by load."""
-    from tourwise.streaming.state import land_by_load, read_stage, start_state_stream
-    run = new_run_folder(spark, "tour_state")
-    land_by_load(read_table(spark, root, "tours"), f"{run}/landing")
+def streaming_tour_state(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Current tour state kept by a stream over the log, laid out by load. Called again with the same
+    ``warehouse``, it goes on with the loads that are new."""
+    from tourwise.streaming.state import land_by_load, start_state_stream
+    store = _warehouse(spark, warehouse)
     schema = schemas.schema("tours", with_load_id=True)
-    query = start_state_stream(spark, f"{run}/landing", schema, f"{run}/stage", f"{run}/checkpoint")
-    query.awaitTermination()
-    return read_stage(spark, f"{run}/stage", schema.fieldNames())
+    landing, tours = f"{store.root}/landing/tours", read_table(spark, root, "tours")
+    land_by_load(tours, landing, after=store.merged_loads().get("landing_tours"))
+    store.note_merged("landing_tours", tours.agg(F.max("load_id")).first()[0])
+    start_state_stream(spark, landing, schema, store, "stage_tours", store.progress_path("tour_state")).awaitTermination()
+    return store.read("stage_tours").select(*schema.fieldNames())
 
 
 @spark_job
-def streaming_ingest_tours(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
-    """Cleanse the extract as a stream (read in ``files`` parts) into the raw tours layout."""
+def streaming_ingest_tours(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Cleanse the extract's files as a stream into the raw tours log, and return what the log holds. Called
+    again with the same ``warehouse``, it takes in only files that have arrived since."""
     from tourwise.streaming.ingest import start_ingest_stream
-    run = new_run_folder(spark, "ingest")
-    extract = _extract(spark, root)
-    extract.repartition(files).write.parquet(f"{run}/landing")
-    query = start_ingest_stream(spark, f"{run}/landing", extract.schema, f"{run}/raw", f"{run}/checkpoint")
-    query.awaitTermination()
-    return _read_table_folder(spark, f"{run}/raw")
-
-
-def _read_table_folder(spark: SparkSession, path: str) -> DataFrame:
-    from tourwise.sources.tables import normalise_timestamps
-    return normalise_timestamps(spark.read.parquet(path))
+    store = _warehouse(spark, warehouse)
+    # A pattern, because a stream takes no single file by its plain name.
+    start_ingest_stream(spark, table_path(root, "tour_extract") + "*", _extract(spark, root).schema, store, "tour_extract").awaitTermination()
+    loaded = store.appended_raw("tours")
+    return spark.createDataFrame([], schemas.schema("tours")) if loaded is None else loaded.select(*schemas.columns("tours"))

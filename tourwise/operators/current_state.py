@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def current_state(log: DataFrame, key: str = "rid", version: tuple[str, ...] = ("changed", "load_id"),
+def current_state(log: DataFrame, key: str | list[str] = "rid", version: tuple[str, ...] = ("changed", "load_id"),
                   drop: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``key``: the newest version by ``version`` (all descending)."""
     order = [F.col(c).desc_nulls_last() for c in version]

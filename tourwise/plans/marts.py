@@ -151,7 +151,11 @@ def daily_presence_of(tours: DataFrame, operator_names: DataFrame, countries: Da
                       airports: DataFrame) -> DataFrame:
     """Per day, destination country, arrival airport and operator: bookings arriving,
     departing, present and staying. Names are attached after aggregating."""
-    counts = presence_counts(presence_trips(tours, countries))
+    return named_presence(presence_counts(presence_trips(tours, countries)), operator_names, countries, airports)
+
+
+def named_presence(counts: DataFrame, operator_names: DataFrame, countries: DataFrame, airports: DataFrame) -> DataFrame:
+    """``presence_counts`` with the names of countries, airports and operators."""
     named = (counts
              .join(reportable_countries(countries), "country_id")
              .join(airport_names(airports), F.col("airport_iata") == F.col("_iata"), "left")

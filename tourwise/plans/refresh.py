@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tourwise import schemas
 from tourwise.plans import flats, marts
-from tourwise.plans.loads import ingest_change_logs, merge_into_stage, next_load_id
+from tourwise.plans.loads import ingest_change_logs, next_load_id
 from tourwise.plans.model import Registry
 from tourwise.session import new_run_folder
 from tourwise.sources.sinks import PublishResult, Warehouse
+from tourwise.sources.stages import merge_into_stage
 
 MartBuilder = Callable[[Registry], DataFrame]
 
@@ -143,20 +144,54 @@ def full_reload(spark: SparkSession, warehouse: Warehouse, sources: Registry, **
     return spark.createDataFrame(report, CYCLE_REPORT_DDL)
 
 
+def stage_of(log: str) -> str:
+    return f"stage_{log}"
+
+
+def create_stages(warehouse: Warehouse, raw_base: dict[str, DataFrame]) -> None:
+    """Build the stage of every log that has none, from all rows stored so far."""
+    for name in schemas.CHANGE_LOGS:
+        if warehouse.live_path(stage_of(name)) is None:
+            newest = warehouse.newest_load(name)
+            merge_into_stage(warehouse, stage_of(name), warehouse.raw(name, raw_base.get(name)))
+            warehouse.note_merged(stage_of(name), newest)
+
+
+def merge_new_loads(warehouse: Warehouse) -> list[tuple[str, int]]:
+    """Merge the loads that each stage hasn't seen into it. Returns (log, rows of the stage).
+
+    What was merged is noted afterwards, so a stop between the two only merges the same loads again, which changes nothing.
+    """
+    merged, counts = warehouse.merged_loads(), []
+    for name in schemas.CHANGE_LOGS:
+        stage, newest = stage_of(name), warehouse.newest_load(name)
+        if newest > merged.get(stage, -1):
+            rows = merge_into_stage(warehouse, stage, warehouse.loads_since(name, merged.get(stage, -1)))
+            warehouse.note_merged(stage, newest)
+        else:
+            rows = warehouse.live(stage)[1]
+        counts.append((name, rows))
+    return counts
+
+
 def incremental_cycle(spark: SparkSession, warehouse: Warehouse, sources: dict[str, DataFrame],
                       raw_base: dict[str, DataFrame], geography: dict[str, DataFrame], base_marks: DataFrame,
                       **params) -> DataFrame:
-    """One cycle: load every log's changes since its watermark, rebuild current state, the
-    flats and all marts, and publish the marts behind the row-count guard."""
+    """One cycle: load every log's changes since its watermark, merge them into the stored current
+    state, rebuild the flats and all marts, and publish the marts behind the row-count guard.
+
+    Only the first cycle of a warehouse reads the logs whole; later ones read the loads since the last.
+    """
     report = []
+    create_stages(warehouse, raw_base)
     marks = warehouse.load_marks(base_marks)
     loads = ingest_change_logs(spark, warehouse, sources, marks, next_load_id())
     for r in loads.collect():
         report.append(("load", r["table_name"], r["rows_read"], r["status"]))
-    reg = Registry(spark, lambda n: geography[n] if n in geography else warehouse.raw(n, raw_base.get(n)))
-    staged = write_group(warehouse, reg, [
-        (f"stage_{name}", f"state:{name}", lambda r, n=name: r.state(n)) for name in schemas.CHANGE_LOGS])
-    report += [("stage", table.removeprefix("stage_"), rows, "ok") for table, rows in staged]
+    report += [("stage", name, rows, "ok") for name, rows in merge_new_loads(warehouse)]
+    reg = Registry(spark, geography.__getitem__)
+    for name in schemas.CHANGE_LOGS:
+        reg.provide(f"state:{name}", warehouse.read(stage_of(name)))
     materialise_shared(warehouse, reg)
     for r in publish_marts(spark, warehouse, reg, guarded=True, **params):
         report.append(("mart", r.name, r.candidate_rows, r.reason))
@@ -183,8 +218,8 @@ def replay(spark: SparkSession, warehouse: Warehouse, logs: dict[str, DataFrame]
         taken = newest
         reg = Registry(spark, geography.__getitem__)
         for name, log in logs.items():
-            merge_into_stage(warehouse, f"stage_{name}", warehouse.append_batch(name, log.where(new), cycle))
-            reg.provide(f"state:{name}", warehouse.read(f"stage_{name}"))
+            merge_into_stage(warehouse, stage_of(name), warehouse.append_batch(name, log.where(new), cycle))
+            reg.provide(f"state:{name}", warehouse.read(stage_of(name)))
         materialise_shared(warehouse, reg)
         results += [(day, r) for r in publish_marts(spark, warehouse, reg, as_of=day, **params)]
         warehouse.retire()

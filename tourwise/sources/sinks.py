@@ -11,6 +11,10 @@ Layout under the warehouse root (shared storage every executor reaches):
   readers see the old version or the new one, never a partial table, and the previous version
   stays readable until the next run.
 * ``_load_marks/``                watermark entries appended by the loads.
+* ``_stream_loads/``              the load number that each batch of an ingest stream was given.
+* ``_merged_loads/``              up to which load each stage table holds its log.
+
+A version may consist of several folders, of which earlier versions share some: see ``stages``.
 
 One writer per warehouse is assumed, as for the source system.
 """
@@ -23,7 +27,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +35,8 @@ from tourwise.session import new_run_folder
 from tourwise.sources.tables import normalise_timestamps
 
 PUBLISH_LOG_DDL = "name STRING, version STRING, path STRING, rows BIGINT, published_at TIMESTAMP"
+#: Stands between the folders of a version that has several.
+FOLDER_SEPARATOR = "\n"
 LOAD_MARKS_DDL = "table_name STRING, last_changed TIMESTAMP, updated_at TIMESTAMP"
 
 
@@ -68,9 +74,11 @@ def guard_decision(live_rows: int, candidate_rows: int) -> tuple[bool, str]:
 class Warehouse:
     """Raw logs, versioned tables and the publish and watermark logs under one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        """With ``database``, every published table is also a view of that name there, for readers that use SQL."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
         # What this instance wrote and published. With one writer per warehouse these are the
         # newest entries, so they answer "where is the live version" without a job over the log.
         self._schemas: dict[str, StructType] = {}
@@ -94,6 +102,10 @@ class Warehouse:
     def load_marks_path(self) -> str:
         return f"{self.root}/_load_marks"
 
+    def progress_path(self, stream: str) -> str:
+        """Where a stream into this warehouse keeps its checkpoint."""
+        return f"{self.root}/_streams/{stream}"
+
     def _try_read(self, path: str) -> DataFrame | None:
         """The Parquet data at ``path``, or None when nothing was written there yet."""
         try:
@@ -107,13 +119,14 @@ class Warehouse:
     # -------------------------------------------------------------- raw change logs
     def append_raw(self, log: str, rows: DataFrame, load_id: int | None = None) -> Observation:
         """Write ``rows`` as load ``load_id`` of ``log`` (or under the rows' own ``load_id``
-        column when None), replacing an earlier attempt of the same load. Returns the
-        observation holding ``rows`` and ``max_changed``."""
+        column when None), replacing an earlier attempt of the same load. Rows are stored in order
+        of ``changed``, so that scans for recent changes skip the rest of a large load by its
+        statistics. Returns the observation holding ``rows`` and ``max_changed``."""
         obs = Observation(f"load_{log}_{uuid.uuid4().hex}")
         observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("changed").alias("max_changed"))
         if load_id is not None:
             observed = observed.withColumn("load_id", F.lit(load_id).cast("bigint"))
-        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (observed.sortWithinPartitions("load_id", "changed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(self.raw_path(log)))
         return obs
 
@@ -126,6 +139,38 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def load_of_batch(self, stream: str, batch_id: int, new_load: int) -> int:
+        """The load number of a stream's batch: ``new_load``, or what an earlier attempt at the batch was given."""
+        path = f"{self.root}/_stream_loads/{stream}"
+        known = self._try_read(path)
+        given = known and known.where(F.col("batch_id") == batch_id).agg(F.min("load_id")).first()[0]
+        if given is None:
+            self.spark.createDataFrame([(batch_id, new_load)], "batch_id BIGINT, load_id BIGINT").coalesce(1).write.mode("append").parquet(path)
+        return new_load if given is None else given
+
+    def loads_since(self, log: str, after: int) -> DataFrame | None:
+        """Rows of the loads numbered above ``after``; the folders of older loads are not read."""
+        loads = self._try_read(self.raw_path(log))
+        return loads and loads.where(F.col("load_id") > after)
+
+    def newest_load(self, log: str) -> int:
+        """The greatest number of an appended load, from the names of the folders; -1 without any."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.raw_path(log))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return -1
+        names = (status.getPath().getName() for status in files.listStatus(folder))
+        return max((int(name.removeprefix("load_id=")) for name in names if name.startswith("load_id=")), default=-1)
+
+    def note_merged(self, stage: str, load_id: int) -> None:
+        """Log that all appended loads up to ``load_id`` are in ``stage``."""
+        self.spark.createDataFrame([(stage, load_id)], "stage STRING, load_id BIGINT").coalesce(1).write.mode("append").parquet(f"{self.root}/_merged_loads")
+
+    def merged_loads(self) -> dict[str, int]:
+        """The newest load in each stage."""
+        noted = self._try_read(f"{self.root}/_merged_loads")
+        return {} if noted is None else {row[0]: row[1] for row in noted.groupBy("stage").agg(F.max("load_id")).collect()}
+
     def appended_raw(self, log: str) -> DataFrame | None:
         loads, batches = self._try_read(self.raw_path(log)), self._try_read(f"{self.raw_path(log)}_batches")
         if batches is None:
@@ -185,9 +230,23 @@ class Warehouse:
         return self._read_path(self.table_path(name, version))
 
     def _read_path(self, path: str) -> DataFrame:
-        schema = self._schemas.get(path)
+        return self.read_folders(path.split(FOLDER_SEPARATOR), self._schemas.get(path))
+
+    def read_folders(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return normalise_timestamps(reader.parquet(path))
+        return normalise_timestamps(reader.parquet(*folders))
+
+    def write_parts(self, name: str, df: DataFrame, columns: list[str]) -> tuple[str, list[str]]:
+        """Write ``df`` as a new version in one folder for each value of ``columns``. Returns (version, folders)."""
+        version = self.new_version()
+        path = self.table_path(name, version)
+        df.write.mode("errorifexists").partitionBy(*columns).parquet(path)
+        stored = self._try_read(path)
+        files = [] if stored is None else stored.inputFiles()
+        below = {file.split(f"/v={version}/")[1].rsplit("/", 1)[0] for file in files}
+        folders = sorted(f"{path}/{folder}" for folder in below)
+        self._stored.update(folders)
+        return version, folders
 
     def publish(self, name: str, version: str, rows: int, path: str | None = None) -> None:
         """Make ``version`` (stored at ``path``, by default the name's own folder) live."""
@@ -205,18 +264,41 @@ class Warehouse:
         for name, version, path, n in rows:
             self._published[name] = (version, path, n)
             self._history.setdefault(name, []).append((version, path))
+            if self.database and FOLDER_SEPARATOR not in path:
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+    def superseded(self) -> DataFrame:
+        """``(name, version, folder)`` of published versions older than a table's live and previous one.
+
+        Folders that a kept version still uses are left out. Earlier runs wrote these, so it is for the
+        warehouse's owner to remove them; ``retire`` removes only what its own instance wrote.
+        """
+        log = self._try_read(self.publish_log_path)
+        if log is None:
+            return self.spark.createDataFrame([], "name STRING, version STRING, folder STRING")
+        age = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("published_at"), F.desc("version")))
+        folders = log.withColumn("age", age).withColumn("folder", F.explode(F.split("path", FOLDER_SEPARATOR)))
+        kept = folders.where("age <= 2").select("folder")
+        return folders.where("age > 2").join(kept, "folder", "left_anti").select("name", "version", "folder").distinct()
 
     def retire(self) -> None:
         """Remove the versions that this instance wrote, but for the live and the previous one of every table.
 
         Rejected candidates go as well. Versions from earlier runs are left alone.
         """
-        kept = {path for published in self._history.values() for _, path in published[-2:]}
+        kept = {folder for published in self._history.values() for _, path in published[-2:] for folder in path.split(FOLDER_SEPARATOR)}
         for path in self._stored - kept:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-            self._schemas.pop(path)
-        self._stored &= kept
+            self._remove(path)
+
+    def discard(self, name: str, version: str) -> None:
+        """Remove a version that this instance wrote and did not publish."""
+        self._remove(self.table_path(name, version))
+
+    def _remove(self, path: str) -> None:
+        self._stored.remove(path)
+        self._schemas.pop(path, None)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def standing(self, name: str, version: str) -> str:
         """Whether ``version`` of ``name`` is ``live``, the ``previous`` one or ``removed``."""

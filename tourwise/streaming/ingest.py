@@ -1,7 +1,7 @@
-"""The operational tour extract cleansed as a stream and appended to the raw layer.
+"""The operational tour extract cleansed as a stream and appended to the raw tours log.
 
-The file sink commits each micro-batch through its metadata log, so after a restart every
-extract row lands exactly once; readers of the sink folder see only committed batches.
+Each micro-batch is a load of the log. A batch keeps the load number of its first attempt, and a load replaces an earlier
+attempt at itself, so every extract row lands once however often the stream stops and starts again.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from tourwise import schemas
 from tourwise.operators.cleanse import conform_to_schema
+from tourwise.plans.loads import next_load_id
+from tourwise.sources.sinks import Warehouse
 
 
 def conformed_tours(extract: DataFrame) -> DataFrame:
@@ -20,10 +22,15 @@ def conformed_tours(extract: DataFrame) -> DataFrame:
     return conform_to_schema(extract, schemas.schema("tours")).where(F.col("changed").isNotNull())
 
 
-def start_ingest_stream(spark: SparkSession, source_path: str, source_schema: StructType, raw_path: str,
-                        checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+def start_ingest_stream(spark: SparkSession, source_path: str, source_schema: StructType, warehouse: Warehouse, name: str,
+                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the stream ``name`` from the files under ``source_path``. Its progress is kept in the warehouse, so a stream started
+    again under that name goes on with the files that it hasn't finished."""
     stream = spark.readStream.schema(source_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
-    writer = (conformed_tours(stream).writeStream.format("parquet").outputMode("append")
-              .option("path", raw_path).option("checkpointLocation", checkpoint))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append_raw("tours", conformed_tours(batch), warehouse.load_of_batch(name, batch_id, next_load_id()))
+
+    writer = stream.writeStream.option("checkpointLocation", warehouse.progress_path(name)).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
