@@ -79,3 +79,21 @@ def test_empty_table_reads_as_one_partition(spark, derby):
     tours.limit(0).write.jdbc(url, "empty_tours", mode="overwrite", properties=DERBY)
     df = jdbc.read_snapshot(spark, url, "empty_tours", options=DERBY)
     assert df.count() == 0
+
+
+def test_times_stored_as_text_or_dates(spark, derby):
+    url, _, _ = derby
+    rows = [(1, "2024-01-05 10:20:30", dt.date(2024, 1, 5), dt.datetime(2024, 1, 5, 1)), (2, "2024-01-05", None, None), (3, "0000-00-00", None, None)]
+    spark.createDataFrame(rows, "rid BIGINT, changed STRING, day DATE, datetime TIMESTAMP").write.jdbc(url, "entries", mode="overwrite", properties=DERBY)
+    df = jdbc.read_snapshot(spark, url, "entries", options=DERBY, time_columns=["changed", "day", "datetime"])
+    assert sorted(map(tuple, df.collect())) == [(1, dt.datetime(2024, 1, 5, 10, 20, 30), None, dt.datetime(2024, 1, 5, 1)), (2, None, None, None), (3, None, None, None)]
+
+
+def test_a_repeated_load_leaves_no_row_twice(spark, derby):
+    url, tours, _ = derby
+    stored = lambda: jdbc.read_snapshot(spark, url, "raw_tours", options=DERBY)
+    assert jdbc.append_load(tours, url, "raw_tours", 1, DERBY) == tours.count()
+    jdbc.append_load(tours.where("rid = 1"), url, "raw_tours", 2, DERBY)
+    jdbc.append_load(tours, url, "raw_tours", 1, DERBY)
+    want = tours.withColumn("load_id", F.lit(1)).union(tours.where("rid = 1").withColumn("load_id", F.lit(2)))
+    assert_same_bag(spark_bag(stored()), spark_bag(want))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from tests.helpers import assert_same_bag, spark_bag
 from tourwise import jobs, schemas
 from tourwise.operators.current_state import current_state
 from tourwise.plans.loads import QuarantineError, strict_load
+from tourwise.plans.settlements import BALANCES, update_balances
 from tourwise.session import new_run_folder
 from tourwise.sources.sinks import Warehouse
 from tourwise.sources.tables import read_table
@@ -64,3 +68,23 @@ def test_a_bad_batch_leaves_only_quarantined_rows(spark):
     assert load(good, 2) == 2
     assert warehouse.read("tours_quarantine").count() == 0
     assert sorted(r["rid"] for r in warehouse.appended_raw("tours").collect()) == [1, 2]
+
+
+LEDGER = "rid BIGINT, bindrid BIGINT, money DECIMAL(18,2), enabled INT, changed TIMESTAMP, load_id BIGINT"
+
+
+def test_balances_undo_what_an_entry_was(spark):
+    """An entry is corrected, moved, cancelled, comes late and comes again; one is on no account."""
+    warehouse = Warehouse(spark, new_run_folder(spark, "test"))
+    steps = [
+        ([(1, 10, 5, 1, 1, 1), (2, 10, 7, 1, 1, 1), (3, None, 9, 1, 1, 1)], {10: (12, 2)}),
+        ([(1, 10, 6, 1, 2, 2)], {10: (13, 2)}),
+        ([(1, 20, 6, 1, 3, 3), (1, 20, 6, 1, 3, 3)], {10: (7, 1), 20: (6, 1)}),
+        ([(1, 30, 99, 1, 2, 4)], {10: (7, 1), 20: (6, 1), 30: (0, 0)}),
+        ([(2, 10, 7, 0, 5, 5), (3, 30, None, 1, 5, 5)], {10: (0, 0), 20: (6, 1), 30: (0, 1)}),
+    ]
+    for rows, want in steps:
+        batch = spark.createDataFrame([(r, b, None if m is None else Decimal(m), e, dt.datetime(2024, 1, day), load) for r, b, m, e, day, load in rows], LEDGER)
+        for _ in range(2):
+            update_balances(warehouse, batch)
+            assert {r["account_id"]: (r["balance"], r["entries"]) for r in warehouse.read(BALANCES).collect()} == want

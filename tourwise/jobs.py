@@ -19,7 +19,7 @@ from tourwise.functions.text import decode_utf8_lenient
 from tourwise.operators import cleanse, quality
 from tourwise.operators import watermark as wm
 from tourwise.operators.current_state import current_state
-from tourwise.plans import audits, compaction, flats, loads, marts, presence_updates, refresh
+from tourwise.plans import audits, compaction, flats, loads, marts, presence_updates, refresh, settlements
 from tourwise.plans.model import Registry
 from tourwise.session import new_run_folder, spark_job
 from tourwise.sources.sinks import Warehouse
@@ -369,6 +369,23 @@ def ledger_balance_drift(spark: SparkSession, root: str) -> DataFrame:
     return audits.ledger_balance_drift(reg.table("accounts"), reg.state("ledger"))
 
 
+@spark_job
+def tour_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.tour_change_audit(read_table(spark, root, "tours"))
+
+
+@spark_job
+def account_statements(spark: SparkSession, root: str) -> DataFrame:
+    reg = _registry(spark, root)
+    return settlements.account_statements(reg.state("accounts"), reg.state("ledger"))
+
+
+@spark_job
+def booking_charge_audit(spark: SparkSession, root: str) -> DataFrame:
+    reg = _registry(spark, root)
+    return settlements.booking_charge_audit(reg.state("tours"), reg.state("accounts"), reg.state("ledger"))
+
+
 @spark_job
 def leg_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     reg = _registry(spark, root)
@@ -557,16 +574,33 @@ def continuous_refresh_stream(spark: SparkSession, root: str, cycles: int = 2) -
 
 # ------------------------------------------------------------------ streams
 
+def _landed(spark: SparkSession, root: str, store: Warehouse, name: str) -> str:
+    """Lay out the loads of a log that are new to the warehouse as files for a stream. Returns their folder."""
+    from tourwise.streaming.state import land_by_load
+    landing, log = f"{store.root}/landing/{name}", read_table(spark, root, name)
+    land_by_load(log, landing, after=store.merged_loads().get(f"landing_{name}"))
+    store.note_merged(f"landing_{name}", log.agg(F.max("load_id")).first()[0])
+    return landing
+
+
+@spark_job
+def streaming_account_balances(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Account balances kept by a stream over the ledger, laid out by load. Called again with the same
+    ``warehouse``, it goes on with the loads that are new."""
+    store = _warehouse(spark, warehouse)
+    landing = _landed(spark, root, store, "ledger")
+    settlements.start_balance_stream(spark, landing, schemas.schema("ledger", with_load_id=True), store).awaitTermination()
+    return store.read(settlements.BALANCES)
+
+
 @spark_job
 def streaming_tour_state(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Current tour state kept by a stream over the log, laid out by load. Called again with the same
     ``warehouse``, it goes on with the loads that are new."""
-    from tourwise.streaming.state import land_by_load, start_state_stream
+    from tourwise.streaming.state import start_state_stream
     store = _warehouse(spark, warehouse)
     schema = schemas.schema("tours", with_load_id=True)
-    landing, tours = f"{store.root}/landing/tours", read_table(spark, root, "tours")
-    land_by_load(tours, landing, after=store.merged_loads().get("landing_tours"))
-    store.note_merged("landing_tours", tours.agg(F.max("load_id")).first()[0])
+    landing = _landed(spark, root, store, "tours")
     start_state_stream(spark, landing, schema, store, "stage_tours", store.progress_path("tour_state")).awaitTermination()
     return store.read("stage_tours").select(*schema.fieldNames())
 

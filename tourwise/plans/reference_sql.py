@@ -348,6 +348,27 @@ BOOKING_TOUR_DEFAULTS_SQL = _with("accounts", "ledger", "tours") + """SELECT l.r
 FROM accounts_cur a JOIN ledger_cur l ON l.bindrid = a.rid LEFT JOIN tours_cur t ON t.tid = a.operatorid AND t.qid = l.qid
 WHERE l.enabled = 1 AND l.mode = 0 AND l.qid > 0"""
 
+ACCOUNT_STATEMENTS_SQL = _with("accounts", "ledger") + """, entries AS (SELECT a.rid, coalesce(l.money, 0) AS money,
+  CASE WHEN l.mode = 1 THEN 't' WHEN l.mode = 0 AND l.qid > 0 THEN 'b' ELSE 'o' END AS kind, CAST(date_trunc('month', coalesce(l.datetime, l.changed)) AS DATE) AS booked
+  FROM ledger_cur l JOIN accounts_cur a ON a.rid = l.bindrid WHERE l.enabled = 1),
+months AS (SELECT rid, CAST(unnest(generate_series(min(booked), max(booked), INTERVAL 1 MONTH)) AS DATE) AS month FROM entries GROUP BY rid)
+SELECT m.rid AS account_id, m.month, any_value(a.operatorid) AS operator_id, any_value(a.currency) AS currency,
+  coalesce(sum(e.money) FILTER (e.booked < m.month), 0) AS opening_balance, coalesce(sum(e.money) FILTER (e.booked = m.month AND kind = 't'), 0) AS topups,
+  coalesce(sum(e.money) FILTER (e.booked = m.month AND kind = 'b'), 0) AS bookings, coalesce(sum(e.money) FILTER (e.booked = m.month AND kind = 'o'), 0) AS other,
+  coalesce(sum(e.money) FILTER (e.booked <= m.month), 0) AS closing_balance, count(*) FILTER (e.booked = m.month) AS entries
+FROM months m JOIN accounts_cur a USING (rid) JOIN entries e USING (rid) GROUP BY m.rid, m.month"""
+BOOKING_CHARGE_AUDIT_SQL = _with("tours", "accounts", "ledger") + """SELECT * FROM (SELECT t.rid, t.qid, t.tid AS operator_id, count(l.rid) AS charges,
+  coalesce(sum(l.money), 0) AS charged_money, coalesce(t.enabled = 1, false) AND count(l.rid) = 0 AS uncharged, count(l.rid) > 1 AS repeated,
+  coalesce(bool_or(a.operatorid <> t.tid), false) AS other_operator, NOT coalesce(t.enabled = 1, false) AND count(l.rid) > 0 AS deleted_charged
+FROM tours_cur t LEFT JOIN ledger_cur l ON l.qid = t.qid AND l.enabled = 1 AND l.mode = 0 LEFT JOIN accounts_cur a ON a.rid = l.bindrid
+WHERE t.qid > 0 GROUP BY t.rid, t.qid, t.tid, t.enabled) WHERE uncharged OR repeated OR other_operator OR deleted_charged"""
+TOUR_CHANGE_AUDIT_SQL = ("WITH v AS (SELECT * FROM tours QUALIFY row_number() OVER (PARTITION BY rid, changed ORDER BY load_id DESC) = 1),\n"
+  "w AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY changed) AS n FROM v)\n" + "\nUNION ALL ".join(
+  f"""SELECT b.rid, b.changed, '{c}' AS column_name, b."user", CAST(a."{c}" AS VARCHAR) AS old_value, CAST(b."{c}" AS VARCHAR) AS new_value
+  FROM w a JOIN w b ON a.rid = b.rid AND a.n + 1 = b.n WHERE a."{c}" IS DISTINCT FROM b."{c}\"""" for c in schemas.columns("tours") if c not in ("rid", "changed", "user")))
+STREAMING_ACCOUNT_BALANCES_SQL = _with("ledger") + """SELECT a.bindrid AS account_id, coalesce(sum(c.money), 0) AS balance, count(c.rid) AS entries
+FROM (SELECT DISTINCT bindrid FROM ledger WHERE bindrid IS NOT NULL) a LEFT JOIN ledger_cur c ON c.bindrid = a.bindrid AND c.enabled = 1 GROUP BY a.bindrid"""
+
 # Query name -> reference SQL, for the jobs of the same name.
 REFERENCE_SQL: dict[str, str] = {
     "current_state_tours": CURRENT_STATE_TOURS_SQL,
@@ -393,6 +414,10 @@ REFERENCE_SQL: dict[str, str] = {
     "local_change_times": LOCAL_CHANGE_TIMES_SQL,
     "tour_history": TOUR_HISTORY_SQL,
     "org_identity_groups": ORG_IDENTITY_GROUPS_SQL,
+    "account_statements": ACCOUNT_STATEMENTS_SQL,
+    "booking_charge_audit": BOOKING_CHARGE_AUDIT_SQL,
+    "tour_change_audit": TOUR_CHANGE_AUDIT_SQL,
+    "streaming_account_balances": STREAMING_ACCOUNT_BALANCES_SQL,
     "ledger_balance_drift": LEDGER_BALANCE_DRIFT_SQL,
     "leg_sequence_gaps": LEG_SEQUENCE_GAPS_SQL,
     "load_lag_profile": LOAD_LAG_PROFILE_SQL,

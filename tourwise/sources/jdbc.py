@@ -1,6 +1,6 @@
-"""Reading the operational database over JDBC.
+"""Reading the operational database over JDBC, and writing loads to a database.
 
-Three ways in, all lazy DataFrames that executors read in parallel:
+One way out, :func:`append_load`, and three ways in, all lazy DataFrames that executors read in parallel:
 
 * :func:`read_snapshot` — every row of a table (optionally a column subset), split into
   ``num_partitions`` key ranges so each executor opens its own connection and cursor.
@@ -20,9 +20,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from tourwise.functions.temporal import repair_timestamp
 from tourwise.sources.tables import normalise_timestamps
 
 # Rows fetched per round trip by each executor's cursor.
@@ -51,11 +53,13 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str,
 def read_snapshot(spark: SparkSession, url: str, table: str, key: str = "rid",
                   columns: Iterable[str] | None = None, num_partitions: int = 64,
                   fetch_size: int = DEFAULT_FETCH_SIZE,
-                  options: Mapping[str, str] | None = None) -> DataFrame:
+                  options: Mapping[str, str] | None = None, time_columns: Iterable[str] = ()) -> DataFrame:
     """Every row of ``table``, read in ``num_partitions`` ranges of the numeric ``key``.
 
     ``columns`` keeps a fixed column list (the projected snapshot); Spark sends only those columns
     in the ``SELECT`` it issues. Zone-less timestamps become session timestamps as for Parquet.
+    ``time_columns`` come out as timestamps whatever the source stores: text is repaired, and a date
+    without a time is NULL.
     """
     lo, hi = key_bounds(spark, url, table, key, options)
     reader = _reader(spark, url, options, fetch_size).option("dbtable", table)
@@ -65,7 +69,44 @@ def read_snapshot(spark: SparkSession, url: str, table: str, key: str = "rid",
     df = reader.load()
     if columns is not None:
         df = df.select(*[F.col(c) for c in columns])
-    return normalise_timestamps(df)
+    df = normalise_timestamps(df)
+    repaired = {c: F.col(c) if isinstance(df.schema[c].dataType, TimestampType) else repair_timestamp(F.col(c), date_fallback=False)
+                for c in time_columns}
+    return df.withColumns(repaired) if repaired else df
+
+
+def append_load(rows: DataFrame, url: str, table: str, load_id: int, options: Mapping[str, str] | None = None) -> int:
+    """Append ``rows`` to ``table`` of a database as load ``load_id``, and return their number.
+
+    Executors fill a staging table. The database then exchanges the load's rows for the staged ones in one transaction, so a
+    load that is repeated after a stop leaves no row twice. Should the staging table hold more rows than were sent, because a
+    task was repeated after it had already written, the load fails with ``table`` as it was. The first load creates ``table``.
+    """
+    spark, staging = rows.sparkSession, f"{table}_load_{load_id}"
+    sent = Observation()
+    numbered = rows.withColumn("load_id", F.lit(load_id).cast("bigint"))
+    numbered.limit(0).write.jdbc(url, table, mode="append", properties=dict(options or {}))
+    numbered.observe(sent, F.count(F.lit(1)).alias("rows")).write.jdbc(url, staging, mode="overwrite", properties=dict(options or {}))
+
+    quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    columns = ", ".join(quote(c) for c in numbered.columns)
+    properties = spark._jvm.java.util.Properties()
+    for key, value in (options or {}).items():
+        properties.setProperty(key, value)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url, properties)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        statement.executeUpdate(f"DELETE FROM {table} WHERE {quote('load_id')} = {load_id}")
+        stored = statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+        if stored != sent.get["rows"]:
+            raise RuntimeError(f"{staging} holds {stored} rows, but {sent.get['rows']} were sent; load again")
+        statement.executeUpdate(f"DROP TABLE {staging}")
+        connection.commit()
+        return stored
+    finally:
+        connection.rollback()
+        connection.close()
 
 
 def read_query(spark: SparkSession, url: str, sql: str, key: str | None = None,
