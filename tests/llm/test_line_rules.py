@@ -59,6 +59,14 @@ def test_a_host_of_depleted_pages_only(spark):
     assert all(len(row.frequent) == 10 and not row.kept for row in found.values())
 
 
+def test_pages_with_next_to_nothing_of_their_own(spark):
+    """A footer of 960 words; own text decides, not its share of the page."""
+    footer = prose(960, 1) + "\n"
+    for own in (36, 60):
+        found = judged(spark, [footer + prose(own, 100 + k) for k in range(60)])
+        assert all(len(row.frequent) == 40 and not row.kept for row in found.values())
+
+
 def test_copies_of_one_page_do_not_hide_a_footer(spark):
     footer = "Imprint and terms of our little shop\n"
     found = judged(spark, [footer + prose(80, k) for k in range(50)] + [footer + prose(80, 0)] * 2000)

@@ -45,9 +45,19 @@ def test_values_of_letters_and_passphrases():
     assert secrets.redact("DB_PWD=correcthorsebattery") == "DB_PWD=[secret]"
 
 
+def test_aligned_and_typed_assignments():
+    assert named(f'db_pwd{" " * 15}={" " * 15}"Tr0ub4dor&3xyz"') == ["Tr0ub4dor&3xyz"]
+    assert named("very_long_" * 40 + 'db_pwd = "Tr0ub4dor&3xyz"') == named("db_pwd_" + "very_long_" * 40 + '= "Tr0ub4dor&3xyz"') == ["Tr0ub4dor&3xyz"]
+    assert named('title: str = "Quarterly-report-2024"\ndb_pwd: str = "Tr0ub4dor&3xyz"\ndef connect(password: str): ...') == ["Tr0ub4dor&3xyz"]
+    assert named('db_pwd: Optional[str] | None = "Tr0ub4dor&3xyz"; const clientSecret?: string = `q8Zt-41mPx!7`') == ["Tr0ub4dor&3xyz", "q8Zt-41mPx!7"]
+    assert named("db_pwd = \"\"\"Tr0ub4dor&3xyz\"\"\"\napi_secret := '''q8Zt-41mPx!7'''") == ["Tr0ub4dor&3xyz", "q8Zt-41mPx!7"]
+    assert named("user: somebody, password=Tr0ub4dor&3xyz") == named("login: password = Tr0ub4dor&3xyz") == ["Tr0ub4dor&3xyz"]
+
+
 def test_long_texts_take_linear_time():
     start = time.perf_counter()
-    for text in ("a" * 400_000, "a=" * 200_000, '"' * 400_000, "a = b\n" * 50_000, "password " * 50_000, "x" * 200_000 + "=" * 200_000):
+    for text in ("a" * 400_000, "a=" * 200_000, '"' * 400_000, "a = b\n" * 50_000, "password " * 50_000, "x" * 200_000 + "=" * 200_000,
+                 "a" + " " * 200_000 + "=" + " " * 200_000, ("a!" + " " * 50 + "=") * 8000, 'a=\"\"\"' * 80_000, "a=`" * 130_000, "a: b[" * 80_000, "a: b | " * 60_000):
         secrets.secrets(text)
     assert time.perf_counter() - start < 20
 

@@ -22,10 +22,12 @@ from tourwise.sources.sinks import written
 SYMBOLS = "#*$%&|<>"
 #: Looks of a line: the window hashes nearest to these marks, which lie evenly among all hashes. Lines that share one are alike.
 MARKS = [(k << 61) - (1 << 63) for k in range(8)]
-#: Share of a document's characters below which text of its own is taken for the edits of a copy.
-OWN_SHARE = 0.05
-#: Low bits of a window's key that hold its position: room for 67 million words in a text.
-POSITION_BITS = 26
+#: Share of a document's characters below which text of its own is taken for the edits of a copy, unless there are long lines
+#: without any likeness. Light edits leave a long line some, so a smaller share and a paragraph's worth of characters suffice there.
+OWN_SHARE, OWN_LINES_SHARE, OWN_LINES_CHARS = 0.05, 0.01, 120
+LONG_LINE = 60
+#: Low bits of a window's key that hold its position: room for more words than a text can have.
+POSITION_BITS = 31
 POSITION_MASK = (1 << POSITION_BITS) - 1
 
 
@@ -118,16 +120,19 @@ def copy_groups(texts: DataFrame) -> DataFrame:
     looks = F.array_distinct(F.flatten(F.transform("lines", lambda x: x["looks"])))
     shared = written(texts.select("host", F.explode(looks).alias("look")).groupBy(_of_host(F.col("look")).alias("look"))
                      .agg(F.count("*").alias("n")).where("n > 1"), "shared-looks")
-    lines = (texts.select("row", "host", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("total"), F.posexplode("lines").alias("at", "x"))
-             .select("row", "total", "at", "x.chars", "host", F.explode("x.looks").alias("look")).withColumn("look", _of_host(F.col("look"))).drop("host")
+    in_long = lambda chars: F.when(chars >= LONG_LINE, chars).otherwise(0)
+    chars_of = lambda of: F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + of(x["chars"]))
+    lines = (texts.select("row", "host", chars_of(lambda chars: chars).alias("total"), chars_of(in_long).alias("in_long"), F.posexplode("lines").alias("at", "x"))
+             .select("row", "total", "in_long", "at", "x.chars", "host", F.explode("x.looks").alias("look")).withColumn("look", _of_host(F.col("look"))).drop("host")
              .join(small(shared), "look")
-             .groupBy("row", "total", "at", "chars").agg(F.max(F.struct("n", "look")).alias("best"), F.collect_list("look").alias("looks")))
-    docs = lines.groupBy("row", "total").agg(F.sort_array(F.collect_list(F.struct("best.n", "best.look", "chars", "looks"))).alias("lines"), F.sum("chars").alias("shared"))
+             .groupBy("row", "total", "in_long", "at", "chars").agg(F.max(F.struct("n", "look")).alias("best"), F.collect_list("look").alias("looks")))
+    docs = lines.groupBy("row", "total", "in_long").agg(F.sort_array(F.collect_list(F.struct("best.n", "best.look", "chars", "looks"))).alias("lines"), F.sum("chars").alias("shared"), F.sum(in_long(F.col("chars"))).alias("shared_in_long"))
+    own_lines = F.col("in_long") - F.col("shared_in_long") >= F.greatest(F.lit(OWN_LINES_CHARS), OWN_LINES_SHARE * F.col("total"))
     # How many documents share the rarest lines, of which there must be more than edits leave.
     start = F.struct((F.col("total") - F.col("shared")).alias("chars"), F.lit(0).cast("long").alias("n"))
     rarest = F.aggregate("lines", start, lambda a, x: F.struct(
         (a["chars"] + x["chars"]).alias("chars"), F.when(a["chars"] < OWN_SHARE * F.col("total"), x["n"]).otherwise(a["n"]).alias("n")))["n"]
-    of_group = _with(rarest, lambda most: F.when(most > 0, F.filter("lines", lambda x: x["n"] <= 2 * most)))
+    of_group = _with(rarest, lambda most: F.when((most > 0) & ~own_lines, F.filter("lines", lambda x: x["n"] <= 2 * most)))
     docs = written(docs.select("row", of_group.alias("lines")), "copies").where("lines is not null")
     docs = docs.select("row", F.array_max("lines").alias("top"), F.flatten("lines.looks").alias("looks"))
     names = docs.select("top", F.explode("looks").alias("look")).groupBy("look").agg(F.max(F.struct("top.n", "top.look"))["look"].alias("name")).where("look <> name")

@@ -27,12 +27,15 @@ ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX_DIGITS, HEX_RUN, LEAST_HEX = frozenset("0123456789abcdef"), re.compile("[0-9a-f]*"), 32
 
-#: An assignment sign with its value: a quoted literal, a number or another name. It starts with one of two characters, for
-#: which texts are searched much faster than for names.
-VALUE = re.compile(r"""(?::=|=>|=(?!=)|:(?![:/]))[ \t]{0,8}(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"'`,;(){}\[\]<>]++))""")
-#: The name that ends where the sign begins; of a name longer than ``NAME_CHARS`` its end counts.
-TARGET = re.compile(r"""([A-Za-z_$][\w.$-]*+)["'\]]{0,2}[ \t]{0,8}\Z""")
-NAME_CHARS = 200
+#: An assignment sign with its value: a literal in one of five kinds of quotes, a number or another name. It starts with one
+#: of two characters, for which texts are searched much faster than for names.
+VALUE = re.compile(r"""(?xs) (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+ (?:
+    \"{3} ((?: [^"\\] | \\. | "(?!"") )*+) \"{3} | \'{3} ((?: [^'\\] | \\. | '(?!'') )*+) \'{3} | ` ((?: [^`\\] | \\. )*+) ` |
+    " ((?: [^"\\\n] | \\. )*+) " | ' ((?: [^'\\\n] | \\. )*+) ' | ([^\s"'`,;(){}\[\]<>]++) )""")
+UNQUOTED = 6
+#: What may follow the first word of a type between it and the sign: ``name: list[str] | None = ...``.
+REST_OF_TYPE = re.compile(r"(?:\[[^\n=]*\]|<[^\n=]*>)?[ \t]*+(?:\|[ \t]*+[\w.\[\]]++[ \t]*+)*+")
+NAME_START = re.compile("[A-Za-z_$]")
 NAME = re.compile(r"[A-Za-z_$][\w.$-]*")
 #: How far a part of a target name points to a secret, from 0 to 1.
 SENSITIVE = {
@@ -75,11 +78,42 @@ def hex_runs(text: str) -> Iterator[tuple[int, int]]:
                 yield start, end
 
 
+def target_of(text: str, end: int) -> str | None:
+    """The name that ends before the sign at ``end``. Signs have separate names and blanks before them, so a text takes linear time."""
+    while end and text[end - 1] in " \t":
+        end -= 1
+    for _ in range(2):
+        if end and text[end - 1] in "\"'`]?":
+            end -= 1
+    start = end
+    while start and (text[start - 1].isalnum() or text[start - 1] in "_.$-"):
+        start -= 1
+    first = NAME_START.search(text, start, end)
+    return first and text[first.start():end]
+
+
 def assignments(text: str) -> Iterator[tuple[str, int, int, str, bool]]:
-    """Every assignment as name, start and end of its value, the value, and whether it is quoted."""
+    """Every assignment as name, start and end of its value, the value, and whether it is quoted.
+
+    Of ``name: type = value`` the type is neither a value nor, unless it sounds like a secret itself, a name.
+    """
+    typed = None
     for m in VALUE.finditer(text):
-        if name := TARGET.search(text[max(0, m.start() - NAME_CHARS):m.start()]):
-            yield name[1], m.start(m.lastindex), m.end(m.lastindex), m[m.lastindex], m.lastindex < 3
+        name = target_of(text, m.start())
+        value = (*m.span(m.lastindex), m[m.lastindex], m.lastindex < UNQUOTED)
+        if typed and m[0][0] == "=" and REST_OF_TYPE.fullmatch(text, typed[2], m.start()):
+            yield typed[0], *value
+            if name_score(typed[3]) and name:
+                yield name, *value
+            typed = None
+            continue
+        if typed:
+            yield typed
+        typed = (name, *value) if name and m.lastindex == UNQUOTED and m[0][0] == ":" and m[0][1] != "=" else None
+        if name and not typed:
+            yield name, *value
+    if typed:
+        yield typed
 
 
 def named_secrets(text: str) -> set[tuple[int, int]]:
