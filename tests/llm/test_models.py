@@ -26,23 +26,74 @@ def test_every_token_is_a_training_target():
         assert sorted(np.concatenate([pseudo_likelihood.masked(n, k, rounds) for k in range(rounds)])) == list(range(n))
 
 
-def test_probabilities_of_all_tokens_sum_to_one():
-    counts = np.random.default_rng(1).integers(0, 1000, pseudo_likelihood.VOCABULARY)
+def some_model(n_words, seed=2):
+    counts = np.zeros(pseudo_likelihood.HASHED, np.int64)
+    r = np.random.default_rng(seed)
+    counts[r.choice(len(counts), n_words, replace=False)] = r.zipf(1.3, n_words).clip(1, 10**6)
     model = pseudo_likelihood.first_model(counts)
-    sides = np.array([[3], [9], [0], [100]])
-    _, logs = pseudo_likelihood._forward(pseudo_likelihood._named(model.weights), sides)
-    assert abs(np.exp(logs[0][model.class_of] + model.log_in_class).sum() + np.exp(logs[0][0]) - 1) < 1e-3
+    return pseudo_likelihood.Model(model.rank, model.tree, model.weights + r.normal(0, 0.3, len(model.weights)))
+
+
+def by_hand(model, words):
+    """Sum over the words of a document, each looked up in the tree by itself."""
+    net, total = pseudo_likelihood._named(model.weights), 0.0
+    context = [0, 0, *(1 + int(pseudo_likelihood._shared(np.array([w]), pseudo_likelihood.WORD_VECTORS - 2)[0]) for w in words), 0, 0]
+    for k, word in enumerate(words):
+        beside = [context[k], context[k + 1], context[k + 3], context[k + 4]]
+        hidden = np.tanh(net["hidden_bias"] + sum(net["context"][side * pseudo_likelihood.WORD_VECTORS + c] for side, c in enumerate(beside)))
+        node = 0
+        while node >= 0 and len(model.tree.split):
+            right = int(word >= model.tree.split[node])
+            odds = hidden @ net["node"][model.tree.vector[node]] + model.tree.prior[node]
+            total -= np.log1p(np.exp(-odds if right else odds))
+            node = model.tree.below[node, right]
+    return total
+
+
+def test_scores_match_a_plain_loop():
+    model, r = some_model(3000), np.random.default_rng(3)
+    docs = [r.integers(0, 3001, n).astype(np.int32) for n in (0, 1, 2, 7, 0, 300)]
+    assert np.allclose(pseudo_likelihood.log_likelihoods(model, docs), [by_hand(model, doc) for doc in docs], rtol=1e-5)
+
+
+def test_probabilities_of_all_words_sum_to_one():
+    for n in (0, 1, 2, 700):
+        model = some_model(n)
+        # The middle one of three words, with the others fixed.
+        logs = [by_hand(model, [0, word, 0]) - by_hand(model, [0, 0, 0]) for word in range(2)] if n else [0]
+        assert np.isfinite(logs).all()
+        hidden = np.tile(np.random.default_rng(n).normal(0, 1, pseudo_likelihood.HIDDEN), (n + 1, 1))
+        cell, odds, right = pseudo_likelihood._odds(model.tree, pseudo_likelihood._named(model.weights), hidden, np.arange(n + 1))
+        each = np.bincount(cell // pseudo_likelihood.NODE_VECTORS, -np.log1p(np.exp(np.where(right, -odds, odds))), n + 1)
+        assert abs(np.exp(each).sum() - 1) < 1e-4
+
+
+def test_a_fresh_model_knows_the_frequencies():
+    counts = np.zeros(pseudo_likelihood.HASHED, np.int64)
+    counts[[5, 6, 7, 9]] = [50, 30, 15, 4]
+    model = pseudo_likelihood.first_model(counts)
+    likely = [pseudo_likelihood.log_likelihoods(model, [np.array([model.rank[k]])])[0] for k in (5, 6, 7, 9, 1000)]
+    assert np.allclose(np.exp(likely), [0.5, 0.3, 0.15, 0.04, 0.01], atol=1e-4)
+
+
+def test_the_place_of_a_rare_word_matters(spark):
+    """Made-up corpus in which two equally rare words stand in different company."""
+    corpus = [f"the old {'quartz lamp' if k % 2 else 'velvet coat'} was sold today " * 9 + prose(40, k, 3000) for k in range(1500)]
+    model = pseudo_likelihood.train(documents(spark, corpus))
+    texts = ["the old quartz lamp was sold today", "the old velvet lamp was sold today"]
+    right, swapped = (row.log_likelihood for row in pseudo_likelihood.score_documents(documents(spark, texts), model).orderBy("doc_id").collect())
+    assert right > swapped + 0.1
 
 
 def test_slopes_match_differences():
-    model = pseudo_likelihood.first_model(np.arange(pseudo_likelihood.VOCABULARY))
-    r = np.random.default_rng(2)
-    sides, targets = r.integers(0, 128, (4, 50)), r.integers(0, 128, 50)
-    loss = lambda w: -pseudo_likelihood._forward(pseudo_likelihood._named(w), sides)[1][np.arange(50), targets].mean()
+    model, r = some_model(500), np.random.default_rng(2)
+    words = r.integers(0, 501, 50)
+    sides = pseudo_likelihood._sides(pseudo_likelihood._padded(words), np.arange(50))
+    loss = lambda w: -pseudo_likelihood.log_likelihoods(pseudo_likelihood.Model(model.rank, model.tree, w), [words])[0] / 50
     weights, squares = model.weights.astype(float), np.zeros(len(model.weights))
     before = weights.copy()
-    pseudo_likelihood.train_step(weights, squares, sides, targets)
-    for k in np.argsort(-squares)[:5]:
+    pseudo_likelihood.train_step(weights, squares, model.tree, sides, words)
+    for k in [*np.argsort(-squares)[:5], *np.flatnonzero(squares)[:3]]:
         step = np.zeros(len(before))
         step[k] = 1e-5
         assert abs(((loss(before + step) - loss(before - step)) / 2e-5) ** 2 - squares[k]) < 1e-3 * squares[k] + 1e-12

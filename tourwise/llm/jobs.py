@@ -23,8 +23,7 @@ def tokenizer_file(name: str) -> str:
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a network trained on all of them."""
-    docs = _read(spark, root, "documents")
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train(docs))
+    return pseudo_likelihood.train_and_score(_read(spark, root, "documents"))
 
 
 def line_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,14 @@
 A small numpy network predicts every token from the tokens on both sides of it. The sum of the
 conditional log-probabilities of all tokens is the document's pseudo-log-likelihood.
 
-Tokens are words, hashed into a vocabulary of fixed size. Its probabilities factor through classes:
-p(token | context) = p(class | context) * p(token | class). The network gives the first factor; the second
-comes from counts over the whole corpus. Frequent tokens are classes of their own, and the others share
-classes by frequency. Training runs where the data is: each round, every partition trains from the same
-weights on its share of the positions, and the weights are averaged by the number of positions.
+Tokens are words, numbered by frequency. They are the leaves of a binary tree that halves the corpus's tokens at every
+node, so a frequent word takes few steps and a rare one some twenty. At each node the context decides between left and right:
+by how the corpus divides there, and by a vector of the node. So every word is predicted from its context, and the
+probabilities of all words add up to one. Nodes near the root and frequent words have vectors of their own, others share
+some by their number.
+
+Training runs where the data is: each round, every partition trains from the same weights on its share of the positions,
+and the weights are averaged by the number of positions.
 """
 
 from __future__ import annotations
@@ -22,25 +25,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourwise.llm.common import Remembered, slices, words_of
+from tourwise.sources.sinks import written
 
-VOCABULARY = 1 << 18
-CLASSES = 128
-#: Tokens with a class of their own; class 0 stands for the outside of a document.
-OWN_CLASS = 96
-HIDDEN = 32
+#: Numbers that words are hashed to. Beyond some millions of distinct words, which the driver could not hold, some share one.
+HASHED = 1 << 22
+#: Vectors of context words (0 stands for the outside of a document) and of nodes; half of each are shared.
+WORD_VECTORS, NODE_VECTORS = 1024, 256
+HIDDEN = 24
 #: Tokens on each side that the network sees.
 WINDOW = 2
 SIDES = [*range(-WINDOW, 0), *range(1, WINDOW + 1)]
-TRAINED_AT_A_TIME, SCORED_AT_A_TIME = 512, 8192
-SHAPES = {"context": (len(SIDES), CLASSES, HIDDEN), "hidden_bias": (HIDDEN,), "output": (HIDDEN, CLASSES), "output_bias": (CLASSES,)}
+TRAINED_AT_A_TIME, SCORED_AT_A_TIME = 2048, 2048
+SHAPES = {"context": (len(SIDES) * WORD_VECTORS, HIDDEN), "hidden_bias": (HIDDEN,), "node": (NODE_VECTORS, HIDDEN)}
+ROOT, LEAF = 0, -1
+
+
+@dataclass
+class Tree:
+    """Node ``k`` divides the words, in order of frequency, before word ``split[k]``.
+
+    ``below`` has the nodes to the left and right, ``prior`` the log-odds of the right side in the corpus, ``vector`` the number
+    of the node's vector.
+    """
+
+    split: np.ndarray
+    below: np.ndarray
+    prior: np.ndarray
+    vector: np.ndarray
 
 
 @dataclass
 class Model:
-    """``class_of`` and ``log_in_class`` by token; ``weights`` of the network, one after the other."""
+    """``rank`` gives each hashed number its place by frequency; ``weights`` are those of the network, one after the other."""
 
-    class_of: np.ndarray
-    log_in_class: np.ndarray
+    rank: np.ndarray
+    tree: Tree
     weights: np.ndarray
 
 
@@ -50,64 +69,119 @@ def _named(weights: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(weights, ends[:-1]))}
 
 
+def build_tree(counts: np.ndarray) -> Tree:
+    """Tree over words with these counts, which fall; level by level each range of words is cut where half of its tokens are."""
+    mass = np.concatenate([[0], np.cumsum(counts, dtype=float)])
+    first, last = (np.array([end] if len(counts) > 1 else [], int) for end in (0, len(counts)))
+    splits, belows, priors, n_nodes = [], [], [], 0
+    while len(first):
+        half = (mass[first] + mass[last]) / 2
+        cut = np.searchsorted(mass, half)
+        cut -= half - mass[cut - 1] < mass[cut] - half
+        cut = np.clip(cut, first + 1, last - 1)
+        splits.append(cut)
+        priors.append(np.log((mass[last] - mass[cut]) / (mass[cut] - mass[first])))
+        starts, ends = np.stack([first, cut], axis=1).ravel(), np.stack([cut, last], axis=1).ravel()
+        inner = ends - starts > 1
+        n_nodes += len(cut)
+        belows.append(np.where(inner, n_nodes + np.cumsum(inner) - 1, LEAF).reshape(-1, 2))
+        first, last = starts[inner], ends[inner]
+    split, below, prior = (np.concatenate([empty, *levels]) for empty, levels in (
+        (np.zeros(0, np.int32), splits), (np.zeros((0, 2), np.int32), belows), (np.zeros(0), priors)))
+    return Tree(split.astype(np.int32), below.astype(np.int32), prior.astype(np.float32), _shared(np.arange(n_nodes), NODE_VECTORS))
+
+
 def first_model(counts: np.ndarray) -> Model:
-    """Classes and a fresh network from the counts of all tokens; tokens never seen count as seen once."""
-    counts = np.maximum(counts, 1).astype(float)
-    order = np.argsort(-counts, kind="stable")
-    class_of = np.empty(len(counts), np.uint8)
-    class_of[order[:OWN_CLASS]] = np.arange(1, OWN_CLASS + 1)
-    mass = np.cumsum(counts[order[OWN_CLASS:]])
-    shared = CLASSES - OWN_CLASS - 1
-    class_of[order[OWN_CLASS:]] = OWN_CLASS + 1 + np.minimum(mass / mass[-1] * shared, shared - 1).astype(int)
-    in_class = np.bincount(class_of, counts, CLASSES)
+    """A fresh network, which knows no more than how often each hashed number occurs. Those never seen are one rare word."""
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.full(len(counts), len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
     weights = np.random.default_rng(0).normal(0, 0.1, sum(np.prod(s) for s in SHAPES.values())).astype(np.float32)
-    _named(weights)["output_bias"][:] = np.log((in_class + 1) / (in_class.sum() + CLASSES))
-    return Model(class_of, np.log(counts / in_class[class_of]).astype(np.float32), weights)
+    _named(weights)["node"][:] = 0
+    return Model(rank, build_tree(np.append(counts[order], 1)), weights)
 
 
-def count_tokens(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each token occurs in all of ``docs``; the result has the size of the vocabulary."""
-    token = F.xxhash64("word").bitwiseAND(F.lit(VOCABULARY - 1)).cast("int")
-    found = docs.select(F.explode(words_of(F.col(text))).alias("word")).groupBy(token.alias("token")).agg(F.count("*").alias("n")).toArrow()
-    counts = np.zeros(VOCABULARY, np.int64)
-    counts[found["token"].to_numpy()] = found["n"].to_numpy()
+def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """How often each hashed number occurs in all of ``docs``."""
+    number = F.xxhash64("word").bitwiseAND(F.lit(HASHED - 1)).cast("int")
+    found = docs.select(F.explode(words_of(F.col(text))).alias("word")).groupBy(number.alias("number")).agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(HASHED, np.int64)
+    counts[found["number"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
-NUMBERS = Remembered(lambda word: xxhash.xxh64_intdigest(word, 42) & (VOCABULARY - 1))
+NUMBERS = Remembered(lambda word: xxhash.xxh64_intdigest(word, 42) & (HASHED - 1))
+
+
+def number_words(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id`` and ``words`` of every row: the words of its text, numbered by frequency, as 32-bit integers in a binary value."""
+    schema = docs.select(F.col(id).alias("id"), F.lit(b"").alias("words")).schema
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            split = [(text or "").encode().split() for text in batch.column(1).to_pylist()]
+            words = [model.rank[np.fromiter(map(NUMBERS.__getitem__, words), np.int32, len(words))].tobytes() for words in split]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["id", "words"])
+    return docs.select(F.col(id), F.col(text)).mapInArrow(of, schema).withColumnRenamed("id", id)
+
+
+def _numbered(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(words, np.int32) for words in batch.column("words").to_pylist()]
 
 
-def tokens(text: str | None) -> np.ndarray:
-    """Numbers of the words of a text."""
-    words = (text or "").encode().split()
-    return np.fromiter(map(NUMBERS.__getitem__, words), np.int32, len(words))
+def _shared(number: np.ndarray, vectors: int) -> np.ndarray:
+    """Vector of each number: its own in the first half, one of the second half for greater numbers."""
+    half, number = vectors // 2, np.asarray(number, np.int64)
+    return np.where(number < half, number, half + (number * 0x9E3779B1 >> 12) % half)
 
 
-def _sides(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Classes on both sides of positions ``at``; ``classes`` has ``WINDOW`` zeros at either end."""
-    return np.stack([classes[at + WINDOW + k] for k in SIDES])
+def _padded(words: np.ndarray) -> np.ndarray:
+    """Context vectors of a document's words, with the outside of the document around them."""
+    return np.pad(1 + _shared(words, WORD_VECTORS - 2), WINDOW)
 
 
-def _forward(net: dict[str, np.ndarray], sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probabilities of all classes."""
-    hidden = np.tanh(sum(table[side] for table, side in zip(net["context"], sides)) + net["hidden_bias"])
-    scores = hidden @ net["output"] + net["output_bias"]
-    scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+def _sides(context: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Context vectors on both sides of positions ``at`` of a padded document, one row for each side."""
+    return np.stack([k * WORD_VECTORS + context[at + WINDOW + side] for k, side in enumerate(SIDES)])
 
 
-def train_step(weights: np.ndarray, squares: np.ndarray, sides: np.ndarray, targets: np.ndarray, rate: float = 0.05) -> None:
+def _hidden(net: dict[str, np.ndarray], sides: np.ndarray) -> np.ndarray:
+    return np.tanh(sum(net["context"][side] for side in sides) + net["hidden_bias"])
+
+
+def paths(tree: Tree, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All steps from the root to ``words``: position in ``words``, node, and whether it goes right. Levels follow one another."""
+    at = np.arange(len(words)) if len(tree.split) else np.zeros(0, np.int64)
+    node, steps = np.full(len(at), ROOT, np.int32), []
+    while len(at):
+        right = words[at] >= tree.split[node]
+        steps.append((at, node, right))
+        node = tree.below[node, right.view(np.int8)]
+        inner = node != LEAF
+        at, node = at[inner], node[inner]
+    return tuple(np.concatenate(part) for part in zip(*steps)) if steps else (at, node, at > 0)
+
+
+def _odds(tree: Tree, net: dict[str, np.ndarray], hidden: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All steps to ``words``: cell in a table of words by node vectors, log-odds of going right, and whether it does."""
+    at, node, right = paths(tree, words)
+    cell = at * NODE_VECTORS + tree.vector[node]
+    return cell, (hidden @ net["node"].T).ravel()[cell] + tree.prior[node], right
+
+
+def train_step(weights: np.ndarray, squares: np.ndarray, tree: Tree, sides: np.ndarray, words: np.ndarray, rate: float = 0.1) -> None:
     """One Adagrad step on masked positions, in place."""
     net, slope = _named(weights), np.zeros_like(weights)
-    hidden, logs = _forward(net, sides)
-    error = np.exp(logs)
-    error[np.arange(len(targets)), targets] -= 1
-    error /= len(targets)
-    down = (error @ net["output"].T) * (1 - hidden ** 2)
     slopes = _named(slope)
-    slopes["output"][:], slopes["output_bias"][:], slopes["hidden_bias"][:] = hidden.T @ error, error.sum(axis=0), down.sum(axis=0)
-    for table, side in zip(slopes["context"], sides):
-        table[:] = (side == np.arange(CLASSES)[:, None]).astype(np.float32) @ down
+    hidden = _hidden(net, sides)
+    cell, odds, right = _odds(tree, net, hidden, words)
+    error = np.bincount(cell, (1 / (1 + np.exp(-odds)) - right) / len(words), len(words) * NODE_VECTORS).reshape(-1, NODE_VECTORS).astype(weights.dtype)
+    slopes["node"][:] = error.T @ hidden
+    down = (error @ net["node"]) * (1 - hidden ** 2)
+    slopes["hidden_bias"][:] = down.sum(axis=0)
+    rows = sides.ravel()
+    for k in range(HIDDEN):
+        slopes["context"][:, k] = np.bincount(rows, np.tile(down[:, k], len(sides)), len(sides) * WORD_VECTORS)
     squares += slope ** 2
     weights -= rate * slope / (np.sqrt(squares) + 1e-6)
 
@@ -118,56 +192,64 @@ def masked(n_tokens: int, offset: int, rounds: int) -> np.ndarray:
 
 
 def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> Model:
-    """Count all tokens of ``docs`` and train the network on every token, in ``rounds`` passes over every document."""
-    model = first_model(count_tokens(docs, text))
+    """Count all words of ``docs`` and train the network on every token, in ``rounds`` passes over every document.
+
+    Null and empty texts add nothing, and repeated rows count each time. Without any words the model knows one rare word.
+    """
+    model = first_model(count_words(docs, text))
+    return fit(model, written(number_words(docs.select(F.lit(0).alias("row"), F.col(text).alias("text")), model, "row"), "numbered-words"), rounds)
+
+
+def fit(model: Model, numbered: DataFrame, rounds: int = 2) -> Model:
+    """The model after training on the documents of :func:`number_words`."""
     for offset in range(rounds):
         def of(batches: Iterator[pa.RecordBatch], model=model, offset=offset) -> Iterator[pa.RecordBatch]:
             weights, squares, trained = model.weights.copy(), np.zeros_like(model.weights), 0
             sides, targets, waiting = [], [], 0
             for batch in slices(batches):
-                for doc in batch.column(0).to_pylist():
-                    classes = np.pad(model.class_of[tokens(doc)], WINDOW)
-                    at = masked(len(classes) - 2 * WINDOW, offset, rounds)
-                    sides.append(_sides(classes, at)), targets.append(classes[at + WINDOW])
+                for words in _numbered(batch):
+                    at = masked(len(words), offset, rounds)
+                    sides.append(_sides(_padded(words), at)), targets.append(words[at])
                     waiting += len(at)
                     if waiting >= 16 * TRAINED_AT_A_TIME:
-                        _steps(weights, squares, sides, targets)
+                        _steps(model, weights, squares, sides, targets)
                         trained, sides, targets, waiting = trained + waiting, [], [], 0
             if waiting:
-                _steps(weights, squares, sides, targets)
+                _steps(model, weights, squares, sides, targets)
             if trained + waiting:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights.astype(float) * (trained + waiting)),
                                                   pa.array(np.full(len(weights), float(trained + waiting)))], ["at", "weighted", "n"])
-        mean = (docs.select(text).mapInArrow(of, "at int, weighted double, n double").groupBy("at")
+        mean = (numbered.select("words").mapInArrow(of, "at int, weighted double, n double").groupBy("at")
                 .agg((F.sum("weighted") / F.sum("n")).alias("weight")).toArrow())
         weights = model.weights.copy()
         weights[mean["at"].to_numpy()] = mean["weight"].to_numpy()
-        model = Model(model.class_of, model.log_in_class, weights)
+        model = Model(model.rank, model.tree, weights)
     return model
 
 
-def _steps(weights: np.ndarray, squares: np.ndarray, sides: list[np.ndarray], targets: list[np.ndarray]) -> None:
+def _steps(model: Model, weights: np.ndarray, squares: np.ndarray, sides: list[np.ndarray], targets: list[np.ndarray]) -> None:
     """Train on gathered positions in an order that mixes documents."""
     side, target = np.concatenate(sides, axis=1), np.concatenate(targets)
     order = np.random.default_rng(len(target)).permutation(len(target))
     for k in range(0, len(order), TRAINED_AT_A_TIME):
         part = order[k:k + TRAINED_AT_A_TIME]
-        train_step(weights, squares, side[:, part], target[part])
+        train_step(weights, squares, model.tree, side[:, part], target[part])
 
 
 def log_likelihoods(model: Model, docs: list[np.ndarray]) -> np.ndarray:
-    """Pseudo-log-likelihood of each document, 0 for those without tokens."""
-    net, sizes = _named(model.weights), np.array([len(t) for t in docs])
+    """Pseudo-log-likelihood of each document, given as numbered words; 0 for those without."""
+    net, sizes = _named(model.weights), np.array([len(words) for words in docs], np.int64)
     # Documents lie in a row with the outside between them.
-    padded = np.concatenate([np.pad(model.class_of[t], WINDOW) for t in docs])
-    starts = np.cumsum(sizes + 2 * WINDOW) - sizes - 2 * WINDOW
-    at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-    logs = np.concatenate([np.zeros(0, np.float32), *(model.log_in_class[t] for t in docs)]).astype(float)
-    for k in range(0, len(at), SCORED_AT_A_TIME):
-        part = at[k:k + SCORED_AT_A_TIME]
-        _, of_class = _forward(net, _sides(padded, part))
-        logs[k:k + SCORED_AT_A_TIME] += of_class[np.arange(len(part)), padded[part + WINDOW]]
-    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+    context = np.concatenate([np.zeros(0, np.int64), *map(_padded, docs)])
+    words = np.concatenate([np.zeros(0, np.int32), *docs])
+    position = np.arange(len(words)) + np.repeat(2 * WINDOW * np.arange(len(docs)), sizes)
+    logs = np.zeros(len(words))
+    for k in range(0, len(words), SCORED_AT_A_TIME):
+        part = slice(k, k + SCORED_AT_A_TIME)
+        hidden = _hidden(net, _sides(context, position[part]))
+        cell, odds, right = _odds(model.tree, net, hidden, words[part])
+        logs[part] = np.bincount(cell // NODE_VECTORS, -np.log1p(np.exp(np.where(right, -odds, odds))), len(hidden))
+    return np.bincount(np.repeat(np.arange(len(docs)), sizes), logs, len(docs))
 
 
 def score_documents(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,12 +257,23 @@ def score_documents(docs: DataFrame, model: Model, id: str = "doc_id", text: str
 
     Null and empty texts have no tokens, a sum of 0 and no mean.
     """
-    schema = docs.select(F.col(id).alias("id"), F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_likelihood")).schema
+    return _scored(number_words(docs, model, id, text), model, id)
+
+
+def train_and_score(docs: DataFrame, id: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
+    """:func:`score_documents` of a corpus under a model trained on it, for which its words are numbered only once."""
+    model = first_model(count_words(docs, text))
+    numbered = written(number_words(docs, model, id, text), "numbered-words")
+    return _scored(numbered, fit(model, numbered, rounds), id)
+
+
+def _scored(numbered: DataFrame, model: Model, id: str) -> DataFrame:
+    schema = numbered.select(F.col(id).alias("id"), F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_likelihood")).schema
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [tokens(t) for t in batch.column(1).to_pylist()]
+            found = _numbered(batch)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in found], pa.int64()), pa.array(log_likelihoods(model, found), pa.float64())],
                                              ["id", "n_tokens", "log_likelihood"])
-    return (docs.select(F.col(id), F.col(text)).mapInArrow(of, schema)
+    return (numbered.mapInArrow(of, schema)
             .withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))).withColumnRenamed("id", id))
