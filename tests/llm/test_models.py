@@ -31,7 +31,7 @@ def some_model(n_words, seed=2):
     r = np.random.default_rng(seed)
     counts[r.choice(len(counts), n_words, replace=False)] = r.zipf(1.3, n_words).clip(1, 10**6)
     model = pseudo_likelihood.first_model(counts)
-    return pseudo_likelihood.Model(model.rank, model.tree, model.weights + r.normal(0, 0.3, len(model.weights)))
+    return pseudo_likelihood.Model(model.words, model.tree, model.weights + r.normal(0, 0.3, len(model.weights)))
 
 
 def by_hand(model, words):
@@ -63,7 +63,7 @@ def test_probabilities_of_all_words_sum_to_one():
         logs = [by_hand(model, [0, word, 0]) - by_hand(model, [0, 0, 0]) for word in range(2)] if n else [0]
         assert np.isfinite(logs).all()
         hidden = np.tile(np.random.default_rng(n).normal(0, 1, pseudo_likelihood.HIDDEN), (n + 1, 1))
-        cell, odds, right = pseudo_likelihood._odds(model.tree, pseudo_likelihood._named(model.weights), hidden, np.arange(n + 1))
+        cell, odds, right = pseudo_likelihood.Paths(model.tree, np.arange(n + 1)).odds(pseudo_likelihood._named(model.weights), hidden, slice(None))
         each = np.bincount(cell // pseudo_likelihood.NODE_VECTORS, -np.log1p(np.exp(np.where(right, -odds, odds))), n + 1)
         assert abs(np.exp(each).sum() - 1) < 1e-4
 
@@ -72,7 +72,7 @@ def test_a_fresh_model_knows_the_frequencies():
     counts = np.zeros(pseudo_likelihood.HASHED, np.int64)
     counts[[5, 6, 7, 9]] = [50, 30, 15, 4]
     model = pseudo_likelihood.first_model(counts)
-    likely = [pseudo_likelihood.log_likelihoods(model, [np.array([model.rank[k]])])[0] for k in (5, 6, 7, 9, 1000)]
+    likely = [pseudo_likelihood.log_likelihoods(model, [pseudo_likelihood.ranks(model.words)[[k]]])[0] for k in (5, 6, 7, 9, 1000)]
     assert np.allclose(np.exp(likely), [0.5, 0.3, 0.15, 0.04, 0.01], atol=1e-4)
 
 
@@ -89,10 +89,10 @@ def test_slopes_match_differences():
     model, r = some_model(500), np.random.default_rng(2)
     words = r.integers(0, 501, 50)
     sides = pseudo_likelihood._sides(pseudo_likelihood._padded(words), np.arange(50))
-    loss = lambda w: -pseudo_likelihood.log_likelihoods(pseudo_likelihood.Model(model.rank, model.tree, w), [words])[0] / 50
+    loss = lambda w: -pseudo_likelihood.log_likelihoods(pseudo_likelihood.Model(model.words, model.tree, w), [words])[0] / 50
     weights, squares = model.weights.astype(float), np.zeros(len(model.weights))
     before = weights.copy()
-    pseudo_likelihood.train_step(weights, squares, model.tree, sides, words)
+    pseudo_likelihood.train_step(weights, squares, sides, pseudo_likelihood.Paths(model.tree, words), slice(None))
     for k in [*np.argsort(-squares)[:5], *np.flatnonzero(squares)[:3]]:
         step = np.zeros(len(before))
         step[k] = 1e-5

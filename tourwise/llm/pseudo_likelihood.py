@@ -30,7 +30,7 @@ from tourwise.sources.sinks import written
 #: Numbers that words are hashed to. Beyond some millions of distinct words, which the driver could not hold, some share one.
 HASHED = 1 << 22
 #: Vectors of context words (0 stands for the outside of a document) and of nodes; half of each are shared.
-WORD_VECTORS, NODE_VECTORS = 1024, 256
+WORD_VECTORS, NODE_VECTORS = 1024, 128
 HIDDEN = 24
 #: Tokens on each side that the network sees.
 WINDOW = 2
@@ -56,9 +56,9 @@ class Tree:
 
 @dataclass
 class Model:
-    """``rank`` gives each hashed number its place by frequency; ``weights`` are those of the network, one after the other."""
+    """``words`` are the hashed numbers that occur, by frequency; ``weights`` are those of the network, one after the other."""
 
-    rank: np.ndarray
+    words: np.ndarray
     tree: Tree
     weights: np.ndarray
 
@@ -88,17 +88,22 @@ def build_tree(counts: np.ndarray) -> Tree:
         first, last = starts[inner], ends[inner]
     split, below, prior = (np.concatenate([empty, *levels]) for empty, levels in (
         (np.zeros(0, np.int32), splits), (np.zeros((0, 2), np.int32), belows), (np.zeros(0), priors)))
-    return Tree(split.astype(np.int32), below.astype(np.int32), prior.astype(np.float32), _shared(np.arange(n_nodes), NODE_VECTORS))
+    return Tree(split.astype(np.int32), below.astype(np.int32), prior.astype(np.float32), _shared(np.arange(n_nodes), NODE_VECTORS).astype(np.int16))
 
 
 def first_model(counts: np.ndarray) -> Model:
     """A fresh network, which knows no more than how often each hashed number occurs. Those never seen are one rare word."""
     order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
-    rank = np.full(len(counts), len(order), np.int32)
-    rank[order] = np.arange(len(order), dtype=np.int32)
     weights = np.random.default_rng(0).normal(0, 0.1, sum(np.prod(s) for s in SHAPES.values())).astype(np.float32)
     _named(weights)["node"][:] = 0
-    return Model(rank, build_tree(np.append(counts[order], 1)), weights)
+    return Model(order.astype(np.int32), build_tree(np.append(counts[order], 1)), weights)
+
+
+def ranks(words: np.ndarray) -> np.ndarray:
+    """The place by frequency of every hashed number."""
+    rank = np.full(HASHED, len(words), np.int32)
+    rank[words] = np.arange(len(words), dtype=np.int32)
+    return rank
 
 
 def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -117,10 +122,11 @@ def number_words(docs: DataFrame, model: Model, id: str = "doc_id", text: str =
     """``id`` and ``words`` of every row: the words of its text, numbered by frequency, as 32-bit integers in a binary value."""
     schema = docs.select(F.col(id).alias("id"), F.lit(b"").alias("words")).schema
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of(batches: Iterator[pa.RecordBatch], known=model.words) -> Iterator[pa.RecordBatch]:
+        rank = ranks(known)
         for batch in slices(batches):
             split = [(text or "").encode().split() for text in batch.column(1).to_pylist()]
-            words = [model.rank[np.fromiter(map(NUMBERS.__getitem__, words), np.int32, len(words))].tobytes() for words in split]
+            words = [rank[np.fromiter(map(NUMBERS.__getitem__, words), np.int32, len(words))].tobytes() for words in split]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["id", "words"])
     return docs.select(F.col(id), F.col(text)).mapInArrow(of, schema).withColumnRenamed("id", id)
 
@@ -149,39 +155,49 @@ def _hidden(net: dict[str, np.ndarray], sides: np.ndarray) -> np.ndarray:
     return np.tanh(sum(net["context"][side] for side in sides) + net["hidden_bias"])
 
 
-def paths(tree: Tree, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All steps from the root to ``words``: position in ``words``, node, and whether it goes right. Levels follow one another."""
-    at = np.arange(len(words)) if len(tree.split) else np.zeros(0, np.int64)
-    node, steps = np.full(len(at), ROOT, np.int32), []
-    while len(at):
-        right = words[at] >= tree.split[node]
-        steps.append((at, node, right))
-        node = tree.below[node, right.view(np.int8)]
-        inner = node != LEAF
-        at, node = at[inner], node[inner]
-    return tuple(np.concatenate(part) for part in zip(*steps)) if steps else (at, node, at > 0)
-
-
-def _odds(tree: Tree, net: dict[str, np.ndarray], hidden: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All steps to ``words``: cell in a table of words by node vectors, log-odds of going right, and whether it does."""
-    at, node, right = paths(tree, words)
-    cell = at * NODE_VECTORS + tree.vector[node]
-    return cell, (hidden @ net["node"].T).ravel()[cell] + tree.prior[node], right
-
-
-def train_step(weights: np.ndarray, squares: np.ndarray, tree: Tree, sides: np.ndarray, words: np.ndarray, rate: float = 0.1) -> None:
-    """One Adagrad step on masked positions, in place."""
+class Paths:
+    """The steps from the root to some words, worked out once for each distinct word. Those of a word lie side by side."""
+
+    def __init__(self, tree: Tree, words: np.ndarray):
+        distinct, self.of = np.unique(words, return_inverse=True)
+        at = np.arange(len(distinct)) if len(tree.split) else np.zeros(0, np.int64)
+        node, levels, self.depth = np.full(len(at), ROOT, np.int32), [], np.zeros(len(distinct), np.int64)
+        while len(at):
+            right = distinct[at] >= tree.split[node]
+            levels.append((at, node, right))
+            self.depth[at] += 1
+            node = tree.below[node, right.view(np.int8)]
+            inner = node != LEAF
+            at, node = at[inner], node[inner]
+        self.start = np.cumsum(self.depth) - self.depth
+        nodes, self.right = np.zeros(self.depth.sum(), np.int32), np.zeros(self.depth.sum(), bool)
+        for level, (at, node, right) in enumerate(levels):
+            nodes[self.start[at] + level], self.right[self.start[at] + level] = node, right
+        self.vector, self.prior = tree.vector[nodes].astype(np.int64), tree.prior[nodes]
+
+    def odds(self, net: dict[str, np.ndarray], hidden: np.ndarray, part: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All steps to the words in ``part``, whose contexts are ``hidden``: cell in a table of words by node vectors, log-odds of
+        going right, and whether it does."""
+        of = self.of[part]
+        depth = self.depth[of]
+        before = np.cumsum(depth) - depth
+        place = np.arange(depth.sum()) + np.repeat(self.start[of] - before, depth)
+        cell = np.repeat(np.arange(len(of)) * NODE_VECTORS, depth) + self.vector[place]
+        return cell, (hidden @ net["node"].T).ravel()[cell] + self.prior[place], self.right[place]
+
+
+def train_step(weights: np.ndarray, squares: np.ndarray, sides: np.ndarray, paths: Paths, part: np.ndarray | slice, rate: float = 0.1) -> None:
+    """One Adagrad step on some masked positions, in place."""
     net, slope = _named(weights), np.zeros_like(weights)
-    slopes = _named(slope)
+    slopes, sides = _named(slope), sides[:, part]
     hidden = _hidden(net, sides)
-    cell, odds, right = _odds(tree, net, hidden, words)
-    error = np.bincount(cell, (1 / (1 + np.exp(-odds)) - right) / len(words), len(words) * NODE_VECTORS).reshape(-1, NODE_VECTORS).astype(weights.dtype)
+    cell, odds, right = paths.odds(net, hidden, part)
+    error = np.bincount(cell, (1 / (1 + np.exp(-odds)) - right) / len(hidden), len(hidden) * NODE_VECTORS).reshape(-1, NODE_VECTORS).astype(weights.dtype)
     slopes["node"][:] = error.T @ hidden
     down = (error @ net["node"]) * (1 - hidden ** 2)
     slopes["hidden_bias"][:] = down.sum(axis=0)
-    rows = sides.ravel()
-    for k in range(HIDDEN):
-        slopes["context"][:, k] = np.bincount(rows, np.tile(down[:, k], len(sides)), len(sides) * WORD_VECTORS)
+    cells = (sides[:, :, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+    slopes["context"][:] = np.bincount(cells, np.tile(down.ravel(), len(sides)), slopes["context"].size).reshape(-1, HIDDEN)
     squares += slope ** 2
     weights -= rate * slope / (np.sqrt(squares) + 1e-6)
 
@@ -203,8 +219,8 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> Model:
 def fit(model: Model, numbered: DataFrame, rounds: int = 2) -> Model:
     """The model after training on the documents of :func:`number_words`."""
     for offset in range(rounds):
-        def of(batches: Iterator[pa.RecordBatch], model=model, offset=offset) -> Iterator[pa.RecordBatch]:
-            weights, squares, trained = model.weights.copy(), np.zeros_like(model.weights), 0
+        def of(batches: Iterator[pa.RecordBatch], tree=model.tree, start=model.weights, offset=offset) -> Iterator[pa.RecordBatch]:
+            weights, squares, trained = start.copy(), np.zeros_like(start), 0
             sides, targets, waiting = [], [], 0
             for batch in slices(batches):
                 for words in _numbered(batch):
@@ -212,10 +228,10 @@ def fit(model: Model, numbered: DataFrame, rounds: int = 2) -> Model:
                     sides.append(_sides(_padded(words), at)), targets.append(words[at])
                     waiting += len(at)
                     if waiting >= 16 * TRAINED_AT_A_TIME:
-                        _steps(model, weights, squares, sides, targets)
+                        _steps(tree, weights, squares, sides, targets)
                         trained, sides, targets, waiting = trained + waiting, [], [], 0
             if waiting:
-                _steps(model, weights, squares, sides, targets)
+                _steps(tree, weights, squares, sides, targets)
             if trained + waiting:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights.astype(float) * (trained + waiting)),
                                                   pa.array(np.full(len(weights), float(trained + waiting)))], ["at", "weighted", "n"])
@@ -223,17 +239,16 @@ def fit(model: Model, numbered: DataFrame, rounds: int = 2) -> Model:
                 .agg((F.sum("weighted") / F.sum("n")).alias("weight")).toArrow())
         weights = model.weights.copy()
         weights[mean["at"].to_numpy()] = mean["weight"].to_numpy()
-        model = Model(model.rank, model.tree, weights)
+        model = Model(model.words, model.tree, weights)
     return model
 
 
-def _steps(model: Model, weights: np.ndarray, squares: np.ndarray, sides: list[np.ndarray], targets: list[np.ndarray]) -> None:
+def _steps(tree: Tree, weights: np.ndarray, squares: np.ndarray, sides: list[np.ndarray], targets: list[np.ndarray]) -> None:
     """Train on gathered positions in an order that mixes documents."""
-    side, target = np.concatenate(sides, axis=1), np.concatenate(targets)
-    order = np.random.default_rng(len(target)).permutation(len(target))
+    side, paths = np.concatenate(sides, axis=1), Paths(tree, np.concatenate(targets))
+    order = np.random.default_rng(side.shape[1]).permutation(side.shape[1])
     for k in range(0, len(order), TRAINED_AT_A_TIME):
-        part = order[k:k + TRAINED_AT_A_TIME]
-        train_step(weights, squares, model.tree, side[:, part], target[part])
+        train_step(weights, squares, side, paths, order[k:k + TRAINED_AT_A_TIME])
 
 
 def log_likelihoods(model: Model, docs: list[np.ndarray]) -> np.ndarray:
@@ -243,11 +258,11 @@ def log_likelihoods(model: Model, docs: list[np.ndarray]) -> np.ndarray:
     context = np.concatenate([np.zeros(0, np.int64), *map(_padded, docs)])
     words = np.concatenate([np.zeros(0, np.int32), *docs])
     position = np.arange(len(words)) + np.repeat(2 * WINDOW * np.arange(len(docs)), sizes)
-    logs = np.zeros(len(words))
+    logs, paths = np.zeros(len(words)), Paths(model.tree, words)
     for k in range(0, len(words), SCORED_AT_A_TIME):
         part = slice(k, k + SCORED_AT_A_TIME)
         hidden = _hidden(net, _sides(context, position[part]))
-        cell, odds, right = _odds(model.tree, net, hidden, words[part])
+        cell, odds, right = paths.odds(net, hidden, part)
         logs[part] = np.bincount(cell // NODE_VECTORS, -np.log1p(np.exp(np.where(right, -odds, odds))), len(hidden))
     return np.bincount(np.repeat(np.arange(len(docs)), sizes), logs, len(docs))
 
@@ -270,7 +285,7 @@ def train_and_score(docs: DataFrame, id: str = "doc_id", text: str = "text", rou
 def _scored(numbered: DataFrame, model: Model, id: str) -> DataFrame:
     schema = numbered.select(F.col(id).alias("id"), F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_likelihood")).schema
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of(batches: Iterator[pa.RecordBatch], model=Model(model.words[:0], model.tree, model.weights)) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = _numbered(batch)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in found], pa.int64()), pa.array(log_likelihoods(model, found), pa.float64())],
