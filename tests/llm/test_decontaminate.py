@@ -3,7 +3,7 @@ import re
 from collections import Counter
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
-from tourwise.llm import decontaminate
+from tourwise.llm import decontaminate, simhash
 
 
 def shingles(words):
@@ -46,3 +46,14 @@ def test_leaked_documents_go_and_others_stay(spark):
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["1", "3", "5", "None"]
     assert decontaminate.drop_leaked(docs.limit(0), items).count() == 0
     assert decontaminate.drop_leaked(docs, items.limit(0)).count() == 6
+
+
+def test_repeated_rows_items_without_id_and_clashing_names(spark):
+    item = prose(40, 1)
+    docs = documents(spark, [item, item, prose(80, 2)], [1, 1, 2]).withColumnsRenamed({"score": "leaked", "words": "stays"})
+    with_id, without = (spark.createDataFrame([(k, item)], "item_id long, text string") for k in (7, None))
+    assert [row.doc.doc_id for row in decontaminate.find_leaks(docs, with_id).collect()] == [1, 1]
+    assert decontaminate.find_leaks(docs, without).count() == 0
+    for items in (with_id, without):
+        assert [row.doc_id for row in decontaminate.drop_leaked(docs, items).collect()] == [2]
+    assert sorted(row.doc_id for row in simhash.keep_one_per_class(docs).collect()) == [1, 2]

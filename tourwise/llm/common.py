@@ -33,6 +33,14 @@ def upper_case(text: Column) -> Column:
     return F.when(text.isNotNull(), F.format_string("%S", text))
 
 
+def free_name(name: str, frame: DataFrame) -> str:
+    """``name``, with underscores after it if ``frame`` has such a column."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def small(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a written table for broadcast if it has at most ``max_rows`` narrow rows.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import small, upper_case
+from tourwise.llm.common import free_name, small, upper_case
 from tourwise.sources.sinks import written
 
 BITS = 64
@@ -70,7 +70,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     Returns one row per document row and item: ``doc``, a struct of the document's columns; ``item_id``;
     ``start_word`` and ``n_words`` of the most similar window (the first of equals); ``similarity``, the
     weight of common over all shingles of window and item, each weighing as often as it occurs. Case,
-    punctuation and white space don't count. Null and empty texts and items match nothing.
+    punctuation and white space don't count. Null and empty texts and items match nothing, and neither do items without an
+    id. Repeated rows of ``docs`` each have their own rows.
 
     ``radius`` is the largest difference of two fingerprints in bits; 18 is three standard deviations
     above the mean difference at similarity 0.8.
@@ -85,7 +86,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     windows = (places.join(small(written(seeds, "seeds")), "shingle").select("key", (F.col("at") - F.col("offset")).alias("start"), "n_words")
                .groupBy("key").agg(F.collect_set(F.struct("start", "n_words")).alias("windows")))
 
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")).alias("doc"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     rows = _shingled(rows.join(small(written(windows, "windows")), "key"), "text", shingle_words)
     # A window that hangs over an end of the text has what lies inside it.
     inside = lambda w: F.slice("shingles", F.greatest(w["start"], F.lit(0)) + 1,
@@ -104,11 +105,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     similarity = F.size(F.array_intersect("of_window", "of_item")) / F.size(F.array_union("of_window", "of_item"))
     found = found.withColumn("similarity", similarity).where(F.col("similarity") >= min_similarity)
     best = F.max_by(F.struct(F.greatest("start", F.lit(0)).alias("start_word"), "n_words", "similarity"), F.struct("similarity", -F.col("start")))
-    return found.groupBy("doc", "item_id").agg(best.alias("best")).select("doc", "item_id", "best.*")
+    return (found.groupBy(F.col("doc.row").alias("row"), "item_id").agg(best.alias("best"), F.first("doc.doc").alias("doc"))
+            .select("doc", "item_id", "best.*"))
 
 
 def drop_leaked(docs: DataFrame, items: DataFrame, text: str = "text", **settings) -> DataFrame:
-    """The documents of ``docs`` without any window that repeats an item; all their columns."""
+    """The documents of ``docs`` without any window that repeats an item; all their columns, whatever their names.
+
+    Null and empty texts repeat nothing and stay. Rows with equal texts stay or go together. Items count whether or not they have an id.
+    """
+    name = free_name("leaked", docs)
+    items = items.select(F.monotonically_increasing_id().alias("item_id"), F.col(text))
     digest = lambda column: F.md5(F.coalesce(column, F.lit("")))
-    leaked = find_leaks(docs.select(text), items, text, **settings).select(digest(F.col("doc")[text]).alias("leaked")).distinct()
-    return docs.join(small(written(leaked, "leaked")), digest(F.col(text)) == F.col("leaked"), "left_anti")
+    leaked = find_leaks(docs.select(text), items, text, **settings).select(digest(F.col("doc")[text]).alias(name)).distinct()
+    return docs.join(small(written(leaked, "leaked")), digest(F.col(text)) == F.col(name), "left_anti")

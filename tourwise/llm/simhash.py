@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import slices
+from tourwise.llm.common import free_name, slices
 from tourwise.sources.sinks import written
 from tourwise.operators.components import connected
 
@@ -190,9 +190,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 def keep_one_per_class(docs: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The documents of ``docs`` that stand for their class: the one with the smallest id.
 
-    A row that repeats another's id and text goes. Rows with a null id can't be told apart and stay.
+    A row that repeats another's id and text goes. Rows with a null id can't be told apart and stay. Null and empty texts are
+    alike, so one of them stays. Other columns may have any names.
     """
+    stays = free_name("stays", docs)
     classes = near_duplicates(docs, id, text, **settings)
-    stay = classes.where(F.col(id) == F.col("component_id")).select(F.col(id).alias("stays")).distinct()
-    named = docs.join(stay, F.col(id) == F.col("stays"), "left_semi").dropDuplicates([id, text])
+    stay = classes.where(F.col(id) == F.col("component_id")).select(F.col(id).alias(stays)).distinct()
+    named = docs.join(stay, F.col(id) == F.col(stays), "left_semi").dropDuplicates([id, text])
     return named.unionByName(docs.where(F.col(id).isNull()))

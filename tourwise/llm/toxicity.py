@@ -108,12 +108,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id: str = "d
           max_rows: int = MAX_ROWS, equal_weight: float = 10.0) -> Toxicity:
     """Fit the classifier on the rows of ``docs`` with a label, those :func:`held_out` excluded.
 
-    At most ``max_rows`` labelled rows are used, picked by a hash of their ids; null ids and labels are left out. Without any
+    At most ``max_rows`` labelled rows are used, picked by a hash of their ids; null ids and labels are left out; of several labels of
+    an id the greatest counts. Without any
     labelled row every text scores 0.5 less a hair.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(id).isNotNull() & ~held_out(F.col(id)))
               .groupBy(F.col(id).alias("of")).agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("of"), "of").limit(max_rows))
-    rows = written(docs.join(F.broadcast(chosen), F.col(id) == F.col("of")).select("label", F.col(text).alias("text")), "labelled")
+    texts = docs.select(F.col(id).alias("doc"), F.col(text).alias("text"))
+    rows = written(texts.join(F.broadcast(chosen), F.col("doc") == F.col("of")).select("label", "text"), "labelled")
     names = _choose(rows)
     number = {name: k for k, name in enumerate(names)}
     # Identity terms have weights of their own, so that the penalty can hold them level.
