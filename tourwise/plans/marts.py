@@ -181,22 +181,26 @@ def daily_presence(reg: Registry, operator_name_column: str = "d3_orgname") -> D
 
 
 def daily_presence_approx_of(tours: DataFrame, countries: DataFrame, airports: DataFrame,
-                             rsd: float = 0.02) -> DataFrame:
+                             precision: int = 12) -> DataFrame:
     """The daily presence groups with HyperLogLog estimates of the distinct counts.
 
-    One aggregation of mergeable sketches: no distinct step, no event sweep. An estimate is
-    capped by the number of contributing rows, so small groups stay exact enough and an empty
-    measure is exactly 0.
+    Bookings with the same key, start and end are first folded into one sketch, and only those
+    sketches are repeated for each day and united, so the rows expanded don't grow with the
+    bookings. An estimate is capped by the number of contributing rows, and an empty measure is
+    exactly 0. A sketch has 2^``precision`` registers: 12 give a standard error of 1.6 %.
     """
-    trips = presence_trips(tours, countries)
-    days = trips.select(*PRESENCE_KEY, "qid", "date_start", "date_end",
-                        F.explode(F.sequence("date_start", "date_end")).alias("as_of_date"))
-    arr = F.col("as_of_date") == F.col("date_start")
-    dep = F.col("as_of_date") == F.col("date_end")
+    stays = presence_trips(tours, countries).groupBy(*PRESENCE_KEY, "date_start", "date_end").agg(
+        F.hll_sketch_agg(F.xxhash64("qid"), precision).alias("_sketch"), F.count(F.lit(1)).alias("_rows"))
+    days = stays.select("*", F.explode(F.sequence("date_start", "date_end")).alias("as_of_date"))
+
+    def estimate(counted: Column) -> Column:
+        united = F.hll_sketch_estimate(F.hll_union_agg(F.when(counted, F.col("_sketch"))))
+        return F.least(united, F.sum(F.when(counted, F.col("_rows")).otherwise(0)))
+
     agg = days.groupBy("as_of_date", *PRESENCE_KEY).agg(
-        F.least(F.approx_count_distinct("qid", rsd), F.count("*")).alias("in_country_cnt"),
-        F.least(F.approx_count_distinct(F.when(arr, F.col("qid")), rsd), F.count_if(arr)).alias("arrived_cnt"),
-        F.least(F.approx_count_distinct(F.when(dep, F.col("qid")), rsd), F.count_if(dep)).alias("departing_cnt"))
+        estimate(F.lit(True)).alias("in_country_cnt"),
+        estimate(F.col("as_of_date") == F.col("date_start")).alias("arrived_cnt"),
+        estimate(F.col("as_of_date") == F.col("date_end")).alias("departing_cnt"))
     named = agg.join(airport_names(airports), F.col("airport_iata") == F.col("_iata"), "left")
     return named.select(
         "as_of_date", "country_id", F.coalesce(F.col("airport_iata"), F.lit("")).alias("airport_iata"),
@@ -268,33 +272,53 @@ def travellers_abroad_history_of(tours: DataFrame, org_f: DataFrame, countries:
                                  from_date: dt.date | str, to_date: dt.date | str) -> DataFrame:
     """The travellers-abroad report for every day of a range, as if run on each day.
 
-    A booking matters to report day T only while T lies between its start and the later of
-    its end and the end of the month after it starts, so each booking is expanded over that
-    window clipped to the range, never over the whole range. Every group appears on every day,
-    all-zero days included, as the daily report keeps all-zero groups.
+    Each measure holds for a booking over a span of report days, so a trip gives two events per
+    measure (+1 on the first day, -1 after the last) and running sums per group give the counts.
+    Where trips of one booking overlap, a later trip only adds the days the earlier ones leave
+    out. Events are summed map-side, so what is shuffled after that is bounded by groups times
+    days. Every group appears on every day, as the daily report keeps all-zero groups.
     """
     trips, group = _traveller_trips(tours, org_f, countries)
     lo, hi = _date(from_date), _date(to_date)
     keys = [*group, "country_id"]
     ds, de = F.col("date_start"), F.col("date_end")
-    relevant_end = F.greatest(de, F.last_day(F.add_months(ds, 1)))
-    # Returns count from two days before the end, which for a short trip precedes its start.
-    window_start = F.greatest(F.least(ds, F.date_sub(de, 2)), lo)
-    window_end = F.least(relevant_end, hi)
-    per_day = (trips.where(window_start <= window_end)
-               .select(*keys, "qid", "date_start", "date_end",
-                       F.explode(F.sequence(window_start, window_end)).alias("as_of_date")))
-    flags = traveller_flags(F.col("as_of_date"))
-    per_booking = per_day.groupBy("as_of_date", *keys, "qid").agg(
-        *[F.max(c.cast("int")).alias(n) for n, c in flags.items()])
-    counts = per_booking.groupBy("as_of_date", *keys).agg(
-        *[F.count_if(F.col(n) == 1).cast("bigint").alias(n) for n in flags])
-    every_day = (trips.select(*keys).distinct()
-                 .select(*keys, F.explode(F.sequence(lo, hi)).alias("as_of_date"))
-                 .select("as_of_date", *keys, *[F.lit(0).cast("bigint").alias(n) for n in flags]))
-    return (counts.unionByName(every_day).groupBy("as_of_date", *keys)
-            .agg(*[F.sum(n).cast("bigint").alias(n) for n in flags])
-            .select("as_of_date", *keys, *TRAVELLER_MEASURES))
+    in_order = Window.partitionBy(*keys, "qid").orderBy("date_start", "date_end")
+    same_end = Window.partitionBy(*keys, "qid", "date_end").orderBy("date_start")
+    month = F.trunc(ds, "month")
+    spans = trips.select(*keys, "qid", "date_start", "date_end").distinct().select(
+        *keys, "date_start", "date_end",
+        F.when(month == F.lag(month).over(in_order), 0).otherwise(1).alias("_new_month"),
+        F.greatest(ds, F.max(de).over(in_order.rowsBetween(Window.unboundedPreceding, -1))).alias("_abroad_from"),
+        F.when(F.row_number().over(same_end) == 1, 1).otherwise(0).alias("_new_end"))
+
+    def event(day: Column, measure: str, delta: Column) -> Column:
+        return F.struct(day.alias("day"), F.lit(TRAVELLER_MEASURES.index(measure)).alias("measure"),
+                        delta.cast("bigint").alias("delta"))
+
+    def span(measure: str, first: Column, last: Column, weight: Column) -> list[Column]:
+        """Both events of a span; those of an empty span, or one before the range, cancel out."""
+        start = F.greatest(first, lo)
+        return [event(start, measure, weight), event(F.greatest(F.date_add(last, 1), start), measure, -weight)]
+
+    next_month = F.add_months(month, 1)
+    new_month, new_end = F.col("_new_month"), F.col("_new_end")
+    events = spans.select(*keys, F.explode(F.array(
+        event(lo, TRAVELLER_MEASURES[0], F.lit(0)),  # the group exists from the first day on
+        *span("departed_prev_month_cnt", next_month, F.last_day(next_month), new_month),
+        *span("departed_curr_month_cnt", ds, F.last_day(ds), new_month),
+        *span("today_there_cnt", F.col("_abroad_from"), F.date_sub(de, 1), F.lit(1)),
+        *span("return_today_cnt", de, de, new_end),
+        *span("return_tomorrow_cnt", F.date_sub(de, 1), F.date_sub(de, 1), new_end),
+        *span("return_after_tomorrow_cnt", F.date_sub(de, 2), F.date_sub(de, 2), new_end))).alias("e"))
+    changes = (events.select(*keys, "e.*").where(F.col("day") <= hi).groupBy(*keys, "day").agg(
+        *[F.sum(F.when(F.col("measure") == i, F.col("delta")).otherwise(0)).alias(n)
+          for i, n in enumerate(TRAVELLER_MEASURES)]))
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = changes.select(*keys, "day", F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), hi).alias("_last"),
+                            *[F.sum(n).over(so_far).alias(n) for n in TRAVELLER_MEASURES])
+    return (levels.where(F.col("day") <= F.col("_last"))
+            .select(F.explode(F.sequence("day", "_last")).alias("as_of_date"), *keys, *TRAVELLER_MEASURES))
 
 
 # ------------------------------------------------------------------ marts on booked tours
