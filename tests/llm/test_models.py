@@ -88,7 +88,8 @@ def test_the_place_of_a_rare_word_matters(spark):
 def test_slopes_match_differences():
     model, r = some_model(500), np.random.default_rng(2)
     words = r.integers(0, 501, 50)
-    sides = pseudo_likelihood._sides(pseudo_likelihood._padded(words), np.arange(50))
+    _, context, place = pseudo_likelihood._in_a_row([words])
+    sides = pseudo_likelihood._sides(context, place)
     loss = lambda w: -pseudo_likelihood.log_likelihoods(pseudo_likelihood.Model(model.words, model.tree, w), [words])[0] / 50
     weights, squares = model.weights.astype(float), np.zeros(len(model.weights))
     before = weights.copy()

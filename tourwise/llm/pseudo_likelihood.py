@@ -141,18 +141,22 @@ def _shared(number: np.ndarray, vectors: int) -> np.ndarray:
     return np.where(number < half, number, half + (number * 0x9E3779B1 >> 12) % half)
 
 
-def _padded(words: np.ndarray) -> np.ndarray:
-    """Context vectors of a document's words, with the outside of the document around them."""
-    return np.pad(1 + _shared(words, WORD_VECTORS - 2), WINDOW)
+def _in_a_row(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all ``docs``, a row of their context vectors with the outside around every document, and each word's place in it."""
+    words = np.concatenate([np.zeros(0, np.int32), *docs])
+    place = np.arange(len(words)) + np.repeat(WINDOW * (1 + 2 * np.arange(len(docs))), [len(doc) for doc in docs])
+    context = np.zeros(len(words) + 2 * WINDOW * len(docs), np.int16)
+    context[place] = 1 + _shared(words, WORD_VECTORS - 2)
+    return words, context, place
 
 
 def _sides(context: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Context vectors on both sides of positions ``at`` of a padded document, one row for each side."""
-    return np.stack([k * WORD_VECTORS + context[at + WINDOW + side] for k, side in enumerate(SIDES)])
+    """Context vectors on both sides of places ``at``, one row for each side."""
+    return np.stack([context[at + side] + np.int16(k * WORD_VECTORS) for k, side in enumerate(SIDES)])
 
 
 def _hidden(net: dict[str, np.ndarray], sides: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(net["context"][side] for side in sides) + net["hidden_bias"])
+    return np.tanh(sum(net["context"].take(side, axis=0) for side in sides) + net["hidden_bias"])
 
 
 class Paths:
@@ -173,33 +177,36 @@ class Paths:
         nodes, self.right = np.zeros(self.depth.sum(), np.int32), np.zeros(self.depth.sum(), bool)
         for level, (at, node, right) in enumerate(levels):
             nodes[self.start[at] + level], self.right[self.start[at] + level] = node, right
-        self.vector, self.prior = tree.vector[nodes].astype(np.int64), tree.prior[nodes]
+        self.vector, self.prior = tree.vector[nodes], tree.prior[nodes]
 
     def odds(self, net: dict[str, np.ndarray], hidden: np.ndarray, part: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All steps to the words in ``part``, whose contexts are ``hidden``: cell in a table of words by node vectors, log-odds of
         going right, and whether it does."""
         of = self.of[part]
         depth = self.depth[of]
-        before = np.cumsum(depth) - depth
-        place = np.arange(depth.sum()) + np.repeat(self.start[of] - before, depth)
-        cell = np.repeat(np.arange(len(of)) * NODE_VECTORS, depth) + self.vector[place]
+        word = np.repeat(np.arange(len(of)), depth)
+        place = np.arange(len(word)) + (self.start[of] - np.cumsum(depth) + depth)[word]
+        cell = word * NODE_VECTORS + self.vector[place]
         return cell, (hidden @ net["node"].T).ravel()[cell] + self.prior[place], self.right[place]
 
 
 def train_step(weights: np.ndarray, squares: np.ndarray, sides: np.ndarray, paths: Paths, part: np.ndarray | slice, rate: float = 0.1) -> None:
     """One Adagrad step on some masked positions, in place."""
-    net, slope = _named(weights), np.zeros_like(weights)
-    slopes, sides = _named(slope), sides[:, part]
-    hidden = _hidden(net, sides)
+    net, slope, sides = _named(weights), np.zeros_like(weights), sides[:, part]
+    slopes, hidden = _named(slope), _hidden(net, sides)
     cell, odds, right = paths.odds(net, hidden, part)
-    error = np.bincount(cell, (1 / (1 + np.exp(-odds)) - right) / len(hidden), len(hidden) * NODE_VECTORS).reshape(-1, NODE_VECTORS).astype(weights.dtype)
+    error = np.zeros(len(hidden) * NODE_VECTORS, weights.dtype)
+    np.add.at(error, cell, (1 / (1 + np.exp(-odds)) - right) / len(hidden))
+    error = error.reshape(-1, NODE_VECTORS)
     slopes["node"][:] = error.T @ hidden
     down = (error @ net["node"]) * (1 - hidden ** 2)
     slopes["hidden_bias"][:] = down.sum(axis=0)
-    cells = (sides[:, :, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-    slopes["context"][:] = np.bincount(cells, np.tile(down.ravel(), len(sides)), slopes["context"].size).reshape(-1, HIDDEN)
-    squares += slope ** 2
-    weights -= rate * slope / (np.sqrt(squares) + 1e-6)
+    cells = (sides[:, :, None] * np.int32(HIDDEN) + np.arange(HIDDEN, dtype=np.int32)).astype(np.intp).ravel()
+    np.add.at(slopes["context"].reshape(-1), cells, np.tile(down.ravel(), len(sides)))
+    squares += slope * slope
+    slope *= rate
+    slope /= np.sqrt(squares) + 1e-6
+    weights -= slope
 
 
 def masked(n_tokens: int, offset: int, rounds: int) -> np.ndarray:
@@ -221,20 +228,18 @@ def fit(model: Model, numbered: DataFrame, rounds: int = 2) -> Model:
     for offset in range(rounds):
         def of(batches: Iterator[pa.RecordBatch], tree=model.tree, start=model.weights, offset=offset) -> Iterator[pa.RecordBatch]:
             weights, squares, trained = start.copy(), np.zeros_like(start), 0
-            sides, targets, waiting = [], [], 0
+            docs, waiting = [], 0
             for batch in slices(batches):
                 for words in _numbered(batch):
-                    at = masked(len(words), offset, rounds)
-                    sides.append(_sides(_padded(words), at)), targets.append(words[at])
-                    waiting += len(at)
-                    if waiting >= 16 * TRAINED_AT_A_TIME:
-                        _steps(tree, weights, squares, sides, targets)
-                        trained, sides, targets, waiting = trained + waiting, [], [], 0
-            if waiting:
-                _steps(tree, weights, squares, sides, targets)
-            if trained + waiting:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights.astype(float) * (trained + waiting)),
-                                                  pa.array(np.full(len(weights), float(trained + waiting)))], ["at", "weighted", "n"])
+                    docs.append(words)
+                    waiting += len(words)
+                    if waiting >= 16 * TRAINED_AT_A_TIME * rounds:
+                        trained += _steps(tree, weights, squares, docs, offset, rounds)
+                        docs, waiting = [], 0
+            trained += _steps(tree, weights, squares, docs, offset, rounds)
+            if trained:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights.astype(float) * trained),
+                                                  pa.array(np.full(len(weights), float(trained)))], ["at", "weighted", "n"])
         mean = (numbered.select("words").mapInArrow(of, "at int, weighted double, n double").groupBy("at")
                 .agg((F.sum("weighted") / F.sum("n")).alias("weight")).toArrow())
         weights = model.weights.copy()
@@ -243,28 +248,28 @@ def fit(model: Model, numbered: DataFrame, rounds: int = 2) -> Model:
     return model
 
 
-def _steps(tree: Tree, weights: np.ndarray, squares: np.ndarray, sides: list[np.ndarray], targets: list[np.ndarray]) -> None:
-    """Train on gathered positions in an order that mixes documents."""
-    side, paths = np.concatenate(sides, axis=1), Paths(tree, np.concatenate(targets))
-    order = np.random.default_rng(side.shape[1]).permutation(side.shape[1])
+def _steps(tree: Tree, weights: np.ndarray, squares: np.ndarray, docs: list[np.ndarray], offset: int, rounds: int) -> int:
+    """Train on this round's positions of some documents in an order that mixes them; their number."""
+    words, context, place = _in_a_row(docs)
+    first = np.cumsum([0, *map(len, docs)])
+    at = np.concatenate([np.zeros(0, np.int64), *(start + masked(len(doc), offset, rounds) for start, doc in zip(first, docs))])
+    order = np.random.default_rng(len(at)).permutation(at)
+    sides, paths = _sides(context, place[order]), Paths(tree, words[order])
     for k in range(0, len(order), TRAINED_AT_A_TIME):
-        train_step(weights, squares, side, paths, order[k:k + TRAINED_AT_A_TIME])
+        train_step(weights, squares, sides, paths, slice(k, k + TRAINED_AT_A_TIME))
+    return len(at)
 
 
 def log_likelihoods(model: Model, docs: list[np.ndarray]) -> np.ndarray:
     """Pseudo-log-likelihood of each document, given as numbered words; 0 for those without."""
-    net, sizes = _named(model.weights), np.array([len(words) for words in docs], np.int64)
-    # Documents lie in a row with the outside between them.
-    context = np.concatenate([np.zeros(0, np.int64), *map(_padded, docs)])
-    words = np.concatenate([np.zeros(0, np.int32), *docs])
-    position = np.arange(len(words)) + np.repeat(2 * WINDOW * np.arange(len(docs)), sizes)
+    net, (words, context, place) = _named(model.weights), _in_a_row(docs)
     logs, paths = np.zeros(len(words)), Paths(model.tree, words)
     for k in range(0, len(words), SCORED_AT_A_TIME):
         part = slice(k, k + SCORED_AT_A_TIME)
-        hidden = _hidden(net, _sides(context, position[part]))
+        hidden = _hidden(net, _sides(context, place[part]))
         cell, odds, right = paths.odds(net, hidden, part)
         logs[part] = np.bincount(cell // NODE_VECTORS, -np.log1p(np.exp(np.where(right, -odds, odds))), len(hidden))
-    return np.bincount(np.repeat(np.arange(len(docs)), sizes), logs, len(docs))
+    return np.bincount(np.repeat(np.arange(len(docs)), [len(doc) for doc in docs]), logs, len(docs))
 
 
 def score_documents(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:
