@@ -148,14 +148,22 @@ def test_operator_agent_matrix_counts_an_entry_once_across_legs(spark):
     from decimal import Decimal
     booked = spark.createDataFrame([
         # entry 1: one tour with two legs; entry 2: same booking, another tour of the same agency
-        ("Op", 1, 10, 100, D(2024, 3, 5)), ("Op", 1, 10, 100, D(2024, 3, 5)), ("Op", 2, 10, 101, D(2024, 3, 9)),
+        ("Op", 1, 10, D(2024, 3, 5), Decimal("5.00"), " 123 "), ("Op", 1, 10, D(2024, 3, 5), Decimal("5.00"), " 123 "),
+        ("Op", 2, 10, D(2024, 3, 9), Decimal("7.50"), "123"),
         # entry 3: a tour whose agency number is blank
-        ("Op", 3, 11, 102, D(2024, 4, 1)),
-    ], "orgname STRING, entry_rid BIGINT, qid BIGINT, rid BIGINT, created DATE")
-    ledger = spark.createDataFrame([(1, Decimal("5.00")), (2, Decimal("7.50")), (3, Decimal("1.25")), (None, None)],
-                                   "d32_rid BIGINT, d32_money DECIMAL(18,2)")
-    tours = spark.createDataFrame([(100, " 123 "), (101, "123"), (102, " ")], "rid BIGINT, touragent_bin STRING")
+        ("Op", 3, 11, D(2024, 4, 1), Decimal("1.25"), " "),
+    ], "orgname STRING, entry_rid BIGINT, qid BIGINT, created DATE, d32_money DECIMAL(18,2), touragent_bin STRING")
     directory = spark.createDataFrame([("123", "Beta"), ("123", "Alpha")], "iin_bin STRING, company_name STRING")
     got = {(r["month_start"].month, r["iin_bin"]): (r["agency_name"], r["bookings"], r["entries"], r["sold_amount"])
-           for r in marts.operator_agent_matrix_of(booked, ledger, tours, directory).collect()}
+           for r in marts.operator_agent_matrix_of(booked, directory).collect()}
     assert got == {(3, "123"): ("Alpha", 1, 2, Decimal("12.50")), (4, None): ("Нет данных", 1, 1, Decimal("1.25"))}
+
+
+def test_monthly_issuance_counts_bookings_and_tours_once(spark):
+    rows = spark.createDataFrame([
+        # booking 10 has two tours, the first with two legs; tour 103 has no booking id
+        (D(2024, 3, 1), "123", 10, 100, 1), (D(2024, 3, 1), "123", 10, 100, 1), (D(2024, 3, 1), "123", 10, 101, 1),
+        (D(2024, 3, 1), "123", 11, 102, 1), (D(2024, 3, 1), "123", None, 103, 1), (D(2024, 4, 1), None, None, 104, 1),
+    ], "month_start DATE, iin_bin STRING, qid BIGINT, tour_rid BIGINT, issued_cnt INT").selectExpr("*", "'A' AS company_name_label", "'B' AS city_label")
+    got = {r["iin_bin"]: (r["issued_rows"], r["distinct_qid"], r["distinct_tours"]) for r in marts.agent_monthly_issuance_of(rows).collect()}
+    assert got == {"123": (5, 2, 4), None: (1, 0, 1)}

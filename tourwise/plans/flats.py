@@ -11,6 +11,7 @@ join: one account holds about a tenth of all ledger entries and one operator abo
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,11 +79,11 @@ BOOKED_TOURS_COLUMNS: tuple[str, ...] = (
 _TOUR_PART = BOOKED_TOURS_COLUMNS[8:]
 
 
-def booking_entries(org_f: DataFrame, ledger_f: DataFrame) -> DataFrame:
+def booking_entries(org_f: DataFrame, ledger_f: DataFrame, *more: str) -> DataFrame:
     """Enabled booking entries (mode 0, booking id > 0) of operators' accounts, with the
-    operator's organisation."""
+    operator's organisation and ``more`` columns of the ledger flat."""
     entries = (ledger_f.where((F.col("d32_enabled") == 1) & (F.col("d32_mode") == 0) & (F.col("d32_qid") > 0))
-               .select("d31_operatorid", F.col("d32_rid").alias("entry_rid"), F.col("d32_qid").alias("entry_qid")))
+               .select("d31_operatorid", F.col("d32_rid").alias("entry_rid"), F.col("d32_qid").alias("entry_qid"), *more))
     operators = org_f.where(F.col("d4_rid").isNotNull()).select(
         F.col("d3_rid").alias("org_rid"), F.col("d3_orgname").alias("orgname"),
         F.col("d4_rid").alias("operator_id"), F.col("d4_description").alias("note"),
@@ -93,23 +94,25 @@ def booking_entries(org_f: DataFrame, ledger_f: DataFrame) -> DataFrame:
 
 
 def booked_tours_of(org_f: DataFrame, ledger_f: DataFrame, tour_f: DataFrame,
-                    keep_unmatched: bool = False) -> DataFrame:
+                    keep_unmatched: bool = False, entry_columns: Sequence[str] = (),
+                    tour_columns: Sequence[str] = ()) -> DataFrame:
     """Booking entries matched to the operator's tour with the same booking id: one row per
     entry and tour leg, never deduplicated.
 
     The tour join is on (operator, booking id), a near-unique key, so it does not skew. With
     ``keep_unmatched`` entries without a tour stay (tour columns NULL) and the creation-year
-    filter is not applied.
+    filter is not applied. ``entry_columns`` of the ledger flat and ``tour_columns`` of the tour
+    flat follow the usual ones.
     """
-    entries = booking_entries(org_f, ledger_f)
-    tours = tour_f.select(*[c for c in _TOUR_PART if c != "qid"], "tid", F.col("qid").alias("tour_qid"))
+    entries = booking_entries(org_f, ledger_f, *entry_columns)
+    tours = tour_f.select(*[c for c in _TOUR_PART if c != "qid"], *tour_columns, "tid", F.col("qid").alias("tour_qid"))
     if not keep_unmatched:
         tours = tours.where(F.col("created").isNotNull() & (F.year("created") != 1970))
     cond = (F.col("tid") == F.col("d31_operatorid")) & (F.col("tour_qid") == F.col("entry_qid"))
     joined = entries.join(tours, cond, "left" if keep_unmatched else "inner")
     return joined.select(
         "org_rid", "orgname", "operator_id", "note", "allow_auto_tour", "list", "entry_rid",
-        F.col("tour_qid").alias("qid"), *[c for c in _TOUR_PART])
+        F.col("tour_qid").alias("qid"), *[c for c in _TOUR_PART], *entry_columns, *tour_columns)
 
 
 def booked_tours(reg: Registry) -> DataFrame:

@@ -510,11 +510,15 @@ def agent_city_tours(reg: Registry) -> DataFrame:
 # ------------------------------------------------------------------ monthly roll-ups
 
 def agent_monthly_issuance_of(issuance: DataFrame) -> DataFrame:
+    """Issued rows, bookings and tours per month and agency. A tour has one booking id, so tours are counted per
+    booking first; two distinct counts side by side would copy every row."""
     keys = ["month_start", "iin_bin", "company_name_label", "city_label"]
-    return issuance.groupBy(*keys).agg(
-        F.sum("issued_cnt").cast("bigint").alias("issued_rows"),
-        F.count_distinct("qid").alias("distinct_qid"),
-        F.count_distinct("tour_rid").alias("distinct_tours"))
+    per_booking = issuance.groupBy(*keys, "qid").agg(
+        F.sum("issued_cnt").alias("issued"), F.count_distinct("tour_rid").alias("tours"))
+    return per_booking.groupBy(*keys).agg(
+        F.sum("issued").cast("bigint").alias("issued_rows"),
+        F.count("qid").alias("distinct_qid"),
+        F.sum("tours").alias("distinct_tours"))
 
 
 def operator_monthly_bookings_of(sales: DataFrame) -> DataFrame:
@@ -527,24 +531,20 @@ def country_monthly_departures_of(dest: DataFrame) -> DataFrame:
         F.count_distinct("qid").alias("bookings"), F.count_distinct("orgname").alias("operators"))
 
 
-def operator_agent_matrix_of(booked: DataFrame, ledger_f: DataFrame, tours: DataFrame,
-                             directory: DataFrame) -> DataFrame:
+def operator_agent_matrix_of(booked: DataFrame, directory: DataFrame) -> DataFrame:
     """Per creation month, operator and issuing agency: distinct bookings, booking entries and
     the amount they booked, for comparing how much each operator sells through each agency.
 
-    The booked tours (one row per entry and tour leg) get the entry's amount from the ledger
-    flat and the tour's agency number (trimmed, '' as NULL) from the current tours, both joined
-    on unique ids, so nothing fans out. Legs are folded per entry first, so an entry's amount
-    counts once in each group it falls in. The agency name is the smallest name the directory
-    holds for the number (a short list, one row per agency); unknown numbers read 'Нет данных'.
+    ``booked`` are the booked tours (one row per entry and tour leg) with the entry's ``d32_money``
+    and the tour's ``touragent_bin``, which is trimmed, '' as NULL. Legs are folded per entry first,
+    so an entry's amount counts once in each group it falls in. The agency name is the smallest name
+    the directory holds for the number (a short list, one row per agency); unknown numbers read
+    'Нет данных'.
     """
-    amounts = ledger_f.where(F.col("d32_rid").isNotNull()).select(
-        F.col("d32_rid").alias("_entry"), F.col("d32_money").alias("money"))
-    agency = tours.select(F.col("rid").alias("_tour"),
-                          F.nullif(trim_spaces(F.col("touragent_bin")), F.lit("")).alias("iin_bin"))
-    rows = (booked.select(F.trunc("created", "month").alias("month_start"), "orgname", "entry_rid", "qid", "rid")
-            .join(amounts, F.col("entry_rid") == F.col("_entry"), "left")
-            .join(agency, F.col("rid") == F.col("_tour"), "left"))
+    rows = booked.select(
+        F.trunc("created", "month").alias("month_start"), "orgname",
+        F.nullif(trim_spaces(F.col("touragent_bin")), F.lit("")).alias("iin_bin"),
+        "entry_rid", "qid", F.col("d32_money").alias("money"))
     keys = ["month_start", "orgname", "iin_bin"]
     per_entry = rows.groupBy(*keys, "entry_rid").agg(F.max("qid").alias("qid"), F.max("money").alias("money"))
     counts = per_entry.groupBy(*keys).agg(
@@ -557,5 +557,6 @@ def operator_agent_matrix_of(booked: DataFrame, ledger_f: DataFrame, tours: Data
 
 
 def operator_agent_matrix(reg: Registry) -> DataFrame:
-    return operator_agent_matrix_of(flats.booked_tours(reg), flats.ledger_flat(reg), reg.state("tours"),
-                                    flats.agent_directory(reg, True))
+    booked = flats.booked_tours_of(flats.org_flat(reg), flats.ledger_flat(reg), flats.tour_flat(reg),
+                                   entry_columns=["d32_money"], tour_columns=["touragent_bin"])
+    return operator_agent_matrix_of(booked, flats.agent_directory(reg, True))
