@@ -108,6 +108,21 @@ def test_agent_tours_blank_numbers_multiply(spark):
     assert got == [("", "Неизвестные", 11), ("Неизвестный БИН", "Firm", 10), ("Неизвестный БИН", "Неизвестные", 10)]
 
 
+def test_agent_tours_are_in_order_before_they_multiply(spark):
+    tours = rows_for(spark, "tours", [{"rid": n, "qid": n or None, "touragent_bin": ("", "B", "C", None)[n % 4]} for n in range(40)])
+    orgs = rows_for(spark, "orgs", [{"rid": n, "bin": "" if n < 12 else "B"} for n in range(15)])
+    profiles = rows_for(spark, "org_profiles", [{"rid": n, "bindrid": n, "tourfirmname": f"Firm {n % 5}"} for n in range(13)])
+    flat = flats.tour_flat_of(tours, rows_for(spark, "tour_legs", [])), flats.org_flat_of(orgs, profiles)
+    out = marts.agent_tours_of(*flat, many=3)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort ")
+    rows = [tuple(r) for r in out.collect()]
+    assert len(rows) == 10 * 12 + 10 * 3 + 20
+    assert [r[2] for r in rows] == sorted((r[2] for r in rows), key=lambda q: -(q or 0))
+    assert_same_bag(Counter(rows), spark_bag(marts.agent_tours_of(*flat, many=100)))
+    assert Counter(r[1] for r in rows if r[2] == 4) == {"Firm 0": 3, "Firm 1": 3, "Firm 2": 2, "Firm 3": 2, "Firm 4": 2}
+
+
 def test_agent_directory_takes_older_status_when_newest_is_null(spark):
     orgs = rows_for(spark, "orgs", [{"rid": 1, "bin": " B1 ", "orgname": " Agency ", "enabled": 1,
                                      "changed": dt.datetime(2024, 1, 1)}])

@@ -409,25 +409,42 @@ def _label_or(c: Column, label: str) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(label)).otherwise(trim_spaces(c))
 
 
-def agent_tours_of(tour_f: DataFrame, org_f: DataFrame) -> DataFrame:
+#: Holders of one agency number beyond which they only meet the tours after these are in order.
+MANY_HOLDERS = 100
+
+
+def agent_tours_of(tour_f: DataFrame, org_f: DataFrame, many: int = MANY_HOLDERS) -> DataFrame:
     """Every tour leg row with its agency number and the trade names of the organisations
-    holding exactly that number (one row per match, '' matching '').
+    holding exactly that number (one row per match, '' matching ''), newest booking id first.
 
-    The organisation side is first reduced to (number, label, multiplicity), so a number shared
-    by many organisations is one small row per distinct label when it meets the tours; the
-    matches are then replayed by multiplicity.
+    Thousands of organisations leave their number blank, and so do thousands of tours, so that the
+    matches outnumber both tables by far. The rows are therefore put in order before they multiply:
+    numbers with up to ``many`` holders are joined as (label, multiplicity) before the sort and
+    repeated after it. The holders of the few other numbers are sent to the sorted rows, which
+    stay where they are.
     """
     holders = (org_f.where(F.col("d3_bin").isNotNull())
                .groupBy(F.col("d3_bin").alias("_bin"),
                         _label_or(F.col("d4_tourfirmname"), L.UNKNOWN_ORGS).alias("_label"))
-               .agg(F.count("*").alias("_n")))
-    joined = tour_f.select("touragent_bin", "qid", "created").join(
-        holders, F.col("touragent_bin") == F.col("_bin"), "left")
-    repeated = joined.select("*", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_n"), F.lit(1)))).alias("_i"))
-    return repeated.select(
-        _label_or(F.col("touragent_bin"), L.UNKNOWN_BIN).alias("bin"),
-        F.coalesce(F.col("_label"), F.lit(L.UNKNOWN_ORGS)).alias("orgname"),
-        "qid", *_created_parts())
+               .agg(F.count("*").alias("_n"))
+               .withColumn("_holders", F.sum("_n").over(Window.partitionBy("_bin"))))
+    few = holders.where(F.col("_holders") <= many).drop("_holders")
+    crowd = holders.where(F.col("_holders") > many).select(
+        F.col("_bin").alias("_crowd_bin"), F.col("_label").alias("_crowd_label"), F.explode(_times("_n")))
+    rows = tour_f.select("touragent_bin", _label_or(F.col("touragent_bin"), L.UNKNOWN_BIN).alias("bin"), "qid", *_created_parts())
+    newest_first = F.col("qid").desc_nulls_last()
+    # A few parts for each core: by their size before they multiply, the rows would be dealt over too few tasks.
+    parts = 4 * tour_f.sparkSession.sparkContext.defaultParallelism
+    in_order = rows.join(few, F.col("touragent_bin") == F.col("_bin"), "left").withColumn(
+        "_label", F.coalesce("_label", F.lit(L.UNKNOWN_ORGS))).repartitionByRange(parts, newest_first).sortWithinPartitions(newest_first)
+    repeated = in_order.select("*", F.explode(_times("_n")))
+    matched = repeated.join(F.broadcast(crowd), F.col("touragent_bin") == F.col("_crowd_bin"), "left")
+    return matched.select("bin", F.coalesce("_crowd_label", "_label").alias("orgname"), "qid", "created", "year", "month")
+
+
+def _times(n: str) -> Column:
+    """An array of as many elements as ``n`` says, one for NULL."""
+    return F.array_repeat(F.lit(True), F.coalesce(F.col(n), F.lit(1)).cast("int"))
 
 
 def agent_tours(reg: Registry) -> DataFrame:
