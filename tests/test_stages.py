@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_bag, spark_bag
 from tourwise import schemas
@@ -12,7 +13,7 @@ from tourwise.operators.current_state import current_state
 from tourwise.plans import refresh
 from tourwise.session import new_run_folder
 from tourwise.sources.sinks import FOLDER_SEPARATOR, Warehouse
-from tourwise.sources.stages import Parts, merge_into_stage
+from tourwise.sources.stages import PART_COLUMNS, Parts, _dealt, merge_into_stage
 from tourwise.sources.tables import read_table
 
 LOG = "rid BIGINT, changed TIMESTAMP, load_id BIGINT"
@@ -40,6 +41,12 @@ def test_a_small_load_leaves_other_parts_alone(spark, warehouse):
     assert warehouse.read_folders(list(before.folders.values())).count() == 800
 
 
+def test_no_task_sorts_two_parts(spark):
+    dealt = _dealt(spark.range(1000).withColumnRenamed("id", "rid"), ["rid"], 16)
+    parts_of_task = dealt.groupBy(F.spark_partition_id()).agg(F.count_distinct(PART_COLUMNS[1])).collect()
+    assert [n for _, n in parts_of_task] == [1] * 16
+
+
 def test_a_grown_stage_is_split_anew(spark, warehouse):
     merge_into_stage(warehouse, "s", versions(spark, range(100), 1, 1), rows_per_part=100)
     merge_into_stage(warehouse, "s", versions(spark, range(100, 900), 1, 2), rows_per_part=100)
