@@ -14,7 +14,7 @@ from tourwise.plans.loads import QuarantineError, strict_load
 from tourwise.plans.settlements import BALANCES, update_balances
 from tourwise.session import new_run_folder
 from tourwise.sources.sinks import Warehouse
-from tourwise.sources.tables import read_table
+from tourwise.sources.tables import read_table, table_path
 from tourwise.streaming.ingest import conformed_tours, start_ingest_stream
 
 
@@ -88,3 +88,14 @@ def test_balances_undo_what_an_entry_was(spark):
         for _ in range(2):
             update_balances(warehouse, batch)
             assert {r["account_id"]: (r["balance"], r["entries"]) for r in warehouse.read(BALANCES).collect()} == want
+
+
+@pytest.mark.parametrize("job,table,stream", [
+    (jobs.streaming_tour_state, "tours", "tour_state")])
+def test_many_files_are_few_batches(spark, sf0001, job, table, stream):
+    root, path = new_run_folder(spark, "test"), new_run_folder(spark, "test")
+    spark.read.parquet(table_path(sf0001, table)).repartition(24).write.parquet(table_path(root, table))
+    assert job(spark, root, warehouse=path).count() > 0
+    files = spark._jvm.org.apache.hadoop.fs.Path(f"{Warehouse(spark, path).progress_path(stream)}/commits")
+    done = [status.getPath().getName() for status in files.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(files)]
+    assert 1 < sum(name.isdigit() for name in done) <= 8
