@@ -91,7 +91,8 @@ def test_balances_undo_what_an_entry_was(spark):
 
 
 @pytest.mark.parametrize("job,table,stream", [
-    (jobs.streaming_tour_state, "tours", "tour_state"), (jobs.streaming_account_balances, "ledger", BALANCES)])
+    (jobs.streaming_tour_state, "tours", "tour_state"), (jobs.streaming_account_balances, "ledger", BALANCES),
+    (jobs.streaming_ingest_tours, "tour_extract", "tour_extract")])
 def test_many_files_are_few_batches(spark, sf0001, job, table, stream):
     root, path = new_run_folder(spark, "test"), new_run_folder(spark, "test")
     spark.read.parquet(table_path(sf0001, table)).repartition(24).write.parquet(table_path(root, table))
