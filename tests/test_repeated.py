@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tests.helpers import assert_same_bag, spark_bag
 from tests.test_relational import D, rows_for
 from tourwise.plans import flats, marts
 from tourwise.plans.model import Registry
 from tourwise.session import new_run_folder
-from tourwise.sources.repeated import write_repeated
+from tourwise.sources.repeated import write_days, write_repeated
 from tourwise.sources.sinks import Warehouse
 
 
@@ -41,3 +43,26 @@ def test_repeated_rows_are_stored_in_steps(spark):
     assert [tuple(r) for r in warehouse.read_version("t", version).collect()] == [
         *((w, 1) for w in "pqprs"), *[("b", 2)] * 3, *[("c", None)] * 2]
     assert write_repeated(warehouse, "t", rows.limit(0), "who", {}) is None
+
+
+def test_stored_presence_has_the_rows_of_the_query(spark, sf001):
+    reg = Registry.from_root(spark, sf001)
+    expected = marts.daily_presence(reg)
+    warehouse = Warehouse(spark, new_run_folder(spark, "test-presence"))
+    version, rows = marts.write_daily_presence(warehouse, "presence", reg)
+    stored = spark.read.parquet(warehouse.table_path("presence", version))
+    assert stored.dtypes == expected.dtypes and rows == stored.count() == expected.count()
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+def test_runs_of_days_are_stored_day_by_day(spark):
+    """A run over the end of a month, cut in the middle by the size of a step."""
+    rows = spark.createDataFrame([(D(2024, 2, 28), "", "a", 5, 7, 3), (D(2024, 5, 1), "", None, 6, 8, 1)],
+                                 "day DATE, shown STRING, who STRING, came BIGINT, there BIGINT, days INT").coalesce(1)
+    warehouse = Warehouse(spark, new_run_folder(spark, "test-days"))
+    for later, came in ((None, 0), ("there", 7)):
+        version, stored = write_days(warehouse, "t", rows, "day", "shown", {"came": later}, at_a_time=2)
+        assert stored == 4
+        assert [tuple(r) for r in warehouse.read_version("t", version).collect()] == [
+            (dt.date(2024, 2, 28), "28.02.2024", "a", 5, 7), (dt.date(2024, 2, 29), "29.02.2024", "a", came, 7),
+            (dt.date(2024, 3, 1), "01.03.2024", "a", came, 7), (dt.date(2024, 5, 1), "01.05.2024", None, 6, 8)]
