@@ -108,3 +108,12 @@ def test_incremental_cycle_reports_each_step(spark, sf0001):
         "load": len(schemas.CHANGE_LOGS), "stage": len(schemas.CHANGE_LOGS), "mart": len(refresh.mart_builders())}
     staged = warehouse.read("stage_tours")
     assert staged.groupBy("rid").count().where(F.col("count") > 1).count() == 0
+
+
+def test_stages_of_all_logs_go_live_together(spark, sf0001):
+    reg = Registry.from_root(spark, sf0001)
+    warehouse = Warehouse(spark, new_run_folder(spark, "test-stages"))
+    refresh.create_stages(warehouse, {name: reg.table(name) for name in schemas.CHANGE_LOGS})
+    published = spark.read.parquet(warehouse.publish_log_path)
+    assert published.count() == len(schemas.CHANGE_LOGS) and published.select("published_at").distinct().count() == 1
+    assert all(warehouse.read(refresh.stage_of(name)).count() == reg.state(name).count() for name in schemas.CHANGE_LOGS)
