@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -45,6 +46,25 @@ def test_shards_give_back_the_ids_of_whole_texts(spark, tmp_path):
         start += len(right) // 4
 
 
+def test_texts_are_encoded_together_and_each_part_of_a_word_once():
+    model = open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read()
+    encoder, asked = wavelet.WordEncoder(model), []
+    tokenizer = encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, parts, **options):
+            asked.extend(parts)
+            return tokenizer.encode_batch_fast(parts, **options)
+    encoder.tokenizer = Counting()
+    texts = [*TEXTS, "One, one. ONE!\none", "", "... --- é. É! e\u0301, x\t\ty"]
+    for _ in range(2):
+        ids, sizes = encoder.encode(pa.array(texts))
+        right = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert sizes.tolist() == [len(x) for x in right]
+        assert ids.tolist() == [i for x in right for i in x]
+    assert len(asked) == len(set(asked)) and asked.count("one") == 1
+
+
 def test_empty_table_and_null_ids(spark, tmp_path):
     model = open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read()
     docs = documents(spark, ["one two", None, "three"], [None, None, 3])

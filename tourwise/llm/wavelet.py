@@ -15,24 +15,26 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from re import escape
 from string import punctuation
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tourwise.llm.common import slices
-
 #: Bits per counted block of a plane.
 BLOCK = 512
 #: A shard is closed when it holds so many tokens; a longer document has a shard of its own.
 SHARD_TOKENS = 4_000_000
 #: Documents handed back to Spark at a time.
 DOCUMENTS_AT_A_TIME = 1000
-#: Words whose ids a worker remembers before it starts anew.
+#: Bytes of text encoded at a time, so that long texts don't pile up. Within them, each distinct word is looked up once.
+TEXT_AT_A_TIME = 4_000_000
+#: Parts of words whose ids a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
 
 SHARD = "part int, shard int, n_tokens long, doc_ids array<bigint>, ends array<bigint>, planes array<binary>, ones array<binary>"
@@ -131,17 +133,19 @@ class WaveletMatrix:
         return now
 
 
-def _parted(word: str) -> tuple[str, str]:
-    """A word without its closing ASCII punctuation, in lower case if all ASCII, and that punctuation."""
-    stem = word.rstrip(punctuation)
+def _parted(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word without its closing ASCII punctuation, in lower case if all ASCII, and that punctuation."""
+    stems = pc.ascii_rtrim(words, punctuation)
+    last = pc.utf8_slice_codeunits(stems, -1).dictionary_encode()
     # Some letters end in a combining mark once they are normalised, which belongs to the punctuation behind it.
-    if not normalize("NFC", stem[-1:]).lower()[-1:].isalnum():
-        return word, ""
-    return stem.lower() if stem.isascii() else stem, word[len(stem):]
+    ends_word = [normalize("NFC", letter).lower()[-1:].isalnum() for letter in last.dictionary.to_pylist()]
+    apart = pa.array(ends_word, pa.bool_()).take(last.indices)
+    lower = pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems)
+    return pc.if_else(apart, lower, words), pc.if_else(apart, pc.replace_substring_regex(words, f"(?s)^.*[^{escape(punctuation)}]", ""), "")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens ignore case and never cross white space, remembering words.
+    """Encodes texts with a tokenizer whose tokens ignore case and never cross white space, remembering parts of words.
 
     Splits only where such a tokenizer does: at space and line feed, which it drops, and between a word's last letter or
     digit and the punctuation behind it. So the ids are those of the whole text.
@@ -150,31 +154,49 @@ class WordEncoder:
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> list[bytes]:
-        """Ids as pieces of little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        if new := {w: _parted(w) for w in words if w not in self.words}:
-            if parts := list({part for pair in new.values() for part in pair if part not in self.parts}):
-                found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-                self.parts.update((part, array("I", x.ids).tobytes()) for part, x in zip(parts, found))
-            self.words.update((word, self.parts[stem] + self.parts[rest]) for word, (stem, rest) in new.items())
-        return list(map(self.words.__getitem__, words))
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each has. Null texts count as empty."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        parts = pa.concat_arrays(_parted(words.dictionary)).dictionary_encode()
+        ids = self._ids(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        which = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
+        n, first = sizes[which], (np.cumsum(sizes) - sizes)[which]
+        place = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        # Every text has a word, if only an empty one, and every word two parts.
+        starts = 2 * split.offsets.to_numpy()[:-1]
+        return np.frombuffer(b"".join(ids), "<u4")[place], np.add.reduceat(n, starts)
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part as little-endian unsigned 32-bit integers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if new := [part for part in parts if part not in self.known]:
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update((part, array("I", x.ids).tobytes()) for part, x in zip(new, found))
+        return list(map(self.known.__getitem__, parts))
 
 
 @lru_cache(1)
 def worker_encoder(model: str) -> WordEncoder:
-    """The encoder of a Python worker. It serves all tasks there, which share the words it remembers."""
+    """The encoder of a Python worker. It serves all tasks there, which share what it remembers."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     return WordEncoder(model)
 
 
+def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``TEXT_AT_A_TIME`` of text in the last column, or one longer text."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.columns[-1]), 0).to_numpy().astype(np.int64)
+        starts = [0, *(np.flatnonzero(np.diff(np.cumsum(size) // TEXT_AT_A_TIME)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(starts, starts[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 class Shard:
     """Documents on their way into one wavelet matrix."""
 
@@ -210,9 +232,11 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1, id
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         shard = Shard(0)
-        for batch in slices(batches):
-            for part, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = b"".join([*coder.encode(text or ""), end])
+        for batch in _by_size(batches):
+            found, sizes = coder.encode(batch.column(2))
+            ends = np.cumsum(sizes)
+            for part, doc_id, first, last in zip(*(c.to_pylist() for c in batch.columns[:2]), ends - sizes, ends):
+                ids = found[first:last].tobytes() + end
                 if shard.n_tokens and shard.n_tokens + len(ids) // 4 > shard_tokens:
                     yield shard.row()
                     shard = Shard(shard.number + 1)
