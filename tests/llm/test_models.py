@@ -2,6 +2,7 @@ import inspect
 import os
 
 import numpy as np
+import xxhash
 
 from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -26,6 +27,15 @@ def test_every_token_is_a_training_target():
         assert sorted(np.concatenate([pseudo_likelihood.masked(n, k, rounds) for k in range(rounds)])) == list(range(n))
 
 
+def test_texts_are_split_and_hashed_once_for_counts_and_training(spark):
+    texts = ["one two\tone", None, "", " É  é\x0b\u00a0x ", *ODD_TEXTS]
+    numbered = pseudo_likelihood.number_words(documents(spark, texts))
+    right = [[xxhash.xxh64_intdigest(word, 42) % pseudo_likelihood.HASHED for word in (text or "").encode().split()] for text in texts]
+    assert [row.words for row in numbered.orderBy("doc_id").collect()] == right
+    counts = pseudo_likelihood.count_words(numbered)
+    assert np.array_equal(counts, np.bincount(np.concatenate(right).astype(int), minlength=pseudo_likelihood.HASHED))
+
+
 def some_model(n_words, seed=2):
     counts = np.zeros(pseudo_likelihood.HASHED, np.int64)
     r = np.random.default_rng(seed)

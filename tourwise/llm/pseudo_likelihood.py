@@ -20,11 +20,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import Remembered, slices, words_of
+from tourwise.llm.common import slices, words_of
 from tourwise.sources.sinks import written
 
 #: Numbers that words are hashed to. Beyond some millions of distinct words, which the driver could not hold, some share one.
@@ -106,33 +105,25 @@ def ranks(words: np.ndarray) -> np.ndarray:
     return rank
 
 
-def count_words(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """How often each hashed number occurs in all of ``docs``."""
-    number = F.xxhash64("word").bitwiseAND(F.lit(HASHED - 1)).cast("int")
-    found = docs.select(F.explode(words_of(F.col(text))).alias("word")).groupBy(number.alias("number")).agg(F.count("*").alias("n")).toArrow()
+def number_words(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id`` and ``words`` of every row: the hashed numbers of the words of its text. A null text has none."""
+    numbers = F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word).bitwiseAND(F.lit(HASHED - 1)).cast("int"))
+    return docs.select(F.col(id), numbers.alias("words"))
+
+
+def count_words(numbered: DataFrame) -> np.ndarray:
+    """How often each hashed number occurs in all documents of :func:`number_words`."""
+    found = numbered.select(F.explode("words").alias("number")).groupBy("number").agg(F.count("*").alias("n")).toArrow()
     counts = np.zeros(HASHED, np.int64)
     counts[found["number"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
-NUMBERS = Remembered(lambda word: xxhash.xxh64_intdigest(word, 42) & (HASHED - 1))
-
-
-def number_words(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id`` and ``words`` of every row: the words of its text, numbered by frequency, as 32-bit integers in a binary value."""
-    schema = docs.select(F.col(id).alias("id"), F.lit(b"").alias("words")).schema
-
-    def of(batches: Iterator[pa.RecordBatch], known=model.words) -> Iterator[pa.RecordBatch]:
-        rank = ranks(known)
-        for batch in slices(batches):
-            split = [(text or "").encode().split() for text in batch.column(1).to_pylist()]
-            words = [rank[np.fromiter(map(NUMBERS.__getitem__, words), np.int32, len(words))].tobytes() for words in split]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["id", "words"])
-    return docs.select(F.col(id), F.col(text)).mapInArrow(of, schema).withColumnRenamed("id", id)
-
-
-def _numbered(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(words, np.int32) for words in batch.column("words").to_pylist()]
+def _numbered(batch: pa.RecordBatch, rank: np.ndarray) -> list[np.ndarray]:
+    """The words of each document by their place in ``rank``."""
+    words = batch.column("words")
+    ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+    return np.split(rank[words.flatten().to_numpy()], ends[1:-1])
 
 
 def _shared(number: np.ndarray, vectors: int) -> np.ndarray:
@@ -183,11 +174,12 @@ class Paths:
         """All steps to the words in ``part``, whose contexts are ``hidden``: cell in a table of words by node vectors, log-odds of
         going right, and whether it does."""
         of = self.of[part]
-        depth = self.depth[of]
-        word = np.repeat(np.arange(len(of)), depth)
-        place = np.arange(len(word)) + (self.start[of] - np.cumsum(depth) + depth)[word]
-        cell = word * NODE_VECTORS + self.vector[place]
-        return cell, (hidden @ net["node"].T).ravel()[cell] + self.prior[place], self.right[place]
+        depth = self.depth.take(of)
+        place = np.repeat(self.start.take(of) - np.cumsum(depth) + depth, depth)
+        place += np.arange(len(place))
+        cell = np.repeat(np.arange(0, len(of) * NODE_VECTORS, NODE_VECTORS), depth)
+        cell += self.vector.take(place)
+        return cell, (hidden @ net["node"].T).ravel().take(cell) + self.prior.take(place), self.right.take(place)
 
 
 def train_step(weights: np.ndarray, squares: np.ndarray, sides: np.ndarray, paths: Paths, part: np.ndarray | slice, rate: float = 0.1) -> None:
@@ -201,8 +193,10 @@ def train_step(weights: np.ndarray, squares: np.ndarray, sides: np.ndarray, path
     slopes["node"][:] = error.T @ hidden
     down = (error @ net["node"]) * (1 - hidden ** 2)
     slopes["hidden_bias"][:] = down.sum(axis=0)
-    cells = (sides[:, :, None] * np.int32(HIDDEN) + np.arange(HIDDEN, dtype=np.int32)).astype(np.intp).ravel()
-    np.add.at(slopes["context"].reshape(-1), cells, np.tile(down.ravel(), len(sides)))
+    # Added in pairs, as complex numbers, which takes half as many additions.
+    pair = np.result_type(weights, np.complex64)
+    cells = (sides[:, :, None] * np.intp(HIDDEN // 2) + np.arange(HIDDEN // 2)).ravel()
+    np.add.at(slopes["context"].view(pair).reshape(-1), cells, np.tile(down.view(pair).ravel(), len(sides)))
     squares += slope * slope
     slope *= rate
     slope /= np.sqrt(squares) + 1e-6
@@ -219,18 +213,18 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> Model:
 
     Null and empty texts add nothing, and repeated rows count each time. Without any words the model knows one rare word.
     """
-    model = first_model(count_words(docs, text))
-    return fit(model, written(number_words(docs.select(F.lit(0).alias("row"), F.col(text).alias("text")), model, "row"), "numbered-words"), rounds)
+    numbered = written(number_words(docs.select(F.lit(0).alias("row"), F.col(text).alias("text")), "row"), "numbered-words")
+    return fit(first_model(count_words(numbered)), numbered, rounds)
 
 
 def fit(model: Model, numbered: DataFrame, rounds: int = 2) -> Model:
     """The model after training on the documents of :func:`number_words`."""
     for offset in range(rounds):
-        def of(batches: Iterator[pa.RecordBatch], tree=model.tree, start=model.weights, offset=offset) -> Iterator[pa.RecordBatch]:
+        def of(batches: Iterator[pa.RecordBatch], known=model.words, tree=model.tree, start=model.weights, offset=offset) -> Iterator[pa.RecordBatch]:
             weights, squares, trained = start.copy(), np.zeros_like(start), 0
-            docs, waiting = [], 0
+            docs, waiting, rank = [], 0, ranks(known)
             for batch in slices(batches):
-                for words in _numbered(batch):
+                for words in _numbered(batch, rank):
                     docs.append(words)
                     waiting += len(words)
                     if waiting >= 16 * TRAINED_AT_A_TIME * rounds:
@@ -277,22 +271,22 @@ def score_documents(docs: DataFrame, model: Model, id: str = "doc_id", text: str
 
     Null and empty texts have no tokens, a sum of 0 and no mean.
     """
-    return _scored(number_words(docs, model, id, text), model, id)
+    return _scored(number_words(docs, id, text), model, id)
 
 
 def train_and_score(docs: DataFrame, id: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
     """:func:`score_documents` of a corpus under a model trained on it, for which its words are numbered only once."""
-    model = first_model(count_words(docs, text))
-    numbered = written(number_words(docs, model, id, text), "numbered-words")
-    return _scored(numbered, fit(model, numbered, rounds), id)
+    numbered = written(number_words(docs, id, text), "numbered-words")
+    return _scored(numbered, fit(first_model(count_words(numbered)), numbered, rounds), id)
 
 
 def _scored(numbered: DataFrame, model: Model, id: str) -> DataFrame:
     schema = numbered.select(F.col(id).alias("id"), F.lit(0).cast("long").alias("n_tokens"), F.lit(0.0).alias("log_likelihood")).schema
 
-    def of(batches: Iterator[pa.RecordBatch], model=Model(model.words[:0], model.tree, model.weights)) -> Iterator[pa.RecordBatch]:
+    def of(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
+        rank = ranks(model.words)
         for batch in slices(batches):
-            found = _numbered(batch)
+            found = _numbered(batch, rank)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in found], pa.int64()), pa.array(log_likelihoods(model, found), pa.float64())],
                                              ["id", "n_tokens", "log_likelihood"])
     return (numbered.mapInArrow(of, schema)
