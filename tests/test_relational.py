@@ -116,6 +116,8 @@ def test_agent_tours_are_in_order_before_they_multiply(spark):
     out = marts.agent_tours_of(*flat, many=3)
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Sort ")
+    assert plan.index("Generate") < plan.index("Неизвестный БИН") < plan.index("Sort "), "labels and years aren't sorted along"
+    assert "year(" not in plan[plan.index("Sort "):]
     rows = [tuple(r) for r in out.collect()]
     assert len(rows) == 10 * 12 + 10 * 3 + 20
     assert [r[2] for r in rows] == sorted((r[2] for r in rows), key=lambda q: -(q or 0))

@@ -445,13 +445,16 @@ def _tours_with_holders(tour_f: DataFrame, org_f: DataFrame, many: int) -> tuple
     few = holders.where(F.col("_holders") <= many).drop("_holders")
     crowd = holders.where(F.col("_holders") > many).select(
         F.col("_bin").alias("_crowd_bin"), F.col("_label").alias("_crowd_label"), "_n")
-    rows = tour_f.select("touragent_bin", _label_or(F.col("touragent_bin"), L.UNKNOWN_BIN).alias("bin"), "qid", *_created_parts())
+    rows = tour_f.select("touragent_bin", "qid", "created")
     newest_first = F.col("qid").desc_nulls_last()
     # A few parts for each core: by their size before they multiply, the rows would be dealt over too few tasks.
     parts = 4 * tour_f.sparkSession.sparkContext.defaultParallelism
-    in_order = rows.join(few, F.col("touragent_bin") == F.col("_bin"), "left").withColumn(
-        "_label", F.coalesce("_label", F.lit(L.UNKNOWN_ORGS))).repartitionByRange(parts, newest_first).sortWithinPartitions(newest_first)
-    return in_order, crowd
+    in_order = (rows.join(few, F.col("touragent_bin") == F.col("_bin"), "left").drop("_bin")
+                .repartitionByRange(parts, newest_first).sortWithinPartitions(newest_first))
+    # What follows from other columns is added last, so that no shuffle or sort carries it.
+    return in_order.select(
+        "touragent_bin", _label_or(F.col("touragent_bin"), L.UNKNOWN_BIN).alias("bin"), "qid", *_created_parts(),
+        F.coalesce("_label", F.lit(L.UNKNOWN_ORGS)).alias("_label"), "_n"), crowd
 
 
 def agent_tours_of(tour_f: DataFrame, org_f: DataFrame, many: int = MANY_HOLDERS) -> DataFrame:
