@@ -1,3 +1,4 @@
+import gc
 import hashlib
 import random
 import zlib
@@ -27,6 +28,17 @@ def test_byte_ids_are_those_of_a_rank_encoder(spark):
     assert byte_bpe.encode_documents(documents(spark, TEXTS).limit(0), ranks).count() == 0
 
 
+def test_remembered_ids_are_nothing_to_collect():
+    """A tracked object for each of many words makes every run of Python's garbage collector longer."""
+    with open(jobs.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
+        coder = byte_bpe.ByteBpe(byte_bpe.serialise(byte_bpe.parse_ranks(f.read())))
+    for _ in range(2):
+        for text in TEXTS:
+            ids = np.frombuffer(coder.encode(text or ""), "<u4")
+            assert coder.decode(pa.array(ids)) == (text or "").encode()
+    assert coder.known and not any(map(gc.is_tracked, coder.known.values()))
+
+
 def test_ranks_must_have_no_gap():
     with pytest.raises(ValueError):
         byte_bpe.serialise({b"a": 0, b"b": 2})

op6_byte_bpe: remember ids as bytes and decode by column

Symptom: encoding takes some 600 CPU seconds a GB, nearly all in Python.
Evidence: a worker remembers a list of numbers for each of up to 500,000 pre-tokens, and Python's garbage collector goes through all of them again and again; with it off, encoding 8,000 documents took half the time. Decoding looked up one id at a time.
Fix: the ids of a pre-token are remembered as bytes, which the collector skips and which are joined to the ids of a text. Decoding takes all pieces of a text at once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 755 -> 520 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 76 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6980 -> 3830 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 207 -> 92 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 395 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 43 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,24 +11,25 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourwise.llm.common import slices
+from tourwise.llm.common import Remembered, slices
 
 #: Splits a text into pre-tokens; no merge crosses them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Byte b is the character 256 + b: none of them is white space, a control character or combining.
 FIRST = 0x100
-#: Pre-tokens whose ids a worker remembers before it starts anew.
-REMEMBERED = 500_000
+CHARACTERS = {b: FIRST + b for b in range(256)}
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -37,7 +38,7 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 def _mapped(data: bytes) -> str:
-    return "".join([chr(FIRST + b) for b in data])
+    return data.decode("latin-1").translate(CHARACTERS)
 
 
 def _field(number: int, value: bytes | int | float) -> bytes:
@@ -68,35 +69,28 @@ def serialise(ranks: dict[bytes, int]) -> bytes:
 
 
 class ByteBpe:
-    """Encoder and decoder of one vocabulary."""
+    """Encoder and decoder of one vocabulary. Ids are little-endian unsigned 32-bit integers."""
 
     def __init__(self, model: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size() - 1)]
-        self.bytes = [bytes([ord(c) - FIRST for c in piece]) for piece in pieces]
+        self.bytes = pa.array([bytes([ord(c) - FIRST for c in piece]) for piece in pieces], pa.binary())
         # A pre-token that is a vocabulary entry is that entry, whether or not merges lead to it.
-        self.whole = {token: [k] for k, token in enumerate(self.bytes)}
-        self.known: dict[str, list[int]] = {}
+        self.whole = {token: k for k, token in enumerate(self.bytes.to_pylist())}
+        # As bytes: Python's garbage collector would go through a list for each pre-token again and again.
+        self.known = Remembered(self._ids)
         self.split = regex.compile(SPLIT)
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text, as little-endian unsigned 32-bit integers."""
-        tokens = self.split.findall(text)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, new = self.known, []
-        for token in {t for t in tokens if t not in known}:
-            data = token.encode()
-            if data in self.whole:
-                known[token] = self.whole[data]
-            else:
-                new.append((token, _mapped(data)))
-        if new:
-            known.update(zip([t for t, _ in new], self.model.encode([m for _, m in new], num_threads=1)))
-        return np.fromiter((k for token in tokens for k in known[token]), "<u4")
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids))
+    def _ids(self, token: str) -> bytes:
+        data = token.encode()
+        return array("I", [self.whole[data]] if data in self.whole else self.model.encode(_mapped(data))).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.known.__getitem__, self.split.findall(text)))
+
+    def decode(self, ids: pa.Array) -> bytes:
+        one_text = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), self.bytes.take(ids))
+        return pc.binary_join(one_text, b"")[0].as_py()
 
 
 @lru_cache(1)
@@ -121,10 +115,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id: str = "doc_id
         coder = worker_coder(model)
         for batch in slices(batches):
             ids = [coder.encode(text or "") for text in batch.column(1).to_pylist()]
-            counts = [len(x) for x in ids]
-            flat = pa.array(np.concatenate(ids).view("<i4"))
-            decoded = [hashlib.sha256(coder.decode(x.tolist())).hexdigest() for x in ids]
+            counts = [len(x) // 4 for x in ids]
+            flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), flat)
+            decoded = [hashlib.sha256(coder.decode(x.values)).hexdigest() for x in lists]
             yield pa.RecordBatch.from_arrays([batch.column(0), lists, pa.array(counts, pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in ids]), pa.array(decoded)],
                                              ["id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
     return docs.select(F.col(id), F.col(text)).mapInArrow(of, schema).withColumnRenamed("id", id)

@@ -52,11 +52,11 @@ def small(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 class Remembered(dict):
     """What ``of`` gives for each word, worked out when a word is first looked up."""
 
-    def __init__(self, of: Callable[[str | bytes], int]):
+    def __init__(self, of: Callable[[str | bytes], int | bytes]):
         super().__init__()
         self.of = of
 
-    def __missing__(self, word: str | bytes) -> int:
+    def __missing__(self, word: str | bytes) -> int | bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         found = self[word] = self.of(word)
