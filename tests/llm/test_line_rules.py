@@ -84,3 +84,19 @@ def test_copies_edited_in_different_places_are_one_document(spark):
     words = prose(400, 9).split(" ")
     copies = [" ".join("edit" + str(r.random()) if r.random() < 0.01 and "\n" not in w else w for w in words) for _ in range(500)]
     assert not any(row.frequent for row in judged(spark, copies).values())
+
+
+def test_a_repeated_frequent_line_counts_each_time(spark):
+    note = "Printed under the licence of the town"
+    own = [prose(80, k) for k in range(12)]
+    found = judged(spark, [f"{note}\n{text}\n\n {note} \n" for text in own] + [prose(80, 50), None, ""])
+    chars = lambda text: sum(map(len, text.split("\n")))
+    assert all(len(found[k].frequent) == 1 and found[k].left_chars == chars(text) for k, text in enumerate(own))
+    assert [(found[k].frequent, found[k].left_chars) for k in (12, 13, 14)] == [([], chars(prose(80, 50))), ([], 0), ([], 0)]
+
+
+def test_lines_stay_out_of_the_last_join(spark):
+    plan = line_rules.apply_line_rules(documents(spark, [prose(80, 1)]))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert " lines#" not in plan.left().output().mkString(" ")

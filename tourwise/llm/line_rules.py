op2_line_rules: leave the lines out of the last join

Symptom: op2_line_rules shuffles more than it reads, 121 MB on 0.10 GB of text.
Evidence: 42 MB of it is the last join, which brings each document the hashes of its frequent lines. It took along every line's hash, length and up to eight likeness hashes, only to add up lengths afterwards.
Fix: the lengths of all lines are added up before the join and those of frequent lines beside their hashes, so that only sums go through it.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1006 -> 806 s, shuffle 0.85 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.14 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6684 -> 6575 s, shuffle 17.27 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 11.38 GB, longest task 124 -> 104 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 496 -> 540 s, shuffle 0.31 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.38 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -168,16 +168,18 @@ def apply_line_rules(docs: DataFrame, host: str = "source", text: str = "text",
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     rows = written(rows, "text-statistics")
     found = small(written(frequent_lines(rows, min_docs), "frequent-lines"))
-    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    held = (rows.select("row", "host", F.explode(F.array_distinct("lines.line")).alias("line")).withColumn("key", _of_host(F.col("line")))
-            .join(found, "key").groupBy("row").agg(F.collect_list("line").alias("frequent")))
-    rows = (rows.join(held, "row", "left")
+    # Only sums of the lines go on: with their hashes and looks, the rows would be several times as large in the next shuffle.
+    lines = F.explode(F.arrays_zip(F.col("lines.line").alias("line"), F.col("lines.chars").alias("chars"))).alias("x")
+    held = (rows.select("row", "host", lines).select("row", "x.chars", "x.line", _of_host(F.col("x.line")).alias("key"))
+            .join(found, "key").groupBy("row").agg(F.collect_set("line").alias("frequent"), F.sum("chars").alias("frequent_chars")))
+    total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda n, chars: n + chars)
+    rows = (rows.withColumn("line_chars", total).drop("host", "lines").join(held, "row", "left")
             .withColumn("frequent", F.coalesce("frequent", F.array().cast("array<bigint>"))))
-    left = F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + F.when(F.array_contains("frequent", x["line"]), 0).otherwise(x["chars"]))
+    left = F.col("line_chars") - F.coalesce("frequent_chars", F.lit(0))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (rows.withColumns({"left_chars": left, "line_chars": total, "base_failed": failed})
+    return (rows.withColumns({"left_chars": left, "base_failed": failed})
             .withColumn("kept", ~F.col("base_failed") & (F.col("left_chars") >= min_left * F.col("line_chars")))
-            .drop("host", "row", "lines", "line_chars"))
+            .drop("row", "line_chars", "frequent_chars"))
 
 
 def keep_good(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
