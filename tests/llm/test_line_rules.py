@@ -100,3 +100,14 @@ def test_lines_stay_out_of_the_last_join(spark):
     while plan.nodeName() != "Join":
         plan = plan.children().head()
     assert " lines#" not in plan.left().output().mkString(" ")
+
+
+def test_lines_are_dealt_out_by_document_once(spark, monkeypatch):
+    plans, write = {}, line_rules.written
+
+    def noted(frame, purpose):
+        plans[purpose] = frame._jdf.queryExecution().executedPlan().toString()
+        return write(frame, purpose)
+    monkeypatch.setattr(line_rules, "written", noted)
+    line_rules.apply_line_rules(documents(spark, [prose(80, 1)] * 2))
+    assert plans["copies"].count("Exchange hashpartitioning(row") == 1

op2_line_rules: shuffle shared lines by document once

Symptom: op2_line_rules still shuffles 80 MB on 0.10 GB of text.
Evidence: the search for copies sums the likenesses of each line and then of each document. Both sums had a shuffle of their own, of 12 MB each, although all lines of a document belong together.
Fix: the rows are dealt out by document before the first sum, and the second needs no shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1006 -> 806 s, shuffle 0.85 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.14 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6684 -> 6575 s, shuffle 17.27 -> 11.87 GB, spill 0.00 -> 0.00 GB, read 13.31 -> 11.38 GB, longest task 124 -> 104 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 496 -> 540 s, shuffle 0.31 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.38 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -125,6 +125,8 @@ def copy_groups(texts: DataFrame) -> DataFrame:
     lines = (texts.select("row", "host", chars_of(lambda chars: chars).alias("total"), chars_of(in_long).alias("in_long"), F.posexplode("lines").alias("at", "x"))
              .select("row", "total", "in_long", "at", "x.chars", "host", F.explode("x.looks").alias("look")).withColumn("look", _of_host(F.col("look"))).drop("host")
              .join(small(shared), "look")
+             # One shuffle by document serves this sum per line and the one per document.
+             .repartition("row")
              .groupBy("row", "total", "in_long", "at", "chars").agg(F.max(F.struct("n", "look")).alias("best"), F.collect_list("look").alias("looks")))
     docs = lines.groupBy("row", "total", "in_long").agg(F.sort_array(F.collect_list(F.struct("best.n", "best.look", "chars", "looks"))).alias("lines"), F.sum("chars").alias("shared"), F.sum(in_long(F.col("chars"))).alias("shared_in_long"))
     own_lines = F.col("in_long") - F.col("shared_in_long") >= F.greatest(F.lit(OWN_LINES_CHARS), OWN_LINES_SHARE * F.col("total"))
